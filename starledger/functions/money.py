@@ -97,8 +97,8 @@ class Measures:
         return F.try_divide(self.total_exact(c).try_cast(WIDE_MONEY), self.rows(c))
 
     def mean(self, c: ColumnOrName) -> Column:
-        """Mean of the non-null values, unrounded."""
-        return as_double(self._mean_exact(c))
+        """Mean of the non-null values, unrounded: the exact sum divided by the count."""
+        return F.try_divide(self.total(c), self.rows(c).cast("double"))
 
     def mean_r2(self, c: ColumnOrName) -> Column:
         """Mean of the non-null values, rounded half-up to two places."""

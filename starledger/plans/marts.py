@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions import money as MN
 from starledger.functions import rules as R
+from starledger.functions import sqltext as S
 from starledger.functions.money import Measures
 from starledger.plans import model as M
 from starledger.plans.star import Star
@@ -286,3 +287,165 @@ def mart_reconciliation(star: Star) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- Reference SQL (DuckDB) over the raw tables -----------------------------------------
+
+_MART_SELECTS: dict[str, tuple[str, bool]] = {}
+
+
+def _mart_body(select: str, keep_nulls: bool = False) -> str:
+    """A mart over the ``wide`` view, with the null-dropping step unless ``keep_nulls``."""
+    body = f"SELECT * FROM ({select})"
+    return body if keep_nulls else body + " WHERE COLUMNS(*) IS NOT NULL"
+
+
+def _mart_sql(select: str, keep_nulls: bool = False, order: str = "", name: str | None = None) -> str:
+    from starledger.plans.star import STAR_VIEWS_SQL
+
+    if name is not None:
+        _MART_SELECTS[name] = (select, keep_nulls)
+    body = f"WITH {STAR_VIEWS_SQL}\n{_mart_body(select, keep_nulls)}"
+    return body + (f" ORDER BY {order}" if order else "")
+
+
+def _ratio_sql() -> str:
+    return f"({S.total('transaction_amount')} / nullif({S.total('fee_amount')}, 0) * 100)"
+
+
+DAILY_SUMMARY_SQL = _mart_sql(f"""
+SELECT full_date, year, month_name, day_name, is_weekend, is_holiday, business_day,
+       count(transaction_id) AS total_transactions,
+       count(DISTINCT customer_id) AS unique_customers,
+       {S.total("transaction_amount")} AS total_amount,
+       {S.mean_r2("transaction_amount")} AS avg_transaction_amount,
+       {S.total("fee_amount")} AS total_fees,
+       {S.total("net_amount")} AS total_net_amount,
+       count(*) FILTER (WHERE fraud_flag = 'Y') AS fraud_count,
+       {S.mean_r2("risk_score")} AS avg_risk_score
+FROM wide GROUP BY ALL""", keep_nulls=True, name="daily_summary")
+
+BRANCH_PERFORMANCE_SQL = _mart_sql(f"""
+SELECT *, total_revenue / (total_transactions * 100.0) AS revenue_per_transaction FROM (
+  SELECT branch_id, branch_name, region, zone, city, year, month_name,
+         count(transaction_id) AS total_transactions,
+         count(DISTINCT customer_id) AS unique_customers,
+         {S.total("transaction_amount")} AS total_amount,
+         {S.mean_r2("transaction_amount")} AS avg_transaction_amount,
+         {S.total("fee_amount")} AS total_fees_collected,
+         {_ratio_sql()} AS total_revenue,
+         {S.mean_r2("risk_score")} AS avg_risk_score,
+         count(*) FILTER (WHERE fraud_flag = 'Y') AS fraud_incidents
+  FROM wide GROUP BY ALL)""", name="branch_performance")
+
+PRODUCT_ANALYSIS_SQL = _mart_sql(f"""
+SELECT product_id, product_name, product_category, product_subcategory, year, month_name,
+       count(transaction_id) AS transaction_count,
+       count(DISTINCT customer_id) AS unique_customers,
+       {S.total("transaction_amount")} AS total_volume,
+       {S.mean("transaction_amount")} AS avg_transaction_size,
+       {S.total("fee_amount")} AS total_fees,
+       min(transaction_amount) AS min_transaction,
+       max(transaction_amount) AS max_transaction,
+       {S.mean("risk_score")} AS avg_risk
+FROM wide GROUP BY ALL""", name="product_analysis")
+
+
+def _tier_sql(x: str, cuts, labels) -> str:
+    whens = " ".join(f"WHEN {x} >= {cut} THEN '{label}'" for cut, label in zip(cuts, labels))
+    return f"(CASE {whens} ELSE '{labels[-1]}' END)"
+
+
+CUSTOMER_BEHAVIOR_SQL = _mart_sql(f"""
+SELECT *, {_tier_sql("total_spent", M.VALUE_TIER_CUTS, M.VALUE_TIERS)} AS customer_value_tier FROM (
+  SELECT customer_id, full_name AS customer_name, age_group, income_segment, state, year, risk_score,
+         count(transaction_id) AS transaction_count,
+         {S.total("transaction_amount")} AS total_spent,
+         {S.mean_r2("transaction_amount")} AS avg_transaction,
+         count(DISTINCT product_id) AS products_used,
+         count(DISTINCT channel_id) AS channels_used,
+         count(DISTINCT branch_id) AS branches_visited,
+         {S.total("fee_amount")} AS total_fees_paid,
+         {S.mean_r2("risk_score")} AS avg_risk_score,
+         max(full_date) AS last_transaction_date
+  FROM wide GROUP BY ALL)""", name="customer_behavior")
+
+EMPLOYEE_PERFORMANCE_SQL = _mart_sql(f"""
+SELECT employee_id, employee_name, department, branch_name, year, month_name,
+       {S.total("transaction_amount")} AS total_volume_processed,
+       {S.mean("risk_score")} AS avg_risk_score,
+       count(*) FILTER (WHERE fraud_flag = 'Y') AS fraud_incidents_handled
+FROM wide GROUP BY ALL""", name="employee_performance")
+
+REGIONAL_SUMMARY_SQL = _mart_sql(f"""
+SELECT region, year, quarter, month_name,
+       count(transaction_id) AS total_transactions,
+       count(DISTINCT branch_id) AS active_branches,
+       count(DISTINCT customer_id) AS unique_customers,
+       {S.total("transaction_amount")} AS total_volume,
+       {S.mean_r2("transaction_amount")} AS avg_transaction,
+       {S.total("fee_amount")} AS total_fees
+FROM wide GROUP BY ALL""", order="total_volume", name="regional_summary")
+
+FRAUD_SUMMARY_SQL = _mart_sql(f"""
+SELECT full_date, channel_name, product_category, region, year, month_name,
+       count(transaction_id) AS fraud_count,
+       {S.total("transaction_amount")} AS fraud_amount,
+       {S.mean("risk_score")} AS avg_risk_score,
+       count(DISTINCT customer_id) AS affected_customers,
+       count(DISTINCT branch_id) AS affected_branches
+FROM wide WHERE fraud_flag = 'Y' GROUP BY ALL""", order="fraud_amount DESC", name="fraud_summary")
+
+TIME_PATTERNS_SQL = _mart_sql(f"""
+SELECT transaction_day_of_week, day_name, is_weekend, is_holiday, month_name, year, holiday_name,
+       count(transaction_id) AS transaction_count,
+       {S.total("transaction_amount")} AS total_amount,
+       {S.mean_r2("transaction_amount")} AS avg_amount,
+       count(DISTINCT customer_id) AS unique_customers
+FROM wide GROUP BY ALL""", order="total_amount DESC", name="time_patterns")
+
+CUSTOMER_LIFETIME_VALUE_SQL = _mart_sql(f"""
+SELECT customer_id, customer_name, total_transactions, lifetime_value, avg_transaction,
+       customer_tenure_days, first_transaction_date, last_transaction_date, products_used, total_fees_paid,
+       lifetime_value / nullif(customer_tenure_days / {float(M.DAYS_PER_MONTH)}, 0) AS avg_monthly_value,
+       {_tier_sql("lifetime_value", M.LIFETIME_TIER_CUTS, M.LIFETIME_TIERS)} AS customer_tier
+FROM (
+  SELECT customer_id, full_name AS customer_name,
+         count(transaction_id) AS total_transactions,
+         {S.total("transaction_amount")} AS lifetime_value,
+         {S.mean_r2("transaction_amount")} AS avg_transaction,
+         CAST(datediff('day', min(full_date), max(full_date)) AS INTEGER) AS customer_tenure_days,
+         min(full_date) AS first_transaction_date,
+         max(full_date) AS last_transaction_date,
+         count(DISTINCT product_id) AS products_used,
+         {S.total("fee_amount")} AS total_fees_paid
+  FROM wide GROUP BY ALL)""", order="customer_tier DESC", name="customer_lifetime_value")
+
+FISCAL_YEAR_REGIONAL_SUMMARY_SQL = _mart_sql(f"""
+SELECT region, fiscal_year,
+       count(transaction_id) AS total_transactions,
+       count(DISTINCT customer_id) AS unique_customers,
+       {S.total("transaction_amount")} AS total_volume,
+       {S.total("fee_amount")} AS total_fees
+FROM wide GROUP BY ALL""")
+
+HIGH_VALUE_RISKY_TRANSACTIONS_SQL = _mart_sql("""
+SELECT transaction_id, customer_id, full_name, transaction_date, transaction_amount, risk_score,
+       channel_name, branch_name
+FROM wide WHERE is_high_value = 'Y' AND is_risky = 'Y'""", keep_nulls=True)
+
+
+def _reconciliation_sql() -> str:
+    from starledger.plans.star import STAR_VIEWS_SQL
+
+    ctes, parts = [], []
+    for name, (select, keep_nulls) in _MART_SELECTS.items():
+        ctes.append(f"{name} AS ({_mart_body(select, keep_nulls)})")
+        count_col, amount_col = MART_TOTALS[name]
+        count = f"CAST(sum({count_col}) AS BIGINT)" if count_col else "CAST(NULL AS BIGINT)"
+        parts.append(f"SELECT '{name}' AS mart_name, {count} AS transactions, "
+                     f"{S.total(amount_col)} AS amount_total FROM {name}")
+    return f"WITH {STAR_VIEWS_SQL},\n" + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+MART_RECONCILIATION_SQL = _reconciliation_sql()

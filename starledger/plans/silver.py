@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions import dates as D
 from starledger.functions import rules as R
+from starledger.functions import sqltext as S
 from starledger.operators.joins import left_lookup
 from starledger.operators.lineage import stamp_lineage
 from starledger.plans import model as M
@@ -238,3 +239,213 @@ def clean_calendar(raw: DataFrame) -> DataFrame:
 def stamp(df: DataFrame, table: str, process_date: dt.date, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Add the load-lineage columns of a silver table."""
     return stamp_lineage(df, process_date, M.SOURCE_SYSTEMS[table], M.INSERTED_BY, loaded_at)
+
+
+# --- Reference SQL (DuckDB) over the raw tables, without the lineage stamps ------------
+
+def _transactions_sql() -> str:
+    amount = S.not_nan("transaction_amount")
+    fee = S.not_nan("fee_amount")
+    balance = S.not_nan("balance_after")
+    risk = S.not_nan("risk_score")
+    lo, hi = M.RISK_SCORE_RANGE
+    cleansed = f"CASE WHEN {amount} > 0 THEN {S.round_half_up(amount, 2)} END"
+    return f"""
+SELECT transaction_id, customer_id, account_id, branch_id, product_id, channel_id, employee_id,
+       transaction_date, transaction_ts,
+       {cleansed} AS transaction_amount,
+       coalesce({S.round_half_up(fee, 2)}, 0.0) AS fee_amount,
+       CASE WHEN {balance} >= 0 THEN {S.round_half_up(balance, 2)} ELSE 0.0 END AS balance_after,
+       CASE WHEN {risk} BETWEEN {lo} AND {hi} THEN {S.round_half_up(risk, 2)} ELSE {M.DEFAULT_RISK_SCORE} END
+           AS risk_score,
+       CASE WHEN fraud_flag THEN 'Y' WHEN NOT fraud_flag THEN 'N' END AS fraud_flag,
+       loaded_at,
+       coalesce({cleansed}, 0.0) AS transaction_amountt
+FROM bank_transactions"""
+
+
+def _customers_sql() -> str:
+    first = S.proper_case("first_name")
+    middle = S.in_domain("middle_name", M.CUSTOMER_MIDDLE_NAMES, M.DEFAULT_MIDDLE_NAME)
+    last = S.proper_case("last_name")
+    state = S.in_domain("state", M.CUSTOMER_STATES)
+    income = S.not_nan("annual_income")
+    return f"""
+SELECT try_cast(customer_id AS INTEGER) AS customer_id,
+       {S.business_code("CUST", "try_cast(customer_id AS INTEGER)")} AS customer_code,
+       {first} AS first_name, {middle} AS middle_name, {last} AS last_name,
+       concat_ws(' ', {first}, {middle}, {last}) AS full_name,
+       {S.in_domain("gender", M.GENDERS, M.UNKNOWN_GENDER)} AS gender,
+       {S.matching("email_address", M.EMAIL_PATTERN)} AS email_address,
+       {S.iso_date("date_of_birth")} AS date_of_birth,
+       address_line1,
+       regexp_replace(upper(trim(address_line1)), '\\s+', ' ', 'g') AS address,
+       {S.proper_case("city")} AS city,
+       {state} AS state,
+       {S.matching("postal_code", M.POSTAL_CODE_PATTERN)} AS postal_code,
+       coalesce(country, {S.quote(M.DEFAULT_COUNTRY)}) AS country,
+       {S.in_domain("marital_status", M.MARITAL_STATUSES)} AS marital_status,
+       {S.proper_case("occupation")} AS occupation,
+       CASE WHEN {income} >= 0 THEN CAST({income} AS DOUBLE) ELSE 0.0 END AS annual_income,
+       {S.lookup(state, M.LANGUAGES_BY_STATE, M.DEFAULT_LANGUAGES)} AS languages_known,
+       {S.in_domain("customer_status", M.CUSTOMER_STATUSES, "Active")} AS customer_status
+FROM bank_customers"""
+
+
+def _accounts_sql() -> str:
+    account_type = f"coalesce({S.lookup('account_type', M.ACCOUNT_TYPE_CODES, None)}, account_type)"
+    current = S.not_nan("current_balance")
+    current_clean = f"(CASE WHEN {current} >= 0 THEN {S.round_half_up(current, 2)} ELSE 0.0 END)"
+    available = S.not_nan("available_balance")
+    minimum = S.not_nan("minimum_balance")
+    overdraft = S.not_nan("overdraft_limit")
+    rate = S.not_nan("interest_rate")
+    lo, hi = M.ACCOUNT_INTEREST_RANGE
+    minimum_by_type = " ".join(
+        f"WHEN {account_type} = {S.quote(k)} THEN {v}" for k, v in M.MINIMUM_BALANCE_BY_TYPE.items())
+    return f"""
+SELECT try_cast(account_id AS INTEGER) AS account_id, account_number,
+       try_cast(customer_id AS INTEGER) AS customer_id, try_cast(branch_id AS INTEGER) AS branch_id,
+       {account_type} AS account_type,
+       {S.in_domain("account_subtype", M.ACCOUNT_SUBTYPES, "Regular")} AS account_subtype,
+       coalesce(currency_code, {S.quote(M.DEFAULT_CURRENCY)}) AS currency_code,
+       {S.in_domain("account_status", M.ACCOUNT_STATUSES, "Active")} AS account_status,
+       {S.iso_date("opening_date")} AS opening_date,
+       {current_clean} AS current_balance,
+       CASE WHEN {available} BETWEEN 0 AND {current_clean} THEN {S.round_half_up(available, 2)}
+            ELSE {current_clean} END AS available_balance,
+       CASE {minimum_by_type} ELSE {minimum} END AS minimum_balance,
+       coalesce({S.round_half_up(overdraft, 2)}, 0.0) AS overdraft_limit,
+       CASE WHEN {rate} BETWEEN {lo} AND {hi} THEN {S.round_half_up(rate, 4)} ELSE 0.0 END AS interest_rate,
+       {S.in_domain("online_banking_enabled", M.YES_NO, "N")} AS online_banking_enabled,
+       {S.date_or_label("maturity_date")} AS maturity_date,
+       {S.date_or_label("closing_date")} AS closing_date,
+       {S.date_or_label("dormancy_date")} AS dormancy_date
+FROM bank_accounts"""
+
+
+def _employees_sql() -> str:
+    first = S.proper_case("first_name")
+    middle = S.in_domain("middle_name", M.EMPLOYEE_MIDDLE_NAMES, M.DEFAULT_MIDDLE_NAME)
+    last = S.proper_case("last_name")
+    salary = S.not_nan("current_salary")
+    rating = S.not_nan("performance_rating")
+    lo, hi = M.PERFORMANCE_RANGE
+    return f"""
+SELECT try_cast(employee_id AS INTEGER) AS employee_id,
+       {S.business_code("EMP", "try_cast(employee_id AS INTEGER)")} AS employee_code,
+       {first} AS first_name, {middle} AS middle_name, {last} AS last_name,
+       concat_ws(' ', {first}, {middle}, {last}) AS full_name,
+       gender, date_of_birth,
+       {S.in_domain("designation", M.DESIGNATIONS, M.DEFAULT_DESIGNATION)} AS designation,
+       {S.in_domain("department", M.DEPARTMENTS, M.DEFAULT_DEPARTMENT)} AS department,
+       try_cast(branch_id AS INTEGER) AS branch_id,
+       {S.iso_date("hire_date")} AS hire_date,
+       {S.date_or_label("termination_date")} AS termination_date,
+       {S.in_domain("employee_status", M.EMPLOYEE_STATUSES, "Active")} AS employee_status,
+       email_address, phone_number, education_qualification, languages_known, experience_years,
+       CASE WHEN {salary} >= 0 THEN {S.round_half_up(salary, 2)} ELSE 0.0 END AS current_salary,
+       CASE WHEN {rating} BETWEEN {lo} AND {hi} THEN {S.round_half_up(rating, 2)}
+            ELSE {M.DEFAULT_PERFORMANCE} END AS performance_rating,
+       customer_rating
+FROM bank_employees"""
+
+
+def _branches_sql() -> str:
+    city = S.proper_case("city")
+    region = S.lookup("state", R.invert_groups(M.REGIONS), M.DEFAULT_REGION)
+    postal = f"coalesce({S.lookup(city, M.POSTAL_CODE_BY_CITY, None)}, postal_code)"
+    return f"""
+SELECT b.branch_id, b.branch_code, b.branch_name, b.branch_type, b.region, b.zone, b.city, b.state,
+       b.postal_code, b.phone_number, e.employee_id, e.full_name AS manager_name, b.branch_status,
+       b.compliance_rating, b.employee_count, b.customer_count
+FROM (
+  SELECT try_cast(branch_id AS INTEGER) AS branch_id,
+         {S.business_code("BR", "try_cast(branch_id AS INTEGER)")} AS branch_code,
+         {S.proper_case("branch_name")} AS branch_name,
+         {S.in_domain("branch_type", M.BRANCH_TYPES, M.DEFAULT_BRANCH_TYPE)} AS branch_type,
+         {region} AS region,
+         {S.in_domain("zone", M.ZONES, M.DEFAULT_ZONE)} AS zone,
+         {city} AS city,
+         coalesce({S.in_domain("state", M.BRANCH_STATES)}, {S.quote(M.UNKNOWN_STATE)}) AS state,
+         {postal} AS postal_code,
+         phone_number,
+         {S.in_domain("branch_status", M.BRANCH_STATUSES, "Active")} AS branch_status,
+         {S.in_domain("compliance_rating", M.COMPLIANCE_RATINGS, M.DEFAULT_COMPLIANCE_RATING)} AS compliance_rating,
+         employee_count, customer_count
+  FROM bank_branches) b
+LEFT JOIN ({SILVER_EMPLOYEES_SQL}) e ON b.branch_id = e.employee_id"""
+
+
+def _products_sql() -> str:
+    rate = S.not_nan("interest_rate")
+    lo, hi = M.PRODUCT_INTEREST_RANGE
+
+    def non_negative(c: str) -> str:
+        v = S.not_nan(c)
+        return f"CASE WHEN {v} >= 0 THEN {S.round_half_up(v, 2)} ELSE 0.0 END"
+
+    approval = (f"CASE WHEN starts_with(regulatory_approval, {S.quote(M.APPROVAL_PREFIX)}) THEN regulatory_approval "
+                f"ELSE {S.quote(M.APPROVAL_PREFIX)} || regulatory_approval END")
+    return f"""
+SELECT try_cast(product_id AS INTEGER) AS product_id,
+       {S.business_code("PRD", "try_cast(product_id AS INTEGER)")} AS product_code,
+       {S.proper_case("product_name")} AS product_name,
+       {S.in_domain("product_category", M.PRODUCT_CATEGORIES, M.DEFAULT_PRODUCT_CATEGORY)} AS product_category,
+       {S.proper_case("product_subcategory")} AS product_subcategory,
+       {non_negative("minimum_balance")} AS minimum_balance,
+       CASE WHEN {rate} BETWEEN {lo} AND {hi} THEN {S.round_half_up(rate, 4)} ELSE 0.0 END AS interest_rate,
+       {non_negative("processing_fee")} AS processing_fee,
+       {non_negative("annual_fee")} AS annual_fee,
+       {S.in_domain("product_status", M.PRODUCT_STATUSES, "Active")} AS product_status,
+       {S.in_domain("risk_category", M.RISK_CATEGORIES, M.DEFAULT_RISK_CATEGORY)} AS risk_category,
+       {approval} AS regulatory_approval
+FROM bank_products"""
+
+
+def _channels_sql() -> str:
+    limit = S.not_nan("daily_limit")
+    rate = S.not_nan("success_rate")
+    lo, hi = M.SUCCESS_RATE_RANGE
+    return f"""
+SELECT try_cast(channel_id AS INTEGER) AS channel_id,
+       {S.business_code("CH", "try_cast(channel_id AS INTEGER)")} AS channel_code,
+       upper(trim(channel_name)) AS channel_name,
+       {S.in_domain("channel_type", M.CHANNEL_TYPES, M.DEFAULT_CHANNEL_TYPE)} AS channel_type,
+       {S.in_domain("channel_category", M.CHANNEL_CATEGORIES, M.DEFAULT_CHANNEL_CATEGORY)} AS channel_category,
+       trim(availability_hours) AS availability_hours,
+       coalesce({S.round_half_up(limit, 2)}, 0.0) AS daily_limit,
+       {S.in_domain("security_level", M.SECURITY_LEVELS, M.DEFAULT_SECURITY_LEVEL)} AS security_level,
+       {S.in_domain("channel_status", M.CHANNEL_STATUSES, "Active")} AS channel_status,
+       CASE WHEN {rate} BETWEEN {lo} AND {hi} THEN {S.round_half_up(rate, 2)} ELSE 0.0 END AS success_rate
+FROM bank_channels"""
+
+
+def _calendar_sql() -> str:
+    weekend = "CASE WHEN dayofweek(full_date) IN (0, 6) THEN 'Y' ELSE 'N' END"
+    holiday = f"CASE WHEN strftime(full_date, '%m-%d') IN ({S.values(M.FIXED_HOLIDAYS)}) THEN 'Y' ELSE 'N' END"
+    return f"""
+SELECT time_id, full_date,
+       coalesce(holiday_name, {S.quote(M.NO_HOLIDAY)}) AS holiday_name,
+       CAST(dayofweek(full_date) + 1 AS INTEGER) AS day_of_week,
+       dayname(full_date) AS day_name,
+       CAST(month(full_date) AS INTEGER) AS month_number,
+       monthname(full_date) AS month_name,
+       CAST(quarter(full_date) AS INTEGER) AS quarter,
+       CAST(year(full_date) AS INTEGER) AS year,
+       CAST(CASE WHEN month(full_date) >= {M.FISCAL_YEAR_START_MONTH} THEN year(full_date)
+                 ELSE year(full_date) - 1 END AS INTEGER) AS fiscal_year,
+       {weekend} AS is_weekend,
+       {holiday} AS is_holiday,
+       CASE WHEN ({weekend}) = 'N' AND ({holiday}) = 'N' THEN 'Y' ELSE 'N' END AS business_day
+FROM bank_calendar"""
+
+
+SILVER_TRANSACTIONS_SQL = _transactions_sql()
+SILVER_CUSTOMERS_SQL = _customers_sql()
+SILVER_ACCOUNTS_SQL = _accounts_sql()
+SILVER_EMPLOYEES_SQL = _employees_sql()
+SILVER_BRANCHES_SQL = _branches_sql()
+SILVER_PRODUCTS_SQL = _products_sql()
+SILVER_CHANNELS_SQL = _channels_sql()
+SILVER_CALENDAR_SQL = _calendar_sql()

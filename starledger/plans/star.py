@@ -262,3 +262,44 @@ def wide_transactions(star: Star, fact: DataFrame | None = None) -> DataFrame:
     attrs = [dst for n in DIMENSIONS for _, dst in LOOKUPS[n].attributes]
     derived = ["net_amount", "is_high_value", "is_risky", "transaction_hour", "transaction_day_of_week"]
     return add_measures(joined).select(*WIDE_FACT_COLUMNS, *attrs, *derived)
+
+
+# --- Reference SQL (DuckDB): the wide fact with real (row-repeating) joins -------------
+
+STAR_VIEWS_SQL = f"""
+fact AS ({silver.SILVER_TRANSACTIONS_SQL}),
+customer AS ({gold.GOLD_CUSTOMERS_SQL}),
+account AS ({gold.GOLD_ACCOUNTS_SQL}),
+branch AS ({gold.GOLD_BRANCHES_SQL}),
+product AS ({silver.SILVER_PRODUCTS_SQL}),
+channel AS ({silver.SILVER_CHANNELS_SQL}),
+employee AS ({gold.GOLD_EMPLOYEES_SQL}),
+calendar AS ({silver.SILVER_CALENDAR_SQL}),
+wide AS (
+  SELECT f.transaction_id, f.customer_id, f.account_id, f.branch_id, f.product_id, f.channel_id,
+         f.employee_id, f.transaction_date, f.transaction_amount, f.fee_amount, f.risk_score, f.fraud_flag,
+         c.full_name, c.age_group, c.income_segment, c.state,
+         a.account_type, a.account_status,
+         b.branch_name, b.region, b.zone, b.city,
+         p.product_name, p.product_category, p.product_subcategory,
+         ch.channel_name, ch.channel_type, ch.channel_category,
+         e.full_name AS employee_name, e.department,
+         t.time_id, t.full_date, t.day_name, t.month_name, t.quarter, t.year, t.fiscal_year,
+         t.is_weekend, t.is_holiday, t.business_day, t.holiday_name,
+         CASE WHEN f.transaction_amount IS NOT NULL
+              THEN (CAST(round(f.transaction_amount * 100) AS BIGINT) - CAST(round(f.fee_amount * 100) AS BIGINT)) / 100.0
+         END AS net_amount,
+         CASE WHEN f.transaction_amount >= {M.HIGH_VALUE_AMOUNT} THEN 'Y' ELSE 'N' END AS is_high_value,
+         CASE WHEN f.risk_score >= {M.RISKY_SCORE} THEN 'Y' ELSE 'N' END AS is_risky,
+         CAST(dayofweek(t.full_date) + 1 AS INTEGER) AS transaction_day_of_week
+  FROM fact f
+  LEFT JOIN customer c ON f.customer_id = c.customer_id
+  LEFT JOIN account a ON f.account_id = a.account_id
+  LEFT JOIN branch b ON f.branch_id = b.branch_id
+  LEFT JOIN product p ON f.product_id = p.product_id
+  LEFT JOIN channel ch ON f.channel_id = ch.channel_id
+  LEFT JOIN employee e ON f.employee_id = e.employee_id
+  LEFT JOIN calendar t ON f.transaction_date = t.full_date
+)"""
+
+WIDE_TRANSACTIONS_SQL = f"WITH {STAR_VIEWS_SQL}\nSELECT * FROM wide"
