@@ -19,6 +19,7 @@ from starledger.functions import rules as R
 from starledger.operators.joins import heavy_keys
 from starledger.operators.keys import sequence_key
 from starledger.plans import jobs, marts, models, reports, silver
+from starledger.plans import gold as gold_sql
 from starledger.plans import model as M
 from starledger.plans.star import SilverTables, Star, wide_transactions
 from starledger.sources.raw import read_raw
@@ -372,3 +373,19 @@ def fraud_model_scoring(spark: SparkSession, raw_root: str) -> DataFrame:
 def customer_segmentation(spark: SparkSession, raw_root: str) -> DataFrame:
     """Behavioural customer segments (k-means)."""
     return models.customer_segments(_star(spark, raw_root))
+
+
+# --- Reference SQL (DuckDB) of the queries defined here ------------------------------------
+
+CUSTOMER_SEGMENT_COUNTS_SQL = f"""
+SELECT age_group, income_segment, state, count(*) AS customer_rows,
+       count(DISTINCT customer_id) AS distinct_customers
+FROM ({gold_sql.GOLD_CUSTOMERS_SQL}) GROUP BY ALL"""
+
+CALENDAR_SEQUENCE_KEY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY full_date) AS INTEGER) AS time_id, full_date FROM bank_calendar"""
+
+BRANCH_MANAGER_LOOKUP_SQL = f"""
+SELECT try_cast(b.branch_id AS INTEGER) AS branch_id, e.employee_id, e.full_name AS manager_name
+FROM bank_branches b LEFT JOIN ({silver.SILVER_EMPLOYEES_SQL}) e
+  ON try_cast(b.branch_id AS INTEGER) = e.employee_id"""

@@ -1,0 +1,40 @@
+"""Reports, gold dimensions and lookups against independent DuckDB SQL over the raw tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import assert_same_rows
+from conftest import data_dir, duck
+from starledger.plans import gold, reports, runs
+
+CASES = {
+    "raw_audit_records": (runs.raw_audit_records, reports.RAW_AUDIT_RECORDS_SQL),
+    "null_profile": (runs.null_profile, reports.NULL_PROFILE_SQL),
+    "orphan_key_report": (runs.orphan_key_report, reports.ORPHAN_KEY_REPORT_SQL),
+    "duplicate_key_report": (runs.duplicate_key_report, reports.DUPLICATE_KEY_REPORT_SQL),
+    "fact_rule_outcomes": (runs.fact_rule_outcomes, reports.FACT_RULE_OUTCOMES_SQL),
+    "late_arrival_report": (runs.late_arrival_report, reports.LATE_ARRIVAL_REPORT_SQL),
+    "distinct_transactions": (runs.distinct_transactions, reports.DISTINCT_TRANSACTIONS_SQL),
+    "date_text_validation": (runs.date_text_validation, reports.DATE_TEXT_VALIDATION_SQL),
+    "customer_contact_validation": (runs.customer_contact_validation, reports.CUSTOMER_CONTACT_VALIDATION_SQL),
+    "account_owner_mismatch": (runs.account_owner_mismatch, reports.ACCOUNT_OWNER_MISMATCH_SQL),
+    "holiday_flag_conflicts": (runs.holiday_flag_conflicts, reports.HOLIDAY_FLAG_CONFLICTS_SQL),
+    "customer_account_summary": (runs.customer_account_summary, reports.CUSTOMER_ACCOUNT_SUMMARY_SQL),
+    "dormant_account_activity": (runs.dormant_account_activity, reports.DORMANT_ACCOUNT_ACTIVITY_SQL),
+    "customer_segment_counts": (runs.customer_segment_counts, runs.CUSTOMER_SEGMENT_COUNTS_SQL),
+    "calendar_sequence_key": (runs.calendar_sequence_key, runs.CALENDAR_SEQUENCE_KEY_SQL),
+    "branch_manager_lookup": (runs.branch_manager_lookup, runs.BRANCH_MANAGER_LOOKUP_SQL),
+    "gold_customer_dimension": (runs.gold_customer_dimension, gold.GOLD_CUSTOMERS_SQL),
+    "gold_account_dimension": (runs.gold_account_dimension, gold.GOLD_ACCOUNTS_SQL),
+    "gold_branch_dimension": (runs.gold_branch_dimension, gold.GOLD_BRANCHES_SQL),
+    "gold_employee_dimension": (runs.gold_employee_dimension, gold.GOLD_EMPLOYEES_SQL),
+}
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", list(CASES))
+def test_report_matches_reference(spark, folder_name, name):
+    folder = data_dir(folder_name)
+    query, sql = CASES[name]
+    assert_same_rows(query(spark, folder), duck(folder).sql(sql))
