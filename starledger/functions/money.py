@@ -74,9 +74,13 @@ class Measures:
         """Distinct non-null values."""
         return F.count_distinct(col(c))
 
-    def approx_distinct(self, c: ColumnOrName, rsd: float = 0.01) -> Column:
-        """HyperLogLog++ estimate of the distinct non-null values."""
-        return F.approx_count_distinct(col(c), rsd)
+    def approx_distinct(self, c: ColumnOrName, lg_config_k: int = 14) -> Column:
+        """Estimate of the distinct non-null values from a mergeable HLL sketch.
+
+        With ``lg_config_k`` 14 the relative standard error is about 0.8%;
+        small sets are kept as exact hash lists, so small counts are exact.
+        """
+        return F.hll_sketch_estimate(F.hll_sketch_agg(col(c), lg_config_k))
 
     def total_exact(self, c: ColumnOrName) -> Column:
         """Exact decimal sum; null when every input is null."""

@@ -142,9 +142,10 @@ def regional_summary(star: Star, approximate: bool = False) -> DataFrame:
     """Per region and month: transactions, active branches, customers, volume, mean and fees,
     ordered by volume ascending.
 
-    With ``approximate``, branch and customer counts are HyperLogLog++
-    estimates (about 1% standard error), which avoids the exact distinct
-    aggregation's extra shuffle of (group, value) pairs.
+    With ``approximate``, branch and customer counts are HLL-sketch
+    estimates (about 0.8% standard error, exact for small groups), which
+    avoids the exact distinct aggregation's extra shuffle of (group, value)
+    pairs.
     """
     df, m = _input(star, ["branch", "calendar"])
     distinct = m.approx_distinct if approximate else m.distinct

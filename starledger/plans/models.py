@@ -3,8 +3,8 @@
 Features are built with DataFrame expressions over the silver fact and its
 dimensions; fitting and scoring are Spark ML estimators, so both scale out
 with the data. The fraud label is never a feature, and test rows never
-reach the fitted stages (the channel and product-category encoders learn
-their vocabularies from training rows only).
+reach the fitted stages (the channel encoder learns its vocabulary from
+training rows only).
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -28,17 +28,17 @@ NUMERIC_FEATURES = [
     "log_amount", "amount_missing", "fee_amount", "risk_score", "log_balance",
     "event_hour", "event_weekday", "has_employee", "delay_hours",
 ]
-CATEGORIES = ["channel_key", "category_key"]
+CATEGORIES = ["channel_key"]
 
 
 def fraud_features(star: Star) -> DataFrame:
     """One row per distinct transaction id with model features and the label (null when unknown).
 
-    The fact is deduplicated on its id first (copies are identical), then
-    enriched with the channel and product category by lookup.
+    The fact is deduplicated on its id first (copies are identical). The
+    features are the transaction's own columns; the channel enters as a
+    one-hot encoded id, so no dimension lookup can repeat a transaction.
     """
-    fact = star.fact.dropDuplicates(["transaction_id"])
-    joined, _ = star.joined(["channel", "product"], fact)
+    joined = star.fact.dropDuplicates(["transaction_id"])
     return joined.select(
         "transaction_id",
         "transaction_date",
@@ -52,21 +52,25 @@ def fraud_features(star: Star) -> DataFrame:
         F.dayofweek(F.col("transaction_date")).cast("double").alias("event_weekday"),
         F.col("employee_id").isNotNull().cast("double").alias("has_employee"),
         ((F.unix_micros("loaded_at") - F.unix_micros("transaction_ts")) / F.lit(3.6e9)).alias("delay_hours"),
-        F.coalesce(F.col("channel_category"), F.lit("none")).alias("category_key"),
         F.coalesce(F.col("channel_id").cast("string"), F.lit("none")).alias("channel_key"),
     ).fillna(0.0, subset=NUMERIC_FEATURES)
 
 
-def fraud_pipeline(seed: int = 7) -> Pipeline:
-    """Encoders, assembler and a gradient-boosted tree classifier."""
+def fraud_pipeline(reg_param: float = 0.01) -> Pipeline:
+    """Channel encoder, assembler, standardisation and an L2-regularised logistic regression.
+
+    Frauds are rare (under 1%), so a linear model with few, standardised
+    features ranks more reliably than a tree ensemble on small histories
+    and trains in a few distributed passes.
+    """
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORIES]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES],
                             outputCols=[f"{c}_oh" for c in CATEGORIES], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + [f"{c}_oh" for c in CATEGORIES],
-                                outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4,
-                        stepSize=0.1, seed=seed)
-    return Pipeline(stages=[*indexers, encoder, assembler, gbt])
+                                outputCol="raw_features")
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features")
+    classifier = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg_param)
+    return Pipeline(stages=[*indexers, encoder, assembler, scaler, classifier])
 
 
 def labelled(features: DataFrame) -> DataFrame:

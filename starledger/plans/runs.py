@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions import rules as R
+from starledger.functions.money import Measures
 from starledger.operators.joins import heavy_keys
 from starledger.operators.keys import sequence_key
 from starledger.plans import jobs, marts, models, reports, silver
@@ -256,11 +257,17 @@ def holiday_flag_conflicts(spark: SparkSession, raw_root: str) -> DataFrame:
 # --- approximate ------------------------------------------------------------------------
 
 def approx_daily_unique_customers(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Per transaction day: exact rows and a HyperLogLog++ estimate (1% standard error) of customers."""
+    """Per transaction day: exact rows and an HLL-sketch estimate of distinct customers.
+
+    The sketches are built per task and merged, so a day with many rows
+    costs one fixed-size sketch per task instead of a shuffle of its
+    distinct customers. Relative standard error is about 0.8%; small days
+    are counted exactly.
+    """
     fact = read_raw(spark, raw_root, M.RAW_TABLES["fact"])
     return fact.groupBy("transaction_date").agg(
         F.count(F.lit(1)).alias("transaction_rows"),
-        F.approx_count_distinct("customer_id", 0.01).alias("approx_customers"),
+        Measures().approx_distinct("customer_id").alias("approx_customers"),
     )
 
 
