@@ -4,10 +4,9 @@ A lookup is a left outer equi-join: every fact row is kept, a key listed k
 times in the lookup table yields k rows, and a null or unmatched key keeps
 the row once with null attributes. Two physical strategies are used:
 
-- **Broadcast**, only when the projected lookup table is proven to hold at
-  most ``broadcast_rows`` rows. The proof is a capped count
-  (``capped_counts``) that stops reading after ``broadcast_rows + 1`` rows,
-  so checking a large table is cheap and never collects it.
+- **Broadcast**, only when the caller has proven the lookup table holds at
+  most ``broadcast_rows`` rows (the star counts its dimensions' rows with
+  one aggregate job; nothing is collected but the counts).
 - **Salted shuffle** otherwise. Keys holding a large share of the fact's
   rows, and the null key, are found in one aggregate pass (``heavy_keys``).
   Each such key is spread over several salts, derived deterministically
@@ -38,31 +37,19 @@ class JoinOptions:
     """How lookups are planned.
 
     broadcast_rows: largest lookup table (in rows, after projection) that is broadcast.
+    literal_keys: most repeated dimension keys embedded as map literals (row weights).
     hot_share: a fact key holding at least this share of rows is salted.
     salt_column: fact column whose hash spreads a hot key's rows over salts.
     partitions: target join partitions; None reads ``spark.sql.shuffle.partitions``.
     """
 
     broadcast_rows: int = 1_000_000
+    literal_keys: int = 10_000
     hot_share: float = 0.01
     salt_column: str = "transaction_id"
     partitions: int | None = None
 
 
-def capped_counts(tables: Mapping[str, DataFrame], cap: int) -> dict[str, int]:
-    """Row count of each table, reading no more than ``cap + 1`` rows of any, in one job."""
-    if not tables:
-        return {}
-    parts = [
-        df.limit(cap + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
-        for name, df in tables.items()
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return {r["name"]: r["n"] for r in union.collect()}
-
-
 def key_as_long(c: Column, dtype) -> Column:
     """A numeric or date key as a long, so keys of any such type share one map literal."""
     if isinstance(dtype, DateType):

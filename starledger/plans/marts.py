@@ -276,7 +276,7 @@ def mart_totals(name: str, mart: DataFrame) -> DataFrame:
     return mart.agg(
         F.lit(name).alias("mart_name"),
         count.alias("transactions"),
-        MN.round2(F.sum(MN.money(amount_col))).alias("amount_total"),
+        MN.from_cents(MN.sum_cents(MN.cents(amount_col))).alias("amount_total"),
     )
 
 

@@ -9,11 +9,14 @@ with ``starledger.functions.money.Measures``, which honours the weight, so
 results equal aggregating the fully joined wide fact while the fact is
 neither widened nor shuffled for lookups it does not need.
 
-Each lookup is planned once per call (see ``starledger.operators.joins``):
+Each lookup is planned per call (see ``starledger.operators.joins``):
 tables proven small are broadcast; large ones are shuffle-joined with hot
-keys and null keys salted. The size proof for all lookups is one capped
-count job, and the hot-key search, only needed for large lookups, is one
-aggregate pass over the fact's key columns.
+keys and null keys salted. The proof is one aggregate job per star giving
+every dimension's rows and repeated keys. When the repeated keys are few
+(``JoinOptions.literal_keys``), they are collected once and the weights
+become map literals, so those dimensions need no join at all. The hot-key
+search, only needed for large lookups, is one aggregate pass over the
+fact's key columns.
 """
 
 from __future__ import annotations
@@ -27,10 +30,11 @@ from pyspark.sql import functions as F
 
 from starledger.functions import money as MN
 from starledger.functions import rules as R
+from starledger.functions.rules import literal_map
 from starledger.operators.joins import (
     JoinOptions,
-    capped_counts,
     heavy_keys,
+    key_as_long,
     key_copies,
     left_lookup,
     salts_for,
@@ -173,33 +177,75 @@ class Star:
             return self.options.partitions
         return int(self.fact.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
-    def _lookup_tables(self) -> dict[str, DataFrame]:
-        """Every table a lookup may use: each dimension's projected attributes
-        (``<name>``) and its table of repeated keys (``<name>_copies``)."""
-        if getattr(self, "_tables", None) is not None:
-            return self._tables
-        tables: dict[str, DataFrame] = {}
+    def _key_columns(self) -> DataFrame:
+        """(dim, key) for every dimension row, keys as longs."""
+        parts = []
         for name in DIMENSIONS:
             spec = LOOKUPS[name]
             dim = self.dimension(name)
-            tables[name] = dim.select(
-                F.col(spec.dim_key).alias("_key"),
-                *[F.col(src).alias(dst) for src, dst in spec.attributes],
-            )
-            tables[f"{name}_copies"] = key_copies(dim.select(F.col(spec.dim_key).alias("_key")), "_key") \
-                .withColumnRenamed("_copies", f"_copies_{name}")
-        self._tables = tables
-        return tables
+            dtype = {f.name: f.dataType for f in dim.schema.fields}[spec.dim_key]
+            parts.append(dim.select(F.lit(name).alias("dim"), key_as_long(F.col(spec.dim_key), dtype).alias("key")))
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        return union
+
+    def _survey(self) -> None:
+        """One job over the dimensions' keys: rows and repeated keys per dimension (the size
+        proof for broadcasts), plus up to ``literal_keys + 1`` of the repeated keys themselves.
+
+        At most ``len(DIMENSIONS) + literal_keys + 1`` rows reach the driver.
+        The repeated keys are kept, for use as map literals, only when the
+        counts prove that the list is complete.
+        """
+        per_key = self._key_columns().groupBy("dim", "key").agg(F.count(F.lit(1)).alias("n"))
+        repeated = (F.col("n") > 1) & F.col("key").isNotNull()
+        totals = per_key.groupBy("dim").agg(
+            F.lit(None).cast("long").alias("key"),
+            F.sum("n").cast("long").alias("rows"),
+            F.count_if(repeated).cast("long").alias("copies"),
+        )
+        keys = per_key.where(repeated).limit(self.options.literal_keys + 1).select(
+            "dim", "key", F.lit(None).cast("long").alias("rows"), F.col("n").cast("long").alias("copies"))
+        profile: dict[str, tuple[int, int]] = {n: (0, 0) for n in DIMENSIONS}
+        found: dict[str, dict[int, int]] = {n: {} for n in DIMENSIONS}
+        for r in totals.unionByName(keys).collect():
+            if r["rows"] is not None:
+                profile[r["dim"]] = (r["rows"], r["copies"])
+            else:
+                found[r["dim"]][r["key"]] = r["copies"]
+        self._profile = profile
+        complete = sum(c for _, c in profile.values()) <= self.options.literal_keys
+        self._repeated = found if complete else None
+
+    def lookup_profile(self) -> dict[str, tuple[int, int]]:
+        """(rows, keys listed more than once) of every dimension, proven once per star."""
+        if getattr(self, "_profile", None) is None:
+            self._survey()
+        return self._profile
+
+    def repeated_keys(self) -> dict[str, dict[int, int]] | None:
+        """Keys listed more than once and their copies, per dimension, or None when there are
+        more than ``options.literal_keys`` of them (weights are then joined instead)."""
+        if getattr(self, "_profile", None) is None:
+            self._survey()
+        return self._repeated
+
+    def _attributes(self, name: str) -> DataFrame:
+        spec = LOOKUPS[name]
+        return self.dimension(name).select(
+            F.col(spec.dim_key).alias("_key"),
+            *[F.col(src).alias(dst) for src, dst in spec.attributes],
+        )
 
-    def lookup_sizes(self) -> dict[str, int]:
-        """Capped row counts of all lookup tables, proven once per star in one job."""
-        if getattr(self, "_sizes", None) is None:
-            self._sizes = capped_counts(self._lookup_tables(), self.options.broadcast_rows)
-        return self._sizes
+    def _copies(self, name: str) -> DataFrame:
+        spec = LOOKUPS[name]
+        keys = self.dimension(name).select(F.col(spec.dim_key).alias("_key"))
+        return key_copies(keys, "_key").withColumnRenamed("_copies", f"_copies_{name}")
 
     def joined(self, attach: Iterable[str], fact: DataFrame | None = None) -> tuple[DataFrame, str | None]:
         """The fact with the attributes of the ``attach`` dimensions, and the name of the
-        row-weight column accounting for the others (None when every dimension is attached).
+        row-weight column accounting for the others (None when no row needs a weight).
 
         ``fact`` replaces the star's fact, for instance with a filtered one.
         """
@@ -208,13 +254,28 @@ class Star:
         if unknown:
             raise ValueError(f"unknown dimensions: {sorted(unknown)}")
         out = self.fact if fact is None else fact
+        fact_types = {f.name: f.dataType for f in out.schema.fields}
         limit = self.options.broadcast_rows
-        all_tables = self._lookup_tables()
-        all_sizes = self.lookup_sizes()
-        use = {n: n if n in attach else f"{n}_copies" for n in DIMENSIONS}
-        # A dimension without repeated keys neither adds attributes nor multiplies rows.
-        needed = [n for n in DIMENSIONS if n in attach or all_sizes[use[n]] > 0]
-        large = [n for n in needed if all_sizes[use[n]] > limit]
+        profile = self.lookup_profile()
+        literal = self.repeated_keys() if any(
+            n not in attach and profile[n][1] > 0 for n in DIMENSIONS) else None
+        weights: list = []
+        joins: list[tuple[str, DataFrame, int]] = []
+        for name in DIMENSIONS:
+            rows, repeated = profile[name]
+            fact_key = LOOKUPS[name].fact_key
+            if name in attach:
+                joins.append((name, self._attributes(name), rows))
+            elif repeated == 0:
+                continue
+            elif literal is not None:
+                copies = literal_map(literal[name])
+                key = key_as_long(F.col(fact_key), fact_types[fact_key])
+                weights.append(F.coalesce(F.try_element_at(copies, key), F.lit(1)))
+            else:
+                joins.append((name, self._copies(name), repeated))
+                weights.append(F.coalesce(F.col(f"_copies_{name}"), F.lit(1)))
+        large = [n for n, _, size in joins if size > limit]
         salts: dict[str, dict] = {}
         if large:
             total, hot = heavy_keys(out, [LOOKUPS[n].fact_key for n in large], self.options.hot_share)
@@ -222,22 +283,19 @@ class Star:
             for n in large:
                 counts = hot[LOOKUPS[n].fact_key]
                 salts[n] = {k: salts_for(rows, total, parts) for k, rows in counts.items()}
-        weights = []
-        for name in needed:
+        for name, table, size in joins:
             out = left_lookup(
-                out, all_tables[use[name]], LOOKUPS[name].fact_key, "_key",
-                broadcast=all_sizes[use[name]] <= limit,
+                out, table, LOOKUPS[name].fact_key, "_key",
+                broadcast=size <= limit,
                 salts=salts.get(name),
                 salt_column=self.options.salt_column,
             )
-            if name not in attach:
-                weights.append(F.coalesce(F.col(f"_copies_{name}"), F.lit(1)))
         if not weights:
             return out, None
         weight = weights[0]
         for w in weights[1:]:
             weight = weight * w
-        copies = [f"_copies_{n}" for n in needed if n not in attach]
+        copies = [f"_copies_{n}" for n, _, _ in joins if n not in attach]
         return out.withColumn(WEIGHT, weight.cast("long")).drop(*copies), WEIGHT
 
 

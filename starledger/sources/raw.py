@@ -1,9 +1,9 @@
 """Readers for raw retail-banking extracts.
 
-Schemas are declared, never inferred: inference costs an extra pass over
-the data and turns text such as phone numbers and postal codes into
-numbers. Parquet extracts are read as they are and projected onto the
-declared columns; CSV extracts are read as text and cast with ``try_cast``
+Schemas are declared, never inferred: inference costs an extra job per
+read (footers or a pass over text) and turns text such as phone numbers
+and postal codes into numbers. Columnar extracts are read with the
+declared schema; CSV extracts are read as text and cast with ``try_cast``
 so a malformed value becomes null instead of failing the load.
 """
 
@@ -111,7 +111,7 @@ def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") ->
         text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
         df = spark.read.csv(path, header=True, schema=text, enforceSchema=False)
     else:
-        df = spark.read.format(fmt).load(path)
+        df = spark.read.schema(schema).format(fmt).load(path)
     return conform(df, schema)
 
 
@@ -123,7 +123,7 @@ def read_raw_with_arrival(spark: SparkSession, root: str, name: str, fmt: str =
     """
     if fmt == "csv":
         raise ValueError("arrival order needs a columnar extract with row positions")
-    df = spark.read.format(fmt).load(raw_path(root, name, fmt))
+    df = spark.read.schema(RAW_SCHEMAS[name]).format(fmt).load(raw_path(root, name, fmt))
     return conform(
         df,
         RAW_SCHEMAS[name],
