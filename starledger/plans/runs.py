@@ -24,6 +24,7 @@ from starledger.plans import gold as gold_sql
 from starledger.plans import model as M
 from starledger.plans.star import SilverTables, Star, wide_transactions
 from starledger.sources.raw import read_raw
+from starledger.streaming import transactions as streams
 from starledger.sources.storage import read_table, warehouse_for
 
 SECOND_DATE = dt.date(2025, 10, 31)
@@ -382,6 +383,33 @@ def customer_segmentation(spark: SparkSession, raw_root: str) -> DataFrame:
     return models.customer_segments(_star(spark, raw_root))
 
 
+# --- streaming -----------------------------------------------------------------------
+
+def streaming_transaction_ingest(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Stream the transaction extracts into the silver fact; read the appended table back."""
+    return streams.ingest_transactions(spark, raw_root, warehouse_for(spark, "stream-ingest"))
+
+
+def streaming_daily_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Maintain the daily summary mart over the transaction stream."""
+    return streams.daily_summary(spark, raw_root, warehouse_for(spark, "stream-daily"), _star(spark, raw_root))
+
+
+def streaming_fraud_alerts(spark: SparkSession, raw_root: str) -> DataFrame:
+    """One alert per distinct fraud-flagged transaction of the stream."""
+    return streams.fraud_alerts(spark, raw_root, warehouse_for(spark, "stream-alerts"))
+
+
+def streaming_hourly_channel_volume(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Hourly event-time channel volumes, excluding rows more than a day late."""
+    return streams.hourly_channel_volume(spark, raw_root, warehouse_for(spark, "stream-hourly"))
+
+
+def streaming_customer_totals(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Running per-customer totals over the transaction stream."""
+    return streams.customer_totals(spark, raw_root, warehouse_for(spark, "stream-customers"))
+
+
 # --- Reference SQL (DuckDB) of the queries defined here ------------------------------------
 
 CUSTOMER_SEGMENT_COUNTS_SQL = f"""

@@ -277,7 +277,7 @@ class Star:
                 weights.append(F.coalesce(F.col(f"_copies_{name}"), F.lit(1)))
         large = [n for n, _, size in joins if size > limit]
         salts: dict[str, dict] = {}
-        if large:
+        if large and not out.isStreaming:
             total, hot = heavy_keys(out, [LOOKUPS[n].fact_key for n in large], self.options.hot_share)
             parts = self._partitions()
             for n in large:
