@@ -1,6 +1,6 @@
 """The cleansing rules written as DuckDB SQL expressions.
 
-These build the reference SQL that tests run in DuckDB to check the Spark
+These build the cross-check SQL that tests run in DuckDB to check the Spark
 queries independently. Each helper takes and returns SQL expression text.
 Money uses integer cents, so sums and half-up rounded means are exact.
 """

@@ -67,7 +67,7 @@ def gold_employees(silver: DataFrame) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB), as of the default load date ------------------------------
+# --- Cross-check SQL (DuckDB), as of the default load date ------------------------------
 
 def _bands_sql(x: str, cuts, labels) -> str:
     whens = " ".join(f"WHEN {x} < {cut} THEN '{label}'" for cut, label in zip(cuts, labels))

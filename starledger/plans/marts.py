@@ -290,7 +290,7 @@ def mart_reconciliation(star: Star) -> DataFrame:
     return out
 
 
-# --- Reference SQL (DuckDB) over the raw tables -----------------------------------------
+# --- Cross-check SQL (DuckDB) over the raw tables -----------------------------------------
 
 _MART_SELECTS: dict[str, tuple[str, bool]] = {}
 

@@ -410,7 +410,7 @@ def streaming_customer_totals(spark: SparkSession, raw_root: str) -> DataFrame:
     return streams.customer_totals(spark, raw_root, warehouse_for(spark, "stream-customers"))
 
 
-# --- Reference SQL (DuckDB) of the queries defined here ------------------------------------
+# --- Cross-check SQL (DuckDB) of the queries defined here ------------------------------------
 
 CUSTOMER_SEGMENT_COUNTS_SQL = f"""
 SELECT age_group, income_segment, state, count(*) AS customer_rows,

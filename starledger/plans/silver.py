@@ -241,7 +241,7 @@ def stamp(df: DataFrame, table: str, process_date: dt.date, loaded_at: dt.dateti
     return stamp_lineage(df, process_date, M.SOURCE_SYSTEMS[table], M.INSERTED_BY, loaded_at)
 
 
-# --- Reference SQL (DuckDB) over the raw tables, without the lineage stamps ------------
+# --- Cross-check SQL (DuckDB) over the raw tables, without the lineage stamps ------------
 
 def _transactions_sql() -> str:
     amount = S.not_nan("transaction_amount")

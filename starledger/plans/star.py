@@ -190,7 +190,7 @@ class Star:
             union = union.unionByName(part)
         return union
 
-    def _survey(self) -> None:
+    def _profile_dimensions(self) -> None:
         """One job over the dimensions' keys: rows and repeated keys per dimension (the size
         proof for broadcasts), plus up to ``literal_keys + 1`` of the repeated keys themselves.
 
@@ -221,14 +221,14 @@ class Star:
     def lookup_profile(self) -> dict[str, tuple[int, int]]:
         """(rows, keys listed more than once) of every dimension, proven once per star."""
         if getattr(self, "_profile", None) is None:
-            self._survey()
+            self._profile_dimensions()
         return self._profile
 
     def repeated_keys(self) -> dict[str, dict[int, int]] | None:
         """Keys listed more than once and their copies, per dimension, or None when there are
         more than ``options.literal_keys`` of them (weights are then joined instead)."""
         if getattr(self, "_profile", None) is None:
-            self._survey()
+            self._profile_dimensions()
         return self._repeated
 
     def _attributes(self, name: str) -> DataFrame:
@@ -322,7 +322,7 @@ def wide_transactions(star: Star, fact: DataFrame | None = None) -> DataFrame:
     return add_measures(joined).select(*WIDE_FACT_COLUMNS, *attrs, *derived)
 
 
-# --- Reference SQL (DuckDB): the wide fact with real (row-repeating) joins -------------
+# --- Cross-check SQL (DuckDB): the wide fact with real (row-repeating) joins -------------
 
 STAR_VIEWS_SQL = f"""
 fact AS ({silver.SILVER_TRANSACTIONS_SQL}),

@@ -36,6 +36,6 @@ def assert_same_rows(spark_df, duck_rel, digits: int = 6, columns: list[str] | N
     names = [d[0] for d in duck_rel.description]
     idx = [names.index(c) for c in columns]
     want = rows_of([tuple(r[i] for i in idx) for r in duck_rel.fetchall()], digits)
-    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs reference {len(want)}"
+    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs DuckDB {len(want)}"
     bad = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not bad, f"{len(bad)} rows differ, first: spark={bad[0][0]} reference={bad[0][1]}"
+    assert not bad, f"{len(bad)} rows differ, first: spark={bad[0][0]} duckdb={bad[0][1]}"

@@ -39,7 +39,7 @@ def star(spark, folder):
 
 
 @pytest.mark.parametrize("name", list(MART_SQL))
-def test_mart_matches_reference(star, folder, name):
+def test_mart_matches_sql(star, folder, name):
     assert_same_rows(marts.MARTS[name](star), duck(folder).sql(MART_SQL[name]))
 
 
@@ -74,7 +74,7 @@ SILVER_SQL = {
 
 
 @pytest.mark.parametrize("table", list(SILVER_SQL))
-def test_silver_matches_reference(spark, folder, table):
+def test_silver_matches_sql(spark, folder, table):
     df = SilverTables.from_raw(spark, folder).table(table)
     stamps = ["process_date", "process_timestamp", "process_year", "process_month", "process_day",
               "inserted_by", "source_system"]

@@ -34,7 +34,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", list(CASES))
-def test_report_matches_reference(spark, folder_name, name):
+def test_report_matches_sql(spark, folder_name, name):
     folder = data_dir(folder_name)
     query, sql = CASES[name]
     assert_same_rows(query(spark, folder), duck(folder).sql(sql))
