@@ -38,6 +38,8 @@ from starledger.sources.storage import (
 )
 
 AUDIT_PARTITIONS = ["process_date", "table_name", "layer"]
+# Hash buckets of the current-customer table: a load rewrites only the buckets it touches.
+CUSTOMER_BUCKETS = 16
 
 
 def write_audits(records: DataFrame, wh: Warehouse, process_date: dt.date) -> None:
@@ -217,6 +219,16 @@ def refresh_all(
     return out
 
 
+def _last_merged(spark: SparkSession, progress: str, fmt: str):
+    """The last batch recorded as merged, or None before the first merge."""
+    try:
+        return spark.read.format(fmt).load(progress).agg(F.max("merged_through")).first()[0]
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
 def merge_batches(
     spark: SparkSession,
     batches: DataFrame,
@@ -224,54 +236,65 @@ def merge_batches(
     key: str,
     batch: str,
     order: list[str],
+    partition_by: str,
     max_batches: int | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
     """Upsert ``batches`` into a table keyed by ``key``, batch by batch in ascending ``batch`` order.
 
     A key's row from a later batch replaces the earlier one (``order``
-    breaks ties inside a batch). The table is stored as snapshots
-    partitioned by ``merged_through``, the last batch merged; a snapshot is
-    only visible once its write has committed, so the latest one is the
-    progress marker. A run merges every batch after it (or the next
-    ``max_batches``) in one job, which gives the same rows as merging them
-    one at a time; a rerun of merged batches changes nothing, and a run
-    after a stop resumes at the first unmerged batch. Returns the latest
-    snapshot, without the ``merged_through`` column.
+    breaks ties inside a batch). The table (``<path>/data``) is partitioned
+    by ``partition_by``, a column whose value never changes for a key, and
+    a run rewrites only the partitions its pending batches touch, by
+    dynamic partition overwrite: untouched partitions are neither read nor
+    written, and a failed run leaves the previous files in place.
+
+    Progress is an append-only record of the last merged batch
+    (``<path>/progress``), written after the data commits. A run merges
+    every batch after it (or the next ``max_batches``) in one job, which
+    gives the same rows as merging them one at a time; rerunning merged
+    batches changes nothing, and a run after a stop resumes at the first
+    unmerged batch (re-merging a batch whose progress record was lost is
+    harmless). Returns the whole current table.
     """
+    data, progress = f"{path}/data", f"{path}/progress"
     columns = [c for c in batches.columns if c != batch]
-    try:
-        stored = spark.read.format(fmt).load(path)
-        done = stored.agg(F.max("merged_through")).first()[0]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        stored, done = None, None
+    done = _last_merged(spark, progress, fmt)
     pending = batches if done is None else batches.where(F.col(batch) > F.lit(done))
     if max_batches is not None:
         chosen = [r[0] for r in pending.select(batch).distinct().orderBy(batch).limit(max_batches).collect()]
         pending = pending.where(F.col(batch).isin(chosen)) if chosen else pending.limit(0)
     last = pending.agg(F.max(batch)).first()[0]
     if last is None:
-        if stored is None:
+        if done is None:
             return batches.select(*columns).limit(0)
-        return stored.where(F.col("merged_through") == F.lit(done)).select(*columns)
-    rows = pending.select(*columns, F.col(batch).alias("_batch"), *[F.col(o).alias(f"_order_{o}") for o in order])
-    if stored is not None:
-        previous = stored.where(F.col("merged_through") == F.lit(done)).select(*columns)
-        first = [F.lit(None).cast(rows.schema[f"_order_{o}"].dataType).alias(f"_order_{o}") for o in order]
-        rows = previous.select(*columns, F.lit(None).cast(rows.schema["_batch"].dataType).alias("_batch"), *first) \
-            .unionByName(rows)
-    merged = latest_per_key(rows, [key], ["_batch", *[f"_order_{o}" for o in order]]).select(*columns)
+        return spark.read.format(fmt).load(data).select(*columns)
+    order_cols = [f"_order_{o}" for o in order]
+    rows = pending.select(*columns, F.col(batch).alias("_batch"), *[F.col(o).alias(a) for o, a in zip(order, order_cols)])
+    if done is not None:
+        # The touched partition values are bounded by the table's partition count.
+        touched = [r[0] for r in pending.select(partition_by).distinct().collect()]
+        part = F.col(partition_by)
+        keep = part.isin([v for v in touched if v is not None])
+        if None in touched:
+            keep = keep | part.isNull()
+        current = spark.read.format(fmt).load(data).where(keep).select(*columns)
+        rows = current.select(
+            *columns,
+            F.lit(None).cast(rows.schema["_batch"].dataType).alias("_batch"),
+            *[F.lit(None).cast(rows.schema[a].dataType).alias(a) for a in order_cols],
+        ).unionByName(rows)
+    merged = latest_per_key(rows, [key], ["_batch", *order_cols]).select(*columns)
     (
-        merged.withColumn("merged_through", F.lit(last))
-        .write.format(fmt)
+        merged.write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("merged_through")
-        .save(path)
+        .partitionBy(partition_by)
+        .save(data)
     )
-    return spark.read.format(fmt).load(path).where(F.col("merged_through") == F.lit(last)).select(*columns)
+    marker = spark.createDataFrame([(last,)], batches.select(F.col(batch).alias("merged_through")).schema)
+    marker.write.format(fmt).mode("append").save(progress)
+    return spark.read.format(fmt).load(data).select(*columns)
 
 
 def upsert_transactions(spark: SparkSession, raw_root: str, wh: Warehouse,
@@ -281,15 +304,20 @@ def upsert_transactions(spark: SparkSession, raw_root: str, wh: Warehouse,
 
     Rows sharing a transaction id are copies, so the later batch's row
     replacing the earlier one never changes values; it keeps one row per id.
+    The table is partitioned by transaction month (fixed for an id), so a
+    day's batch rewrites the recent months it touches, not the history.
     """
     raw = read_raw(spark, raw_root, M.RAW_TABLES["fact"])
+    columns = ["transaction_id", "customer_id", "account_id", "transaction_date", "transaction_amount",
+               "fee_amount", "risk_score", "fraud_flag", "loaded_at"]
     batches = silver.clean_transactions(raw).select(
-        "transaction_id", "customer_id", "account_id", "transaction_date", "transaction_amount",
-        "fee_amount", "risk_score", "fraud_flag", "loaded_at",
+        *columns,
+        F.trunc("transaction_date", "month").alias("transaction_month"),
         utc_date("loaded_at").alias("arrival_day"),
     )
-    return merge_batches(spark, batches, wh.state("transactions_by_id"), "transaction_id",
-                         "arrival_day", ["loaded_at"], max_batches, wh.fmt)
+    merged = merge_batches(spark, batches, wh.state("transactions_by_id"), "transaction_id",
+                           "arrival_day", ["loaded_at"], "transaction_month", max_batches, wh.fmt)
+    return merged.select(*columns)
 
 
 def merge_customer_versions(spark: SparkSession, raw_root: str, wh: Warehouse,
@@ -304,7 +332,10 @@ def merge_customer_versions(spark: SparkSession, raw_root: str, wh: Warehouse,
     raw = read_raw_with_arrival(spark, raw_root, M.RAW_TABLES["customer"])
     arrival = ["_arrival_file", "_arrival_row"]
     versions = silver.stamp(silver.clean_customers(raw, keep=arrival), "customer", process_date)
-    versions = versions.withColumn("load_date", F.lit(process_date).cast("date"))
+    versions = versions.withColumns({
+        "customer_bucket": F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)),
+        "load_date": F.lit(process_date).cast("date"),
+    })
     current = merge_batches(spark, versions, wh.state("customers_current"), "customer_id",
-                            "load_date", arrival, fmt=wh.fmt)
-    return current.drop(*arrival)
+                            "load_date", arrival, "customer_bucket", fmt=wh.fmt)
+    return current.drop(*arrival, "customer_bucket")

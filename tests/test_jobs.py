@@ -122,3 +122,22 @@ def test_publish_and_refresh_are_idempotent(spark, folder, wh):
     trail = jobs.read_audits(spark, wh, D1)
     assert trail.count() == 24
     assert trail.select("table_name", "layer").distinct().count() == 24
+
+
+def test_upsert_rewrites_only_touched_months(spark, folder, wh):
+    import glob
+    import os
+
+    jobs.upsert_transactions(spark, folder, wh, max_batches=1500)
+    data = os.path.join(wh.state("transactions_by_id"), "data")
+
+    def files():
+        return {os.path.basename(os.path.dirname(f)): os.path.basename(f)
+                for f in glob.glob(f"{data}/*/*.parquet")}
+
+    before = files()
+    jobs.upsert_transactions(spark, folder, wh, max_batches=30)
+    after = files()
+    unchanged = [p for p in before if p in after and before[p] == after[p]]
+    rewritten = [p for p in before if p in after and before[p] != after[p]]
+    assert unchanged and rewritten
