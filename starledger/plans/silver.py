@@ -24,8 +24,11 @@ from starledger.operators.lineage import stamp_lineage
 from starledger.plans import model as M
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
-    """Silver fact: amounts, fee, balance, risk score and fraud flag repaired."""
+def clean_transactions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Silver fact: amounts, fee, balance, risk score and fraud flag repaired.
+
+    ``keep`` names extra columns carried through at the end.
+    """
     amount = R.positive_or_null("transaction_amount")
     return raw.select(
         R.cast_key("transaction_id", "long").alias("transaction_id"),
@@ -38,6 +41,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
         R.yes_no("fraud_flag").alias("fraud_flag"),
         "loaded_at",
         F.coalesce(amount, F.lit(0.0)).alias("transaction_amountt"),
+        *keep,
     )
 
 
@@ -76,7 +80,7 @@ def clean_customers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def clean_accounts(raw: DataFrame) -> DataFrame:
+def clean_accounts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Silver accounts: types recoded, balances, rates and dates repaired."""
     account_type = R.recode("account_type", M.ACCOUNT_TYPE_CODES)
     current = R.non_negative("current_balance")
@@ -99,10 +103,11 @@ def clean_accounts(raw: DataFrame) -> DataFrame:
         R.date_or_label("maturity_date").alias("maturity_date"),
         R.date_or_label("closing_date").alias("closing_date"),
         R.date_or_label("dormancy_date").alias("dormancy_date"),
+        *keep,
     )
 
 
-def clean_employees(raw: DataFrame) -> DataFrame:
+def clean_employees(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Silver employees: names, roles, pay and ratings standardised."""
     key = R.cast_key("employee_id")
     first = R.proper_case("first_name")
@@ -131,6 +136,7 @@ def clean_employees(raw: DataFrame) -> DataFrame:
         R.non_negative("current_salary").alias("current_salary"),
         R.in_range("performance_rating", *M.PERFORMANCE_RANGE, M.DEFAULT_PERFORMANCE).alias("performance_rating"),
         "customer_rating",
+        *keep,
     )
 
 
@@ -178,7 +184,7 @@ def clean_branches(raw: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
+def clean_products(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Silver products: categories, fees, rates and approval codes repaired; discontinue date dropped."""
     key = R.cast_key("product_id")
     return raw.select(
@@ -194,10 +200,11 @@ def clean_products(raw: DataFrame) -> DataFrame:
         R.in_domain("product_status", M.PRODUCT_STATUSES, "Active").alias("product_status"),
         R.in_domain("risk_category", M.RISK_CATEGORIES, M.DEFAULT_RISK_CATEGORY).alias("risk_category"),
         R.ensure_prefix("regulatory_approval", M.APPROVAL_PREFIX).alias("regulatory_approval"),
+        *keep,
     )
 
 
-def clean_channels(raw: DataFrame) -> DataFrame:
+def clean_channels(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Silver channels: names, categories, limits and success rates repaired."""
     key = R.cast_key("channel_id")
     return raw.select(
@@ -211,10 +218,11 @@ def clean_channels(raw: DataFrame) -> DataFrame:
         R.in_domain("security_level", M.SECURITY_LEVELS, M.DEFAULT_SECURITY_LEVEL).alias("security_level"),
         R.in_domain("channel_status", M.CHANNEL_STATUSES, "Active").alias("channel_status"),
         R.in_range("success_rate", *M.SUCCESS_RATE_RANGE, 0.0).alias("success_rate"),
+        *keep,
     )
 
 
-def clean_calendar(raw: DataFrame) -> DataFrame:
+def clean_calendar(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Silver calendar: date parts, fiscal year and weekend, holiday and business-day flags."""
     d = F.col("full_date")
     weekend = D.is_weekend(d)
@@ -233,6 +241,7 @@ def clean_calendar(raw: DataFrame) -> DataFrame:
         weekend.alias("is_weekend"),
         holiday.alias("is_holiday"),
         D.business_day(weekend, holiday).alias("business_day"),
+        *keep,
     )
 
 

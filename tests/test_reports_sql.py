@@ -38,3 +38,22 @@ def test_report_matches_sql(spark, folder_name, name):
     folder = data_dir(folder_name)
     query, sql = CASES[name]
     assert_same_rows(query(spark, folder), duck(folder).sql(sql))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_layer_trail_equals_separate_audits(spark, folder_name):
+    from starledger.operators.quality import audit_trail
+    from starledger.plans import model as M
+    from starledger.plans.jobs import gold_tables
+    from starledger.plans.star import SilverTables
+
+    folder = data_dir(folder_name)
+    raw = reports.raw_tables(spark, folder)
+    silvers = SilverTables.from_raw(spark, folder)
+    golds = gold_tables({t: silvers.table(t) for t in M.TABLE_ORDER}, M.DEFAULT_PROCESS_DATE)
+    separate = {}
+    for t in M.TABLE_ORDER:
+        separate.update({(t, "bronze"): raw[t], (t, "silver"): silvers.table(t), (t, "gold"): golds[t]})
+    want = audit_trail(separate).select("table_name", "layer", "row_count", "col_count", "null_count")
+    got = reports.layer_audit_trail(spark, folder)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
