@@ -243,6 +243,20 @@ def high_value_risky_transactions(star: Star) -> DataFrame:
     )
 
 
+def channel_monthly_mix(star: Star) -> DataFrame:
+    """Per month and channel category: transactions, exact volume and the category's share of
+    the month's volume. The share is a window over the small aggregated result."""
+    from pyspark.sql import Window
+
+    df, m = _input(star, ["channel", "calendar"])
+    out = df.groupBy("year", "month_name", "channel_category").agg(
+        m.rows("transaction_id").alias("transaction_count"),
+        m.total("transaction_amount").alias("total_volume"),
+    )
+    month = Window.partitionBy("year", "month_name")
+    return out.withColumn("volume_share", F.try_divide(F.col("total_volume"), F.sum("total_volume").over(month)))
+
+
 MARTS = {
     "daily_summary": daily_summary,
     "branch_performance": branch_performance,
@@ -450,3 +464,9 @@ def _reconciliation_sql() -> str:
 
 
 MART_RECONCILIATION_SQL = _reconciliation_sql()
+
+CHANNEL_MONTHLY_MIX_SQL = _mart_sql("""
+SELECT *, total_volume / nullif(sum(total_volume) OVER (PARTITION BY year, month_name), 0) AS volume_share
+FROM (SELECT year, month_name, channel_category, count(transaction_id) AS transaction_count,
+             sum(CAST(round(transaction_amount * 100) AS BIGINT)) / 100.0 AS total_volume
+      FROM wide GROUP BY ALL)""", keep_nulls=True)

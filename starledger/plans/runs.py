@@ -255,6 +255,15 @@ def holiday_flag_conflicts(spark: SparkSession, raw_root: str) -> DataFrame:
     return reports.holiday_flag_conflicts(_silver(spark, raw_root).time)
 
 
+def channel_monthly_mix(spark: SparkSession, raw_root: str) -> DataFrame:
+    return marts.channel_monthly_mix(_star(spark, raw_root))
+
+
+def employee_branch_mismatch(spark: SparkSession, raw_root: str) -> DataFrame:
+    tables = _silver(spark, raw_root)
+    return reports.employee_branch_mismatch(tables.fact, tables.employee)
+
+
 # --- approximate ------------------------------------------------------------------------
 
 def approx_daily_unique_customers(spark: SparkSession, raw_root: str) -> DataFrame:

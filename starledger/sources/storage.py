@@ -1,7 +1,7 @@
 """Stores written by the jobs: silver, gold, marts, audit trail, null-column archive, models.
 
 All stores are Parquet datasets (any Spark file format name can be passed
-instead). Writes run in parallel tasks, never through one file:
+instead). Writes run in parallel tasks (a single-file mart is opt-in):
 
 - silver tables are partitioned by ``process_year``/``process_month``/
   ``process_day`` and gold tables by ``process_date``; an overwrite uses
@@ -10,7 +10,9 @@ instead). Writes run in parallel tasks, never through one file:
   publishes them when the job commits, so a failed run leaves the previous
   version visible.
 - marts are unpartitioned and overwritten whole;
-- audit records and archives are appended.
+- audit records are kept per load date, table and layer, and archives per
+  table and load date, so a rerun replaces its own date and the trail of
+  earlier dates grows.
 
 The warehouse lives under a shared folder. ``warehouse_for`` takes it from
 the session's ``spark.checkpoint.dir``, which on a cluster names storage
@@ -108,8 +110,14 @@ def write_gold(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     _writer(df, "overwrite", fmt).partitionBy(*GOLD_PARTITIONS).save(path)
 
 
-def write_mart(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Overwrite an unpartitioned mart."""
+def write_mart(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False) -> None:
+    """Overwrite an unpartitioned mart.
+
+    ``single_file`` writes one file through one task (``coalesce(1)``), for
+    consumers that need a single file; use it only for small results.
+    """
+    if single_file:
+        df = df.coalesce(1)
     df.write.format(fmt).mode("overwrite").save(path)
 
 
