@@ -22,6 +22,7 @@ fact's key columns.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -84,6 +85,27 @@ WIDE_FACT_COLUMNS = [
 WEIGHT = "_weight"
 
 
+_STARS: dict[tuple, "Star"] = {}
+
+
+def _input_signature(raw_root: str) -> tuple | None:
+    """(name, size, mtime) of every raw extract under a local ``raw_root``; None otherwise."""
+    local = raw_root[len("file:"):] if raw_root.startswith("file:") else raw_root
+    if "://" in local or not os.path.isdir(local):
+        return None
+    entries = []
+    for name in sorted(M.RAW_TABLES.values()):
+        path = os.path.join(local, f"{name}.parquet")
+        if not os.path.exists(path):
+            return None
+        files = [path] if os.path.isfile(path) else sorted(
+            os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs)
+        for f in files:
+            st = os.stat(f)
+            entries.append((f, st.st_size, st.st_mtime_ns))
+    return tuple(entries)
+
+
 @dataclass
 class SilverTables:
     """The eight silver tables (lineage stamps included)."""
@@ -166,8 +188,25 @@ class Star:
         options: JoinOptions = JoinOptions(),
         loaded_at: dt.datetime | None = None,
     ) -> "Star":
+        """The star of the raw extracts under ``raw_root``, cleansed lazily.
+
+        Building the plans and proving the lookup sizes cost a few seconds
+        of driver time; the result is reused within a session while the
+        extract files are unchanged (checked by size and modification time,
+        for local files; other file systems always build afresh).
+        """
+        signature = _input_signature(raw_root)
+        key = (spark.sparkContext.applicationId, id(spark), raw_root, process_date, as_of, options,
+               loaded_at, signature)
+        if signature is not None and key in _STARS:
+            return _STARS[key]
         tables = SilverTables.from_raw(spark, raw_root, process_date, loaded_at, options)
-        return cls.from_silver(tables, as_of, options)
+        star = cls.from_silver(tables, as_of, options)
+        if signature is not None:
+            if len(_STARS) >= 8:
+                _STARS.pop(next(iter(_STARS)))
+            _STARS[key] = star
+        return star
 
     def dimension(self, name: str) -> DataFrame:
         return getattr(self, name)
