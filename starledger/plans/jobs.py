@@ -18,11 +18,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.functions.dates import utc_date
 from starledger.operators.joins import JoinOptions
 from starledger.operators.keys import latest_per_key
 from starledger.operators.quality import audit_trail
-from starledger.functions import rules as R
-from starledger.functions.dates import utc_date
 from starledger.plans import gold, marts, silver
 from starledger.plans import model as M
 from starledger.plans.star import Star
@@ -75,7 +74,7 @@ def archive_null_columns(raw: DataFrame, null_counts: list[int], wh: Warehouse,
     return columns
 
 
-def _profile(raw: DataFrame) -> tuple[int, list[int]]:
+def profile_counts(raw: DataFrame) -> tuple[int, list[int]]:
     """Row count and per-column null counts in one pass; one small row reaches the driver."""
     aggs = [F.count(F.lit(1)).alias("_rows")] + [
         F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(raw.columns)
@@ -113,7 +112,7 @@ def load_silver(
     employee load must run first.
     """
     raw = read_raw(spark, raw_root, M.RAW_TABLES[table], raw_format)
-    rows, counts = _profile(raw)
+    rows, counts = profile_counts(raw)
     write_audits(_audit_rows(spark, table, "bronze", rows, counts), wh, process_date)
     if table in M.ARCHIVED_TABLES:
         archive_null_columns(raw, counts, wh, table, process_date)

@@ -331,7 +331,7 @@ def null_column_archive(spark: SparkSession, raw_root: str) -> DataFrame:
     rows = []
     for table in M.ARCHIVED_TABLES:
         raw = read_raw(spark, raw_root, M.RAW_TABLES[table])
-        _, counts = jobs._profile(raw)
+        _, counts = jobs.profile_counts(raw)
         columns = jobs.archive_null_columns(raw, counts, wh, table, M.DEFAULT_PROCESS_DATE)
         back = read_table(spark, wh.archive(table), fmt=wh.fmt).count() if columns else 0
         rows.append((M.RAW_TABLES[table], ", ".join(columns), len(columns), back))
