@@ -14,6 +14,8 @@ and accumulate across dates.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,10 +141,27 @@ CLEANERS = {
 LOAD_ORDER = ["customer", "account", "employee", "branch", "product", "channel", "time", "fact"]
 
 
+def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
+    """Run independent Spark jobs from a small thread pool and return their results by name.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small jobs (dimension loads, per-table writes) overlap instead of
+    leaving the cluster idle between them. The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def load_all_silver(spark: SparkSession, raw_root: str, wh: Warehouse,
                     process_date: dt.date = M.DEFAULT_PROCESS_DATE, **kwargs) -> dict[str, DataFrame]:
-    """All eight silver loads for one date, employees before branches."""
-    return {t: load_silver(spark, raw_root, wh, t, process_date, **kwargs) for t in LOAD_ORDER}
+    """All eight silver loads for one date. Branches need that date's silver employees, so they
+    run after the other seven, which run concurrently."""
+    first = [t for t in LOAD_ORDER if t != "branch"]
+    loaded = run_concurrently(
+        {t: (lambda t=t: load_silver(spark, raw_root, wh, t, process_date, **kwargs)) for t in first})
+    loaded["branch"] = load_silver(spark, raw_root, wh, "branch", process_date, **kwargs)
+    return {t: loaded[t] for t in LOAD_ORDER}
 
 
 def gold_tables(silver_tables: dict[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
@@ -169,8 +188,7 @@ def publish_gold(
     gold audits; returns (table_name, row_count) read back from each written table."""
     silver_tables = {t: read_silver(spark, wh.silver(t), process_date, fmt=wh.fmt) for t in M.TABLE_ORDER}
     golds = gold_tables(silver_tables, as_of)
-    for table in M.TABLE_ORDER:
-        write_gold(golds[table], wh.gold(table), wh.fmt)
+    run_concurrently({t: (lambda t=t: write_gold(golds[t], wh.gold(t), wh.fmt)) for t in M.TABLE_ORDER})
     written = {t: read_gold(spark, wh.gold(t), process_date, like=golds[t], fmt=wh.fmt) for t in M.TABLE_ORDER}
     audits = {(t, "silver"): silver_tables[t] for t in M.TABLE_ORDER}
     audits.update({(t, "gold"): written[t] for t in M.TABLE_ORDER})
@@ -207,9 +225,11 @@ def refresh_all(
     load_all_silver(spark, raw_root, wh, process_date, options=options)
     publish_gold(spark, wh, process_date, as_of)
     star = star_from_gold(spark, wh, process_date, options)
+    star.lookup_profile()
+    built = {name: build(star) for name, build in marts.MARTS.items()}
+    run_concurrently({name: (lambda name=name: write_mart(built[name], wh.mart(name), wh.fmt)) for name in built})
     counts = []
-    for name, build in marts.MARTS.items():
-        write_mart(build(star), wh.mart(name), wh.fmt)
+    for name in marts.MARTS:
         back = read_table(spark, wh.mart(name), fmt=wh.fmt)
         counts.append(back.agg(F.lit(name).alias("mart_name"), F.count(F.lit(1)).alias("row_count")))
     out = counts[0]
