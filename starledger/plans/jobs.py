@@ -14,10 +14,11 @@ and accumulate across dates.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import utc_date
@@ -106,25 +107,34 @@ def load_silver(
 ) -> DataFrame:
     """Cleanse one raw extract into its silver table for a load date and return what was written.
 
-    Steps: audit the raw table (one pass; the same pass finds the columns
-    holding nulls, archived for account, employee, product and time),
-    cleanse, stamp lineage, write partitioned by load date (``overwrite``
-    replaces that date only, ``append`` adds to it) and read the date back.
+    Steps: cleanse, stamp lineage and write partitioned by load date
+    (``overwrite`` replaces that date only, ``append`` adds to it); the raw
+    table's audit counts are observed while that write scans it, so the
+    load reads the extract once. Then store the raw audit record, archive
+    the raw columns holding nulls (account, employee, product and time) and
+    read the date back.
     Branches take manager names from that date's silver employees, so the
     employee load must run first.
     """
     raw = read_raw(spark, raw_root, M.RAW_TABLES[table], raw_format)
-    rows, counts = profile_counts(raw)
-    write_audits(_audit_rows(spark, table, "bronze", rows, counts), wh, process_date)
-    if table in M.ARCHIVED_TABLES:
-        archive_null_columns(raw, counts, wh, table, process_date)
+    observation = Observation(f"raw_audit_{table}_{uuid.uuid4().hex}")
+    observed = raw.observe(
+        observation,
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(raw.columns)],
+    )
     if table == "branch":
         employees = read_silver(spark, wh.silver("employee"), process_date)
-        cleaned = silver.clean_branches(raw, employees)
+        cleaned = silver.clean_branches(observed, employees)
     else:
-        cleaned = CLEANERS[table](raw)
+        cleaned = CLEANERS[table](observed)
     stamped = silver.stamp(cleaned, table, process_date, loaded_at)
     write_silver(stamped, wh.silver(table), mode, wh.fmt)
+    metrics = observation.get
+    counts = [metrics[f"_n{i}"] for i in range(len(raw.columns))]
+    write_audits(_audit_rows(spark, table, "bronze", metrics["_rows"], counts), wh, process_date)
+    if table in M.ARCHIVED_TABLES:
+        archive_null_columns(raw, counts, wh, table, process_date)
     return read_silver(spark, wh.silver(table), process_date, like=stamped, fmt=wh.fmt)
 
 
