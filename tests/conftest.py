@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, test-table folders and DuckDB views over them."""
+"""Shared fixtures: one local Spark session for all tests."""
 
 from __future__ import annotations
 
@@ -6,22 +6,11 @@ import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-RAW_TABLES = [
-    "bank_transactions", "bank_accounts", "bank_customers", "bank_employees",
-    "bank_branches", "bank_products", "bank_channels", "bank_calendar",
-]
-
-
-def data_dir(name: str) -> str:
-    """A test-table folder (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -37,12 +26,3 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starledger-tests-"))
     yield session
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the raw tables of ``folder`` as views."""
-    con = duckdb.connect()
-    for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    con.execute("SET TimeZone = 'UTC'")
-    return con

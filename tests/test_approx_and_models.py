@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from starledger.plans import runs, silver
 from starledger.sources.raw import read_raw
 

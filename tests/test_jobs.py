@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from starledger.plans import jobs, marts
 from starledger.plans import model as M
 from starledger.plans.star import Star

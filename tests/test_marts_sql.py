@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_dir, duck
+from support import data_dir, duck
 from starledger.plans import marts, silver
 from starledger.plans.star import SilverTables, Star, WIDE_TRANSACTIONS_SQL, wide_transactions
 

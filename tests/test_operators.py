@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import rows_of
-from conftest import data_dir
+from support import data_dir
 from starledger.operators.joins import JoinOptions, heavy_keys, left_lookup
 from starledger.operators.keys import latest_per_key, sequence_key
 from starledger.operators.quality import audit_record, null_column_names, null_profile

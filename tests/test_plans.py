@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from starledger.operators.joins import JoinOptions
 from starledger.plans import marts, reports, runs
 from starledger.plans.star import Star

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from compare import rows_of
-from conftest import data_dir
+from support import data_dir
 from starledger.plans import marts, silver
 from starledger.plans import model as M
 from starledger.plans.star import Star

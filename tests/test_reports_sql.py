@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_dir, duck
+from support import data_dir, duck
 from starledger.plans import gold, marts, reports, runs
 
 CASES = {

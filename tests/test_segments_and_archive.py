@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from starledger.plans import model as M
 from starledger.plans import runs
 from starledger.plans.star import Star, wide_transactions

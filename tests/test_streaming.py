@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
-from conftest import RAW_TABLES, data_dir
+from support import RAW_TABLES, data_dir
 from starledger.functions.money import cents, from_cents, sum_cents
 from starledger.plans import marts, silver
 from starledger.plans.star import SilverTables, Star
