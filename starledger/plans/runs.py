@@ -328,13 +328,16 @@ def null_column_archive(spark: SparkSession, raw_root: str) -> DataFrame:
     """Archive the null-holding columns of accounts, employees, products and calendar; report
     per table the archived columns and the rows read back from the archive."""
     wh = warehouse_for(spark, "archive")
-    rows = []
-    for table in M.ARCHIVED_TABLES:
+
+    def archive(table: str) -> tuple:
         raw = read_raw(spark, raw_root, M.RAW_TABLES[table])
         _, counts = jobs.profile_counts(raw)
         columns = jobs.archive_null_columns(raw, counts, wh, table, M.DEFAULT_PROCESS_DATE)
         back = read_table(spark, wh.archive(table), fmt=wh.fmt).count() if columns else 0
-        rows.append((M.RAW_TABLES[table], ", ".join(columns), len(columns), back))
+        return (M.RAW_TABLES[table], ", ".join(columns), len(columns), back)
+
+    done = jobs.run_concurrently({t: (lambda t=t: archive(t)) for t in M.ARCHIVED_TABLES})
+    rows = [done[t] for t in M.ARCHIVED_TABLES]
     return spark.createDataFrame(
         rows, "table_name string, archived_columns string, column_count int, archived_rows long")
 
