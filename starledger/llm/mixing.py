@@ -67,11 +67,12 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(F.lit(0)).cast("long")
     plan = written(targets.withColumn("passes", passes).withColumn("rest", budget - F.col("passes") * F.col("source_size")), "mix-targets")
     running = Window.partitionBy("source_key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    cut_range = (
+    cut_range = written(
         sums.withColumn("before", F.coalesce(F.sum("words").over(running), F.lit(0)))
         .join(plan.select("source_key", "rest"), "source_key")
         .where("before <= rest AND rest < before + words")
-        .select("source_key", "range", (F.col("rest") - F.col("before")).alias("rest"))
+        .select("source_key", "range", (F.col("rest") - F.col("before")).alias("rest")),
+        "mix-cuts",
     )
     earlier = Window.partitionBy("source_key").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, -1)
     cuts = (
