@@ -36,6 +36,7 @@ NOT_SPACE = byte_classes(lambda b: b not in (32, 9, 10, 11, 12, 13))
 
 FOLDED = np.arange(1, 257, dtype=np.uint64)
 FOLDED[65:91] = FOLDED[97:123]
+PLAIN = np.arange(1, 257, dtype=np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -92,13 +93,26 @@ class WordScanner:
         after[-1], after[:-1] = False, inside[1:]
         after[cuts[cuts > 0] - 1] = False
         ends = np.flatnonzero(inside & ~after) + 1
+        return self._hash(raw, starts, ends), starts
+
+    def _hash(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = FOLDED) -> np.ndarray:
         if len(self.up) <= len(raw):
             self.up = _powers(BASE, len(raw) + 1)
             self.down = _powers(pow(BASE, -1, 1 << 64), len(raw) + 1)
         with np.errstate(over="ignore"):
             sums = np.zeros(len(raw) + 1, np.uint64)
-            np.cumsum(FOLDED[raw] * self.up[:len(raw)], out=sums[1:])
-            return mix((sums[ends] - sums[starts]) * self.down[starts]), starts
+            np.cumsum(values[raw] * self.up[:len(raw)], out=sums[1:])
+            return mix((sums[ends] - sums[starts]) * self.down[starts])
+
+    def hash_spans(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of given spans, in order, letter case regarded."""
+        out, at = [], 0
+        while at < len(starts):
+            end = max(at + 1, int(np.searchsorted(ends, starts[at] + BLOCK, side="right")))
+            low = starts[at]
+            out.append(self._hash(raw[low:ends[end - 1]], starts[at:end] - low, ends[at:end] - low, PLAIN))
+            at = end
+        return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
 def hash_words(text: str, classes: np.ndarray) -> np.ndarray:
