@@ -8,7 +8,8 @@ through the bound that an overlap is at most the sum of the smaller counts, and
 pass are verified on their full shingle sets. No similar pair is missed.
 
 Identical sets are joined first. In a leaf every text is compared with the leaf's smallest
-id; other pairs are compared only where this leaves a leaf in several components.
+id. Where this leaves a leaf in several components, its texts are compared with those that share
+one of their rarest shingles, so that a passage common to very many texts makes no pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.components import components
@@ -29,6 +30,8 @@ BITS = 51
 ROWS = 1 << (64 - BITS)
 #: Length of the count vectors that bound overlaps.
 GROUPS = 64
+#: Bits of the filter that tells which texts are read again (2 MB).
+FILTER = 1 << 24
 
 
 def shingle_sets(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +114,10 @@ def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
 
 
 def index_entries(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """For each text its set's size ``n``, a hash of the set, and its leaves (none if only an identical set can be similar)."""
+    """For each text its set's size ``n``, a hash of the set, and its leaves.
+
+    A set has no leaves if only an identical one can be similar, or if an identical one of the same batch has them.
+    """
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner, blocks = WordScanner(NOT_SPACE), Blocks(percent)
         for batch in _runs(batches):
@@ -123,7 +129,8 @@ def index_entries(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 whole[full] = np.add.reduceat(mix(values + np.uint64(7)), first[full])
             own, reaches = blocks.bands(np.maximum(n, 1))
             found = []
-            for rows, band in ((full, own[full]), (np.flatnonzero((n > 0) & reaches), own[(n > 0) & reaches] + 1)):
+            single = full[np.unique(whole[full], return_index=True)[1]]
+            for rows, band in ((single, own[single]), (single[reaches[single]], own[single[reaches[single]]] + 1)):
                 differ = blocks.differences[band] > 0
                 found.append(blocks.leaves(values, first, rows[differ], band[differ]))
             keys, owners = (np.concatenate(x) for x in zip(*found))
@@ -159,11 +166,26 @@ def _shared_leaves(entries: DataFrame) -> DataFrame:
     return rows.repartitionByRange("leaf", "id").sortWithinPartitions("leaf", "id").mapInArrow(keep, rows.schema)
 
 
-def _candidate_sets(texts: DataFrame, size: int) -> DataFrame:
-    """Shingle sets and count vectors of texts."""
+def _candidate_sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """Shingle sets and count vectors of the texts with given ids (and of a few others).
+
+    The ids become a bit filter of fixed size, so that texts are chosen where they are read.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER)) + 1
+    bits = np.zeros(FILTER, bool)
+    for row in ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect():
+        part = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
+        bits[(row["part"] - 1) * len(part):row["part"] * len(part)] = part
+    packed = np.packbits(bits)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(packed).view(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(wanted[batch.column(2).to_numpy() - 1]))
+
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = WordScanner(NOT_SPACE)
-        for batch in _runs(batches):
+        for batch in _runs(chosen(batches)):
             hashes, _, words = scanner.scan(*text_buffer(batch.column(1)))
             values, first = shingle_sets(hashes, words, size)
             n = np.diff(first)
@@ -171,7 +193,7 @@ def _candidate_sets(texts: DataFrame, size: int) -> DataFrame:
             counts = np.bincount(group, minlength=len(n) * GROUPS).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), _lists(counts, np.arange(len(n) + 1) * GROUPS), _lists(values.view(np.int64), first)], ["id", "n", "counts", "shingles"])
 
-    return texts.mapInArrow(make, f"id {texts.schema['id'].dataType.simpleString()}, n long, counts array<int>, shingles array<long>")
+    return texts.withColumn("place", place).mapInArrow(make, f"id {texts.schema['id'].dataType.simpleString()}, n long, counts array<int>, shingles array<long>")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -188,6 +210,26 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return near.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").where(enough("size(array_intersect(shingles_a, shingles_b))")).select("a", "b")
 
 
+def _rare_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of texts in different components (``id``, ``component``) that may be similar.
+
+    Shingles are ordered from rare to common among these texts. A similar pair shares one of the
+    first shingles of both, as many as the sets may differ in and one more.
+    """
+    held = written(sets.join(placed, "id").select("id", "component", "n", F.explode("shingles").alias("shingle")), "shingle-rows")
+    spread = held.groupBy("shingle").agg(F.count("*").alias("texts"))
+    order = F.row_number().over(Window.partitionBy("id").orderBy("texts", "shingle"))
+    first = (
+        held.join(spread, "shingle").withColumn("order", order)
+        .where(f"texts > 1 AND order <= n - ceil({percent} * n / 100) + 1").select("shingle", "id", "component")
+    )
+    first = written(first, "shingle-rare")
+    split = first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
+    first = first.join(split, "shingle", "left_semi")
+    other = first.select("shingle", F.col("id").alias("b"), F.col("component").alias("with"))
+    return first.withColumnRenamed("id", "a").join(other, "shingle").where("component < with").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of texts linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -201,19 +243,18 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     entries = written(index_entries(texts, size, percent), "shingle-entries")
     first = entries.where("n > 0").groupBy("n", "whole").agg(F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
     classes = written(entries.select("id", "n", "whole").join(written(first, "shingle-copies"), ["n", "whole"], "left").select("id", "n", F.coalesce("first", "id").alias("first")), "shingle-classes")
-    different = entries.join(written(classes.where("id <> first").select("id"), "shingle-repeats"), "id", "left_anti")
-    leaves = written(_shared_leaves(different), "shingle-leaves")
-    sets = written(_candidate_sets(texts.join(written(leaves.select("id").distinct(), "shingle-candidates"), "id", "left_semi"), size), "shingle-sets")
+    # Every leaf entry stands for its set, under the smallest id that has it.
+    leaves = _shared_leaves(entries).join(classes.select("id", "first"), "id").select("leaf", F.col("first").alias("id")).distinct()
+    leaves = written(leaves, "shingle-leaves")
+    sets = written(_candidate_sets(texts, leaves.select("id"), size), "shingle-sets")
     lead = leaves.groupBy("leaf").agg(F.min("id").alias("a"))
     pairs = written(leaves.join(lead, "leaf").where("id <> a").select("a", F.col("id").alias("b")).distinct(), "shingle-leads")
     links = written(similar(pairs, sets, percent), "shingle-links")
     found = components(links)
     placed = leaves.join(found, "id", "left").select("leaf", "id", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("leaf").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("leaf")
-    split = written(placed.join(split, "leaf", "left_semi"), "shingle-split")
-    other = split.select("leaf", F.col("id").alias("b"), F.col("component").alias("with"))
-    rest = split.withColumnRenamed("id", "a").join(other, "leaf").where("component < with").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = written(similar(rest.join(pairs, ["a", "b"], "left_anti"), sets, percent), "shingle-links")
+    unsure = written(placed.join(split, "leaf", "left_semi").select("id", "component").distinct(), "shingle-unsure")
+    more = written(similar(_rare_pairs(unsure, sets, percent).join(pairs, ["a", "b"], "left_anti"), sets, percent), "shingle-links")
     if not more.isEmpty():
         found = components(links.union(more))
     return (
