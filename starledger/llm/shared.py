@@ -55,3 +55,27 @@ def by_bytes(batch: pa.RecordBatch, text: str, limit: int) -> Iterator[pa.Record
         end = min(max(end, start + 1), batch.num_rows)
         yield batch.slice(start, end - start)
         start = end
+
+
+def repeated(rows: DataFrame) -> DataFrame:
+    """The rows whose first column, a long, has the same value in another row, and a few more.
+
+    Rows are range-sorted by all columns, which also spreads a value of very many rows over tasks;
+    each row is compared with its neighbours. The first and last row of a task always stay.
+    """
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, like_before = None, True
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch] if held is None else [held, batch])
+            key = table.column(0).to_numpy()
+            same = key[1:] == key[:-1]
+            before = np.concatenate([[like_before], same])
+            last = len(key) - 1
+            yield from table.slice(0, last).filter(pa.array(before[:-1] | same)).to_batches()
+            held, like_before = table.slice(last).combine_chunks().to_batches()[0], before[-1]
+        if held is not None:
+            yield held
+
+    return rows.repartitionByRange(*rows.columns).sortWithinPartitions(*rows.columns).mapInArrow(keep, rows.schema)

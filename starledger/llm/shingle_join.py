@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.components import components
-from starledger.llm.shared import by_bytes, documents, text_buffer, text_or_empty, written
+from starledger.llm.shared import by_bytes, documents, repeated, text_buffer, text_or_empty, written
 from starledger.llm.words import NOT_SPACE, WordScanner, mix, shingles
 
 #: Shingle hashes have 51 bits, so that a row number fits above them for sorting.
@@ -141,31 +141,6 @@ def index_entries(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return texts.mapInArrow(make, f"id {texts.schema['id'].dataType.simpleString()}, n long, whole long, leaves array<long>")
 
 
-def _shared_leaves(entries: DataFrame) -> DataFrame:
-    """The (leaf, id) rows whose leaf holds another row too, and a few more.
-
-    Rows are range-sorted by leaf and id, which also spreads a leaf of very many texts over
-    tasks; each row is compared with its neighbours. The first and last row of a task always stay.
-    """
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, like_before = None, True
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([batch] if held is None else [held, batch])
-            leaf = table.column(0).to_numpy()
-            same = leaf[1:] == leaf[:-1]
-            before = np.concatenate([[like_before], same])
-            last = len(leaf) - 1
-            yield from table.slice(0, last).filter(pa.array(before[:-1] | same)).to_batches()
-            held, like_before = table.slice(last).combine_chunks().to_batches()[0], before[-1]
-        if held is not None:
-            yield held
-
-    rows = entries.select(F.explode("leaves").alias("leaf"), "id")
-    return rows.repartitionByRange("leaf", "id").sortWithinPartitions("leaf", "id").mapInArrow(keep, rows.schema)
-
-
 def _candidate_sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """Shingle sets and count vectors of the texts with given ids (and of a few others).
 
@@ -244,7 +219,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first = entries.where("n > 0").groupBy("n", "whole").agg(F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
     classes = written(entries.select("id", "n", "whole").join(written(first, "shingle-copies"), ["n", "whole"], "left").select("id", "n", F.coalesce("first", "id").alias("first")), "shingle-classes")
     # Every leaf entry stands for its set, under the smallest id that has it.
-    leaves = _shared_leaves(entries).join(classes.select("id", "first"), "id").select("leaf", F.col("first").alias("id")).distinct()
+    leaves = repeated(entries.select(F.explode("leaves").alias("leaf"), "id")).join(classes.select("id", "first"), "id").select("leaf", F.col("first").alias("id")).distinct()
     leaves = written(leaves, "shingle-leaves")
     sets = written(_candidate_sets(texts, leaves.select("id"), size), "shingle-sets")
     lead = leaves.groupBy("leaf").agg(F.min("id").alias("a"))
