@@ -84,5 +84,5 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, one for each different text, with their own columns."""
-    kept = exact_copies(docs).where("NOT kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_anti")
+    dropped = written(exact_copies(docs).where("NOT kept").select("doc_id"), "copies-dropped")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm.shared import by_bytes, documents, text_buffer, text_or_empty
+from starledger.llm.shared import by_bytes, documents, text_buffer, text_or_empty, written
 
 #: ISO 639-1 codes by family; a language that is not listed forms a family of its own.
 FAMILIES = {
@@ -192,3 +192,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from the labelled documents that are not held out."""
     docs = documents(spark, folder)
     return identify_languages(docs, docs.where(~held_out())).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def with_language(docs: DataFrame) -> DataFrame:
+    """The documents whose language can be told, with their own columns; those without any letter go."""
+    found = identify_languages(docs, docs)
+    dropped = written(found.where(F.col("lang_pred") == UNDETERMINED).select("doc_id"), "language-dropped")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

@@ -44,21 +44,14 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...], share: float, m
         "source_key", "source_size", F.least(cap, F.coalesce(open_level * F.col("weight"), cap)).alias("target"))
 
 
-def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-             weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 17,
-             range_rows: int = 100_000) -> DataFrame:
-    """Words of each document that the mix takes.
-
-    Returns one row per input row: ``id_col``, ``source_col``, ``size`` (words; null text: 0),
-    ``source_size``, ``target`` (of its source), ``taken`` (words taken, repeats counted),
-    ``copies`` (whole passes over the text) and ``part`` (further words, from its start; above
-    0 and below ``size`` only where a source's budget ends). A null source is a source of its
-    own, last in order. Rows that repeat an id are taken alike. Reruns agree. Other columns
-    are ignored.
-    """
+def _place(id_col: str, source_col: str, seed: int) -> list[Column]:
+    """A row's source, null last in order, and its random sort key."""
     source = F.when(F.col(source_col).isNull(), "1").otherwise(F.concat(F.lit("0"), F.col(source_col)))
-    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 1)
-    sizes = written(docs.select(F.col(id_col).alias("id"), source.alias("source_key"), word_count(text_col).alias("size"), order.alias("key")), "mix-sizes")
+    return [source.alias("source_key"), F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 1).alias("key"), F.col(id_col).alias("id")]
+
+
+def _budgets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: float, range_rows: int) -> DataFrame:
+    """One row per source: its target, whole ``passes``, and the row at which a last pass ends (``cut``) after ``cut_part`` words."""
     ranges = max(1, -(-sizes.count() // range_rows))
     sizes = sizes.withColumn("range", F.floor(F.col("key") / F.lit(2.0 ** 63) * ranges))
     sums = written(sizes.groupBy("source_key", "range").agg(F.sum("size").alias("words")), "mix-ranges")
@@ -79,23 +72,62 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
         sizes.join(cut_range, ["source_key", "range"])
         .withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
         .where("before <= rest AND rest < before + size")
-        .select("source_key", F.col("key").alias("cut_key"), F.col("id").alias("cut_id"), (F.col("rest") - F.col("before")).alias("cut_part"))
+        .select("source_key", F.struct("key", "id").alias("cut"), (F.col("rest") - F.col("before")).alias("cut_part"))
     )
-    plan = written(plan.join(cuts, "source_key", "left"), "mix-plan")
-    here = F.struct("key", "id")
-    cut = F.struct(F.col("cut_key").alias("key"), F.col("cut_id").alias("id"))
-    part = F.when(F.col("cut_key").isNull() | (here > cut), F.lit(0)).when(here < cut, F.col("size")).otherwise(F.col("cut_part"))
-    return sizes.join(plan, "source_key").withColumn("part", part).select(
+    return written(plan.join(cuts, "source_key", "left"), "mix-plan")
+
+
+def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+             weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 17,
+             range_rows: int = 100_000) -> DataFrame:
+    """Words of each document that the mix takes.
+
+    Returns one row per input row: ``id_col``, ``source_col``, ``size`` (words; null text: 0),
+    ``source_size``, ``target`` (of its source), ``taken`` (words taken, repeats counted),
+    ``copies`` (whole passes over the source) and ``part`` (further words, from the text's start;
+    above 0 and below ``size`` only where a source's budget ends). A null source is a source of its
+    own, last in order. Rows that repeat an id are taken alike. Reruns agree. Other columns
+    are ignored.
+    """
+    sizes = written(docs.select(*_place(id_col, source_col, seed), word_count(text_col).alias("size")), "mix-sizes")
+    part = F.when(_before_cut(), F.col("size")).when(_at_cut(), F.col("cut_part")).otherwise(F.lit(0))
+    return sizes.join(_budgets(sizes, weights, share, most, range_rows), "source_key").withColumn("part", part).select(
         F.col("id").alias(id_col), F.expr("CASE WHEN source_key <> '1' THEN substr(source_key, 2) END").alias(source_col),
         "size", "source_size", "target", (F.col("passes") * F.col("size") + F.col("part")).alias("taken"),
         F.col("passes").alias("copies"), "part")
 
 
+def _before_cut() -> Column:
+    return F.coalesce(F.struct("key", "id") < F.col("cut"), F.lit(False))
+
+
+def _at_cut() -> Column:
+    return F.coalesce(F.struct("key", "id") == F.col("cut"), F.lit(False))
+
+
 def first_words(text: Column, n: Column) -> Column:
     """The text up to the end of its ``n``-th word, white space kept."""
     return F.array_join(F.slice(F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), F.lit(1), n.cast("int")), "")
 
 
+def mixed(docs: DataFrame, text_col: str = "text", weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
+          seed: int = 17, range_rows: int = 100_000) -> DataFrame:
+    """The mix itself: the rows of ``docs`` (with ``doc_id`` and ``source``), as often as the mix takes them.
+
+    The text at which a source's budget ends is cut after its last word taken. Each row is decided
+    by its source's budget alone, where it is read.
+    """
+    sizes = written(docs.select(*_place("doc_id", "source", seed), word_count(text_col).alias("size")), "mix-sizes")
+    plan = _budgets(sizes, weights, share, most, range_rows).select("source_key", "passes", "cut", "cut_part")
+    place = F.struct(*_place("doc_id", "source", seed))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), place.alias("at")).select("doc", "at.*").join(plan, "source_key")
+    whole = F.array_repeat(F.lit(-1).cast("long"), (F.col("passes") + _before_cut().cast("long")).cast("int"))
+    taken = F.concat(whole, F.when(_at_cut() & (F.col("cut_part") > 0), F.array("cut_part")).otherwise(F.array().cast("array<long>")))
+    rows = rows.select("doc", F.explode(taken).alias("part")).select("doc.*", F.col("part").alias("__part"))
+    text = F.when(F.col("__part") < 0, F.col(text_col)).otherwise(first_words(F.col(text_col), F.col("__part")))
+    return rows.withColumn(text_col, text).select(*docs.columns)
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The share of every document in a mix of all sources by weight."""
     return mix_plan(documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken", "copies", "part")

@@ -245,5 +245,5 @@ def document_similarity_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """One document of each group of similar ones (five words, 0.8), with its own columns."""
-    dropped = similar_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    dropped = written(similar_groups(docs).where("doc_id <> component_id").select("doc_id"), "similar-dropped")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
