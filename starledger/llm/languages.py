@@ -7,6 +7,7 @@ every whole text and needs one sum of weights per machine, whatever the text's l
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -91,6 +92,8 @@ def train(labelled: DataFrame, text_col: str, lang_col: str, key: Column, sample
     rows = labelled.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), text_or_empty(text_col).alias("text"), F.pmod(F.xxhash64(key), F.lit(1_000_000)).alias("draw"))
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     family = {lang: FAMILY.get(lang, lang) for lang in sizes}
+    members = Counter(family.values())
+    family = {lang: f if members[f] > 1 else lang for lang, f in family.items()}
     decisions = [("", a, b) for a, b in combinations(sorted(set(family.values())), 2)]
     decisions += [(f, a, b) for f in sorted(set(family.values())) for a, b in combinations(sorted(x for x in sizes if family[x] == f), 2)]
     if not decisions:
@@ -150,11 +153,11 @@ def predict(texts: DataFrame, decisions: list[tuple[str, str, str]], weights: np
                     letters[full] = np.maximum(1, np.add.reduceat((bins < BINS).astype(np.int64), bounds[full]))
                 margins /= np.sqrt(letters)[:, None]
                 if "" in levels:
-                    names, sure = elect("", margins)
+                    families, sure = elect("", margins)
                 else:
-                    names, sure = np.full(batch.num_rows, next(iter(levels)), object), np.full(batch.num_rows, np.inf)
-                for family in [x for x in levels if x]:
-                    own = names == family
+                    families, sure = np.full(batch.num_rows, next(iter(levels)), object), np.full(batch.num_rows, np.inf)
+                names = families.copy()
+                for family, own in [(x, families == x) for x in levels if x]:
                     names[own], within = elect(family, margins[own])
                     sure[own] = np.minimum(sure[own], within)
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(1 / (1 + np.exp(-np.clip(sure, -30, 30))))], ["row", "lang_pred", "score"])
