@@ -3,8 +3,8 @@
 Of all suffixes only those at content-selected places are kept: in every window of consecutive
 word runs, the run with the smallest hash. Two texts that share a passage of the asked length
 select the same place in it. Suffixes whose first run occurs once are dropped; the others are
-range-sorted by what follows, neighbours are compared, and each match is extended to the left
-and right. Words are compared by hashes.
+range-sorted by what follows, and once more by what precedes, neighbours are compared, and each
+match is extended to the left and right. Words are compared by hashes.
 """
 
 from __future__ import annotations
@@ -72,6 +72,19 @@ def _with_surroundings(texts: DataFrame, least: int) -> DataFrame:
     return texts.mapInArrow(add, f"run long, after binary, before binary, id {texts.schema['id'].dataType.simpleString()}, place long")
 
 
+def _neighbours(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Pairs of each row with the nearest row of another text on either side, and the first row that later rows may need."""
+    n, at = len(ids), np.arange(len(ids))
+    edge = np.concatenate([[True], ids[1:] != ids[:-1]])
+    begin = np.maximum.accumulate(np.where(edge, at, 0))
+    starts = np.append(np.flatnonzero(edge), n)
+    following = starts[np.cumsum(edge)]
+    low, high = np.concatenate([begin - 1, at]), np.concatenate([at, following])
+    inside = (low >= 0) & (high < n)
+    pairs = np.unique(low[inside] * n + high[inside])
+    return pairs // n, pairs % n, max(0, int(begin[-1]) - 1)
+
+
 def _neighbour_matches(rows: DataFrame, least: int) -> DataFrame:
     """Matches of at least ``least`` words between neighbours of different texts, one row for each side.
 
@@ -82,39 +95,48 @@ def _neighbour_matches(rows: DataFrame, least: int) -> DataFrame:
     def words(column: pa.ChunkedArray) -> np.ndarray:
         return np.frombuffer(b"".join(column.to_pylist()), ">u4").reshape(-1, reach)
 
-    def common(side: np.ndarray) -> np.ndarray:
-        same = (side[1:] == side[:-1]) & (side[1:] != 0)
+    def common(side: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        same = (side[a] == side[b]) & (side[a] != 0)
         return np.where(same.all(1), reach, same.argmin(1))
 
+    def border(row: pa.Table) -> pa.RecordBatch:
+        none = pa.nulls(1, pa.int64())
+        return pa.RecordBatch.from_arrays([*(row.column(k).combine_chunks() for k in range(5)), none, none], names)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-
-        def border(row: pa.Table) -> pa.RecordBatch:
-            none = pa.nulls(1, pa.int64())
-            return pa.RecordBatch.from_arrays([*(row.column(k).combine_chunks() for k in range(5)), none, none], names)
-
         for batch in batches:
             for k in range(0, batch.num_rows, 4096):
-                some = batch.slice(k, 4096)
-                table = pa.Table.from_batches([some] if held is None else [*held.to_batches(), some])
+                table = pa.Table.from_batches([*(held.to_batches() if held else []), batch.slice(k, 4096)])
                 if held is None:
                     yield border(table.slice(0, 1))
-                run, ids, place = table.column(0).to_numpy(), table.column(3), table.column(4).to_numpy()
-                left, right = common(words(table.column(2))), common(words(table.column(1)))
-                other = np.asarray(ids.to_pandas())
-                found = np.flatnonzero((run[1:] == run[:-1]) & (other[1:] != other[:-1]) & (left + right + RUN >= least))
-                both = np.concatenate([found, found + 1])
+                run, ids, place = table.column(0).to_numpy(), table.column(3).combine_chunks(), table.column(4).to_numpy()
+                a, b, needed = _neighbours(np.asarray(ids.to_pandas()))
+                alike = run[a] == run[b]
+                a, b = a[alike], b[alike]
+                left, right = common(words(table.column(2)), a, b), common(words(table.column(1)), a, b)
+                found = left + right + RUN >= least
+                both = np.concatenate([a[found], b[found]])
                 start, length = place[both] - np.tile(left[found], 2), np.tile((left + right)[found] + RUN, 2)
                 blank = pa.nulls(len(both), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(run[both]), blank, blank, ids.combine_chunks().take(pa.array(both)), pa.array(place[both]), pa.array(start), pa.array(length)], names)
-                held = table.slice(len(run) - 1)
+                yield pa.RecordBatch.from_arrays([pa.array(run[both]), blank, blank, ids.take(pa.array(both)), pa.array(place[both]), pa.array(start), pa.array(length)], names)
+                held = table.slice(needed)
         if held is not None:
-            yield border(held)
+            yield border(held.slice(held.num_rows - 1))
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(compare, f"run long, after binary, before binary, id {kind}, place long, start long, words long")
 
 
+def _matches(rows: DataFrame, first: str, second: str, least: int) -> DataFrame:
+    """Matches of neighbours when suffixes of equal runs are in order of their ``first`` side, then of the other."""
+    order = ["run", first, second, "id", "place"]
+    found = written(_neighbour_matches(rows.repartitionByRange(*order).sortWithinPartitions(*order), least), "suffix-matches")
+    # The last row of a task and the first of the next are neighbours too.
+    borders = found.where("words IS NULL").select(*rows.columns).repartition(1).sortWithinPartitions(*order)
+    return found.union(_neighbour_matches(borders, least)).where("words IS NOT NULL")
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 50) -> DataFrame:
     """Passages of at least ``least`` words (more than 16) that another text holds too.
 
@@ -128,11 +150,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     kept = repeated(written(_suffixes(texts, least), "suffixes"))
     places = written(kept.groupBy("id").agg(F.collect_set("place").alias("places")), "suffix-places")
     rows = written(_with_surroundings(texts.join(places, "id"), least), "suffix-surroundings")
-    order = ["run", "after", "before", "id", "place"]
-    matches = written(_neighbour_matches(rows.repartitionByRange(*order).sortWithinPartitions(*order), least), "suffix-matches")
-    # The last row of a task and the first of the next are neighbours too.
-    borders = matches.where("words IS NULL").select(*order).repartition(1).sortWithinPartitions(*order)
-    spans = matches.union(_neighbour_matches(borders, least)).where("words IS NOT NULL").select("id", "start", (F.col("start") + F.col("words")).alias("end")).distinct()
+    # One order finds the longest match to the right, the other to the left.
+    matches = _matches(rows, "after", "before", least).union(_matches(rows, "before", "after", least))
+    spans = matches.select("id", "start", (F.col("start") + F.col("words")).alias("end")).distinct()
     earlier = Window.partitionBy("id").orderBy("start", "end")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("new", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1))).withColumn("part", F.sum("new").over(earlier))

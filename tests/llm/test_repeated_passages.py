@@ -48,3 +48,12 @@ def test_repeats_inside_one_text_and_an_empty_table(spark):
     docs = documents(spark, [f"{passage} {sentence(rng, 9)} {passage}", sentence(rng, 200), None])
     assert repeated_passages(docs).collect() == []
     assert repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_every_place_of_a_passage_counts(spark):
+    rng = random.Random(7)
+    passage = sentence(rng, 120)
+    apart = [f"{k}x{n}" for k in range(4) for n in range(30)]
+    texts = [" ".join([*apart[:30], passage, *apart[30:60], passage, *apart[60:90], passage]), " ".join([*apart[90:], passage])]
+    found = {tuple(r) for r in repeated_passages(documents(spark, texts)).collect()}
+    assert found == {(0, 30, 120), (0, 180, 120), (0, 330, 120), (1, 30, 120)}
