@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm.shared import by_bytes, documents, text_buffer, text_or_empty, written
+from starledger.llm.shared import by_bytes, documents, text_buffer, text_or_empty, tidy, written
 
 #: ISO 639-1 codes by family; a language that is not listed forms a family of its own.
 FAMILIES = {
@@ -80,7 +80,7 @@ def _sampled_features(texts: DataFrame) -> DataFrame:
                     pa.array([r[u].astype(np.float32) for r, u in zip(rows, used)], pa.list_(pa.float32())),
                 ], ["lang", "bins", "counts"])
 
-    return texts.mapInArrow(count, "lang string, bins array<int>, counts array<float>")
+    return texts.mapInArrow(tidy(count), "lang string, bins array<int>, counts array<float>")
 
 
 def train(labelled: DataFrame, text_col: str, lang_col: str, key: Column, sample_per_language: int = 1000) -> tuple[list[tuple[str, str, str]], np.ndarray]:
@@ -162,7 +162,7 @@ def predict(texts: DataFrame, decisions: list[tuple[str, str, str]], weights: np
                     sure[own] = np.minimum(sure[own], within)
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(1 / (1 + np.exp(-np.clip(sure, -30, 30))))], ["row", "lang_pred", "score"])
 
-    return texts.mapInArrow(label, f"row {texts.schema['row'].dataType.simpleString()}, lang_pred string, score double")
+    return texts.mapInArrow(tidy(label), f"row {texts.schema['row'].dataType.simpleString()}, lang_pred string, score double")
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",

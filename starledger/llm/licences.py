@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm.shared import by_bytes, documents, text_buffer, text_or_empty
+from starledger.llm.shared import by_bytes, documents, text_buffer, text_or_empty, tidy
 from starledger.llm.words import ALPHANUMERIC, WordScanner, hash_words
 
 #: Phrases whose every place is counted, with their labels.
@@ -92,7 +92,7 @@ def word_spread(texts: DataFrame) -> dict[int, int]:
                 totals += np.bincount(np.unique(row * len(vocabulary) + which) % len(vocabulary), minlength=len(vocabulary))
         yield pa.RecordBatch.from_arrays([pa.array(vocabulary.view(np.int64)), pa.array(totals)], ["word", "n"])
 
-    rows = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
+    rows = texts.mapInArrow(tidy(count), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
     return {row["word"] % (1 << 64): row["n"] for row in rows}
 
 
@@ -162,7 +162,7 @@ def licence_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     schema = (f"id {docs.schema[id_col].dataType.simpleString()}, n_words long, n_base long, first_word long, last_word long, "
               "base_labels string, labels string, score double")
-    return texts.mapInArrow(scan, schema).withColumnRenamed("id", id_col)
+    return texts.mapInArrow(tidy(scan), schema).withColumnRenamed("id", id_col)
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm.components import components
-from starledger.llm.shared import written
+from starledger.llm.shared import tidy, written
 
 #: Allowance for rounding in angles, in radians.
 SLACK = 1e-6
@@ -173,7 +173,7 @@ def _compare(rows: DataFrame, layout: Layout, size: int) -> DataFrame:
             yield (part or gathered()).members()
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(compare, f"id {kind}, n long, other {kind}")
+    return rows.mapInArrow(tidy(compare), f"id {kind}, n long, other {kind}")
 
 
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95,
@@ -211,7 +211,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(home), pa.array(angle), pa.array([r.tobytes() for r in x], pa.binary())],
                                                  ["id", "draw", "home", "angle", "vector"])
 
-    settled = written(rows.mapInArrow(settle, f"id {kind}, draw long, home long, angle double, vector binary"), "vector-homes")
+    settled = written(rows.mapInArrow(tidy(settle), f"id {kind}, draw long, home long, angle double, vector binary"), "vector-homes")
     balls = settled.groupBy("home").agg(F.count("*").alias("n"), F.min("id").alias("other"))
     layout.split({r["home"]: r["n"] for r in balls.collect()}, part_rows)
 
@@ -227,7 +227,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                     pa.array(np.concatenate([own, part])), pa.array(np.arange(len(row)) >= batch.num_rows), batch.column(0).take(pa.array(row)),
                     pa.array(np.concatenate([near, angle])), batch.column(4).take(pa.array(row))], ["part", "visitor", "id", "angle", "vector"])
 
-    sent = settled.mapInArrow(send, f"part long, visitor boolean, id {kind}, angle double, vector binary")
+    sent = settled.mapInArrow(tidy(send), f"part long, visitor boolean, id {kind}, angle double, vector binary")
     parts = sent.repartition(1 + 2 * (n // part_rows), "part").sortWithinPartitions("part", "visitor", "angle")
     in_balls = settled.select("id", "home").where(F.col("home") < len(pivots)).join(F.broadcast(balls), "home").select("id", (F.col("n") - 1).alias("n"), "other")
     links = written(_compare(parts, layout, size).union(in_balls), "vector-links")

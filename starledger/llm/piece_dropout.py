@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm.shared import by_bytes, documents, text_buffer, text_or_empty
+from starledger.llm.shared import by_bytes, documents, text_buffer, text_or_empty, tidy
 from starledger.llm.words import WordScanner, mix
 
 SPACE = "▁"
@@ -146,7 +146,7 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends[first].astype(np.int32)), pa.array(flat[taken]))], ["id", "pieces"])
 
     rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"), F.xxhash64(F.lit(seed), id_col).alias("draw"))
-    return rows.mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, pieces array<int>").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(tidy(run), f"id {docs.schema[id_col].dataType.simpleString()}, pieces array<int>").withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, model: str, id_col: str = "doc_id") -> DataFrame:
@@ -159,7 +159,7 @@ def decode(encoded: DataFrame, model: str, id_col: str = "doc_id") -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([pieces.text(x.values.to_numpy().tolist()) if x.is_valid else "" for x in batch.column(1)], pa.string())], ["id", "text"])
 
     rows = encoded.select(F.col(id_col).alias("id"), "pieces")
-    return rows.mapInArrow(run, f"id {encoded.schema[id_col].dataType.simpleString()}, text string").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(tidy(run), f"id {encoded.schema[id_col].dataType.simpleString()}, text string").withColumnRenamed("id", id_col)
 
 
 def encode_documents(docs: DataFrame) -> DataFrame:

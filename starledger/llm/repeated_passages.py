@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starledger.llm.shared import by_bytes, documents, repeated, text_buffer, text_or_empty, written
+from starledger.llm.shared import by_bytes, documents, repeated, text_buffer, text_or_empty, tidy, written
 from starledger.llm.words import NOT_SPACE, WordScanner, shingles
 
 #: Words of the run with which every kept suffix begins.
@@ -44,7 +44,7 @@ def _suffixes(texts: DataFrame, least: int) -> DataFrame:
                 row = np.searchsorted(first, places, side="right") - 1
                 yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), batch.column(0).take(pa.array(row)), pa.array(places - first[row])], ["run", "id", "place"])
 
-    return texts.mapInArrow(select, f"run long, id {texts.schema['id'].dataType.simpleString()}, place long")
+    return texts.mapInArrow(tidy(select), f"run long, id {texts.schema['id'].dataType.simpleString()}, place long")
 
 
 def _with_surroundings(texts: DataFrame, least: int) -> DataFrame:
@@ -69,7 +69,7 @@ def _with_surroundings(texts: DataFrame, least: int) -> DataFrame:
                 runs = shingles(hashes, RUN)[at].view(np.int64) if len(at) else np.zeros(0, np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(runs), *sides, batch.column(0).take(pa.array(row)), pa.array(place)], ["run", "after", "before", "id", "place"])
 
-    return texts.mapInArrow(add, f"run long, after binary, before binary, id {texts.schema['id'].dataType.simpleString()}, place long")
+    return texts.mapInArrow(tidy(add), f"run long, after binary, before binary, id {texts.schema['id'].dataType.simpleString()}, place long")
 
 
 def _neighbours(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -125,7 +125,7 @@ def _neighbour_matches(rows: DataFrame, least: int) -> DataFrame:
             yield border(held.slice(held.num_rows - 1))
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(compare, f"run long, after binary, before binary, id {kind}, place long, start long, words long")
+    return rows.mapInArrow(tidy(compare), f"run long, after binary, before binary, id {kind}, place long, start long, words long")
 
 
 def _matches(rows: DataFrame, first: str, second: str, least: int) -> DataFrame:

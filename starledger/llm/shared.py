@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,23 @@ def by_bytes(batch: pa.RecordBatch, text: str, limit: int) -> Iterator[pa.Record
         start = end
 
 
+Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def tidy(run: Batches) -> Batches:
+    """``run``, but the memory that it freed goes back to the system when a task ends.
+
+    Spark keeps Python workers for later tasks, so what they hold on to adds up beside the executor.
+    """
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return tidied
+
+
 def repeated(rows: DataFrame) -> DataFrame:
     """The rows whose first column, a long, has the same value in another row, and a few more.
 

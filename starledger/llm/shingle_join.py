@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.components import components
-from starledger.llm.shared import by_bytes, documents, repeated, text_buffer, text_or_empty, written
+from starledger.llm.shared import by_bytes, documents, repeated, text_buffer, text_or_empty, tidy, written
 from starledger.llm.words import NOT_SPACE, WordScanner, mix, shingles
 
 #: Shingle hashes have 51 bits, so that a row number fits above them for sorting.
@@ -138,7 +138,7 @@ def index_entries(texts: DataFrame, size: int, percent: int) -> DataFrame:
             ends = np.concatenate([[0], np.cumsum(np.bincount(owners.astype(np.int64), minlength=len(n)))])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(whole.view(np.int64)), _lists(keys.view(np.int64), ends)], ["id", "n", "whole", "leaves"])
 
-    return texts.mapInArrow(make, f"id {texts.schema['id'].dataType.simpleString()}, n long, whole long, leaves array<long>")
+    return texts.mapInArrow(tidy(make), f"id {texts.schema['id'].dataType.simpleString()}, n long, whole long, leaves array<long>")
 
 
 def _candidate_sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
@@ -168,7 +168,7 @@ def _candidate_sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
             counts = np.bincount(group, minlength=len(n) * GROUPS).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), _lists(counts, np.arange(len(n) + 1) * GROUPS), _lists(values.view(np.int64), first)], ["id", "n", "counts", "shingles"])
 
-    return texts.withColumn("place", place).mapInArrow(make, f"id {texts.schema['id'].dataType.simpleString()}, n long, counts array<int>, shingles array<long>")
+    return texts.withColumn("place", place).mapInArrow(tidy(make), f"id {texts.schema['id'].dataType.simpleString()}, n long, counts array<int>, shingles array<long>")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -215,11 +215,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeat an id count as one document if their texts are equal. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-    entries = written(index_entries(texts, size, percent), "shingle-entries")
+    # The leaves are many times the rest, so they are made anew for their shuffle instead of being stored.
+    indexed = index_entries(texts, size, percent)
+    entries = written(indexed.drop("leaves"), "shingle-entries")
     first = entries.where("n > 0").groupBy("n", "whole").agg(F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
     classes = written(entries.select("id", "n", "whole").join(written(first, "shingle-copies"), ["n", "whole"], "left").select("id", "n", F.coalesce("first", "id").alias("first")), "shingle-classes")
     # Every leaf entry stands for its set, under the smallest id that has it.
-    leaves = repeated(entries.select(F.explode("leaves").alias("leaf"), "id")).join(classes.select("id", "first"), "id").select("leaf", F.col("first").alias("id")).distinct()
+    leaves = repeated(indexed.select(F.explode("leaves").alias("leaf"), "id")).join(classes.select("id", "first"), "id").select("leaf", F.col("first").alias("id")).distinct()
     leaves = written(leaves, "shingle-leaves")
     sets = written(_candidate_sets(texts, leaves.select("id"), size), "shingle-sets")
     lead = leaves.groupBy("leaf").agg(F.min("id").alias("a"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm.shared import by_bytes, documents, text_or_empty
+from starledger.llm.shared import by_bytes, documents, text_or_empty, tidy
 
 #: White space after a letter, digit or underscore begins a new token in byte-level tokenizers.
 SAFE_CUT = re.compile(r"(?<=\w)[ \n]")
@@ -91,7 +91,7 @@ def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
 
     text = text_or_empty(text_col)
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
-    return rows.mapInArrow(count, f"id {kind.simpleString()}, n_bytes long, n_tokens long").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(tidy(count), f"id {kind.simpleString()}, n_bytes long, n_tokens long").withColumnRenamed("id", id_col)
 
 
 def document_token_counts(spark: SparkSession, folder: str, limit: int = 1024) -> DataFrame:
