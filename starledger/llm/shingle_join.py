@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm.components import components
@@ -32,6 +32,8 @@ ROWS = 1 << (64 - BITS)
 GROUPS = 64
 #: Bits of the filter that tells which texts are read again (2 MB).
 FILTER = 1 << 24
+#: Hash bins in which shingles are counted.
+BINS = 1 << 18
 
 
 def shingle_sets(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -188,17 +190,34 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _rare_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of texts in different components (``id``, ``component``) that may be similar.
 
-    Shingles are ordered from rare to common among these texts. A similar pair shares one of the
-    first shingles of both, as many as the sets may differ in and one more.
+    Shingles are ordered from rare to common, by the counts of their hash bins among all these
+    sets. A similar pair shares one of the first shingles of both, as many as the sets may differ
+    in and one more; any order that is the same for all texts keeps this true.
     """
-    held = written(sets.join(placed, "id").select("id", "component", "n", F.explode("shingles").alias("shingle")), "shingle-rows")
-    spread = held.groupBy("shingle").agg(F.count("*").alias("texts"))
-    order = F.row_number().over(Window.partitionBy("id").orderBy("texts", "shingle"))
-    first = (
-        held.join(spread, "shingle").withColumn("order", order)
-        .where(f"texts > 1 AND order <= n - ceil({percent} * n / 100) + 1").select("shingle", "id", "component")
-    )
-    first = written(first, "shingle-rare")
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(BINS, np.int64)
+        for batch in batches:
+            totals += np.bincount(batch.column(0).flatten().to_numpy() % BINS, minlength=BINS)
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["bin", "n"])
+
+    counted = sets.select("shingles").mapInArrow(tidy(tally), "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    spread = np.zeros(BINS, np.int64)
+    spread[counted["bin"].to_numpy()] = counted["n"].to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                values, n = batch.column(1).flatten().to_numpy(), np.diff(batch.column(1).offsets.to_numpy())
+                row, texts = np.repeat(np.arange(len(n)), n), spread[values % BINS]
+                order = np.lexsort((values, texts, row))
+                place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+                first = order[(place <= (n - -(-percent * n // 100))[row]) & (texts[order] > 1)]
+                yield pa.RecordBatch.from_arrays([pa.array(values[first]), batch.column(0).take(pa.array(row[first]))], ["shingle", "id"])
+
+    first = sets.select("id", "shingles").mapInArrow(tidy(rarest), f"shingle long, id {sets.schema['id'].dataType.simpleString()}")
+    first = written(first.join(placed, "id").select("shingle", "id", "component"), "shingle-rare")
     split = first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
     first = first.join(split, "shingle", "left_semi")
     other = first.select("shingle", F.col("id").alias("b"), F.col("component").alias("with"))
