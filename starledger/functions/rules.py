@@ -37,8 +37,9 @@ def full_pattern(pattern: str) -> str:
 
 
 def as_double(c: ColumnOrName) -> Column:
-    """The value as a double, with NaN turned into null."""
-    return F.nanvl(col(c).try_cast("double"), F.lit(None).cast("double"))
+    """The value as a double, with NaN and infinities turned into null."""
+    value = col(c).try_cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def rounded(c: Column, scale: int | None) -> Column:

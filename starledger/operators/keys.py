@@ -13,11 +13,14 @@ become offsets added back with a broadcast join.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starledger.sources.storage import shared_folder
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row whose ``order`` columns are greatest (compared in sequence).
@@ -36,12 +39,15 @@ def sequence_key(df: DataFrame, order_by: Sequence[str], name: str = "sequence_i
                  partitions: int | None = None) -> DataFrame:
     """Add ``name``: the row's position 1..n when rows are sorted by ``order_by`` ascending.
 
-    Ties take consecutive numbers in an arbitrary order. Only one count per
-    partition reaches the driver.
+    Ties take consecutive numbers in an arbitrary order. The partitioned rows
+    are written once and numbered from there, because range partitioning
+    samples its input and may cut it differently when it runs again.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
+    path = f"{shared_folder(spark)}/starledger/sequence-{uuid.uuid4().hex[:12]}"
+    df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    ordered = spark.read.parquet(path)
     local = ordered.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by))
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,6 +31,8 @@ from starledger.plans.star import Star
 from starledger.sources.raw import read_raw, read_raw_with_arrival
 from starledger.sources.storage import (
     Warehouse,
+    clear_silver_date,
+    path_exists,
     read_gold,
     read_silver,
     read_table,
@@ -131,6 +133,8 @@ def load_silver(
     stamped = silver.stamp(cleaned, table, process_date, loaded_at)
     write_silver(stamped, wh.silver(table), mode, wh.fmt)
     metrics = observation.get
+    if mode == "overwrite" and not metrics["_rows"]:
+        clear_silver_date(stamped, wh.silver(table), process_date, wh.fmt)
     counts = [metrics[f"_n{i}"] for i in range(len(raw.columns))]
     write_audits(_audit_rows(spark, table, "bronze", metrics["_rows"], counts), wh, process_date)
     if table in M.ARCHIVED_TABLES:
@@ -175,17 +179,14 @@ def load_all_silver(spark: SparkSession, raw_root: str, wh: Warehouse,
 
 
 def gold_tables(silver_tables: dict[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
-    """The eight gold star tables from silver: four derived dimensions, four copied as they are."""
-    return {
-        "customer": gold.gold_customers(silver_tables["customer"], as_of),
-        "account": gold.gold_accounts(silver_tables["account"], as_of),
-        "branch": gold.gold_branches(silver_tables["branch"]),
-        "employee": gold.gold_employees(silver_tables["employee"]),
-        "product": silver_tables["product"],
-        "channel": silver_tables["channel"],
-        "time": silver_tables["time"],
-        "fact": silver_tables["fact"],
+    """The gold star tables of the given silver tables: four derived dimensions, the others copied as they are."""
+    derived = {
+        "customer": lambda df: gold.gold_customers(df, as_of),
+        "account": lambda df: gold.gold_accounts(df, as_of),
+        "branch": gold.gold_branches,
+        "employee": gold.gold_employees,
     }
+    return {t: derived[t](df) if t in derived else df for t, df in silver_tables.items()}
 
 
 def publish_gold(
@@ -193,15 +194,16 @@ def publish_gold(
     wh: Warehouse,
     process_date: dt.date = M.DEFAULT_PROCESS_DATE,
     as_of: dt.date = M.DEFAULT_PROCESS_DATE,
+    tables: Sequence[str] = M.TABLE_ORDER,
 ) -> DataFrame:
-    """Publish the eight gold tables of a load date from its silver tables, with silver and
-    gold audits; returns (table_name, row_count) read back from each written table."""
-    silver_tables = {t: read_silver(spark, wh.silver(t), process_date, fmt=wh.fmt) for t in M.TABLE_ORDER}
+    """Publish the gold tables of a load date (all eight, or ``tables``) from its silver tables, with
+    silver and gold audits; returns (table_name, row_count) read back from each written table."""
+    silver_tables = {t: read_silver(spark, wh.silver(t), process_date, fmt=wh.fmt) for t in tables}
     golds = gold_tables(silver_tables, as_of)
-    run_concurrently({t: (lambda t=t: write_gold(golds[t], wh.gold(t), wh.fmt)) for t in M.TABLE_ORDER})
-    written = {t: read_gold(spark, wh.gold(t), process_date, like=golds[t], fmt=wh.fmt) for t in M.TABLE_ORDER}
-    audits = {(t, "silver"): silver_tables[t] for t in M.TABLE_ORDER}
-    audits.update({(t, "gold"): written[t] for t in M.TABLE_ORDER})
+    run_concurrently({t: (lambda t=t: write_gold(golds[t], wh.gold(t), wh.fmt, process_date)) for t in tables})
+    written = {t: read_gold(spark, wh.gold(t), process_date, like=golds[t], fmt=wh.fmt) for t in tables}
+    audits = {(t, "silver"): silver_tables[t] for t in tables}
+    audits.update({(t, "gold"): written[t] for t in tables})
     write_audits(audit_trail(audits), wh, process_date)
     counts = [df.agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
               for t, df in written.items()]
@@ -248,16 +250,6 @@ def refresh_all(
     return out
 
 
-def _last_merged(spark: SparkSession, progress: str, fmt: str):
-    """The last batch recorded as merged, or None before the first merge."""
-    try:
-        return spark.read.format(fmt).load(progress).agg(F.max("merged_through")).first()[0]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
 def merge_batches(
     spark: SparkSession,
     batches: DataFrame,
@@ -272,48 +264,45 @@ def merge_batches(
     """Upsert ``batches`` into a table keyed by ``key``, batch by batch in ascending ``batch`` order.
 
     A key's row from a later batch replaces the earlier one (``order``
-    breaks ties inside a batch). The table (``<path>/data``) is partitioned
-    by ``partition_by``, a column whose value never changes for a key, and
-    a run rewrites only the partitions its pending batches touch, by
-    dynamic partition overwrite: untouched partitions are neither read nor
-    written, and a failed run leaves the previous files in place.
-
-    Progress is an append-only record of the last merged batch
-    (``<path>/progress``), written after the data commits. A run merges
-    every batch after it (or the next ``max_batches``) in one job, which
-    gives the same rows as merging them one at a time; rerunning merged
-    batches changes nothing, and a run after a stop resumes at the first
-    unmerged batch (re-merging a batch whose progress record was lost is
-    harmless). Returns the whole current table.
+    breaks ties inside a batch). The table keeps the batch of every row, and
+    a run compares against it: rows count as new if their key is missing, if
+    the stored row is of an earlier batch, or if it is of the same batch and
+    differs. So rows that arrive late for a merged batch and corrections of
+    it are taken, an older batch loaded last replaces nothing newer,
+    rerunning a merged batch changes nothing, and a run after a stop resumes
+    at the first unmerged batch. ``max_batches`` limits a run to the next few
+    batches with new rows; merging several in one job gives the same rows as
+    merging them one at a time.
+
+    The table (``<path>/data``) is partitioned by ``partition_by``, a column whose value never
+    changes for a key, and only partitions with new rows are rewritten, by
+    dynamic partition overwrite: a failed run leaves the previous files in
+    place. Returns the whole current table.
     """
-    data, progress = f"{path}/data", f"{path}/progress"
+    data = f"{path}/data"
     columns = [c for c in batches.columns if c != batch]
-    done = _last_merged(spark, progress, fmt)
-    pending = batches if done is None else batches.where(F.col(batch) > F.lit(done))
+    values = F.xxhash64(*[c for c in columns if c not in order])
+    stored = spark.read.format(fmt).load(data) if path_exists(spark, data) else None
+    new = latest_per_key(batches.withColumnRenamed(batch, "_batch"), [key, "_batch"], order)
+    if stored is not None:
+        known = stored.select(F.col(key).alias("_key"), F.col("_batch").alias("_known"), values.alias("_values"))
+        changed = F.col("_known").isNull() | (F.col("_batch") > F.col("_known")) | ((F.col("_batch") == F.col("_known")) & (values != F.col("_values")))
+        new = new.join(known, F.col(key).eqNullSafe(F.col("_key")), "left").where(changed).select(*columns, "_batch")
     if max_batches is not None:
-        chosen = [r[0] for r in pending.select(batch).distinct().orderBy(batch).limit(max_batches).collect()]
-        pending = pending.where(F.col(batch).isin(chosen)) if chosen else pending.limit(0)
-    last = pending.agg(F.max(batch)).first()[0]
-    if last is None:
-        if done is None:
-            return batches.select(*columns).limit(0)
-        return spark.read.format(fmt).load(data).select(*columns)
-    order_cols = [f"_order_{o}" for o in order]
-    rows = pending.select(*columns, F.col(batch).alias("_batch"), *[F.col(o).alias(a) for o, a in zip(order, order_cols)])
-    if done is not None:
-        # The touched partition values are bounded by the table's partition count.
-        touched = [r[0] for r in pending.select(partition_by).distinct().collect()]
+        chosen = [r[0] for r in new.select("_batch").distinct().orderBy("_batch").limit(max_batches).collect()]
+        new = new.where(F.col("_batch").isin(chosen)) if chosen else new.limit(0)
+    # The touched partition values are bounded by the table's partition count.
+    touched = [r[0] for r in new.select(partition_by).distinct().collect()]
+    if not touched:
+        return batches.select(*columns).limit(0) if stored is None else stored.select(*columns)
+    rows = new.withColumn("_new", F.lit(1))
+    if stored is not None:
         part = F.col(partition_by)
         keep = part.isin([v for v in touched if v is not None])
         if None in touched:
             keep = keep | part.isNull()
-        current = spark.read.format(fmt).load(data).where(keep).select(*columns)
-        rows = current.select(
-            *columns,
-            F.lit(None).cast(rows.schema["_batch"].dataType).alias("_batch"),
-            *[F.lit(None).cast(rows.schema[a].dataType).alias(a) for a in order_cols],
-        ).unionByName(rows)
-    merged = latest_per_key(rows, [key], ["_batch", *order_cols]).select(*columns)
+        rows = stored.where(keep).select(*columns, "_batch", F.lit(0).alias("_new")).unionByName(rows)
+    merged = latest_per_key(rows, [key], ["_batch", "_new"]).drop("_new")
     (
         merged.write.format(fmt)
         .mode("overwrite")
@@ -321,8 +310,6 @@ def merge_batches(
         .partitionBy(partition_by)
         .save(data)
     )
-    marker = spark.createDataFrame([(last,)], batches.select(F.col(batch).alias("merged_through")).schema)
-    marker.write.format(fmt).mode("append").save(progress)
     return spark.read.format(fmt).load(data).select(*columns)
 
 

@@ -73,14 +73,20 @@ def fraud_pipeline(reg_param: float = 0.01) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, scaler, classifier])
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write a table once and read it back, so that each pass of a fit scans the result, not its inputs."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def labelled(features: DataFrame) -> DataFrame:
     return features.where(F.col("label").isNotNull() & F.col("transaction_date").isNotNull())
 
 
-def train_fraud_model(star: Star, model_path: str, test_from: dt.date = TEST_FROM) -> DataFrame:
+def train_fraud_model(features: DataFrame, model_path: str, test_from: dt.date = TEST_FROM) -> DataFrame:
     """Fit on labelled transactions before ``test_from``, save the model, and report
     (train_rows, test_rows, test_auc) on labelled transactions from ``test_from``."""
-    features = labelled(fraud_features(star))
+    features = labelled(features)
     train = features.where(F.col("transaction_date") < F.lit(test_from))
     test = features.where(F.col("transaction_date") >= F.lit(test_from))
     model = fraud_pipeline().fit(train)
@@ -95,10 +101,10 @@ def train_fraud_model(star: Star, model_path: str, test_from: dt.date = TEST_FRO
     return counts.select("train_rows", "test_rows", F.lit(auc).cast("double").alias("test_auc"))
 
 
-def score_transactions(star: Star, model_path: str) -> DataFrame:
+def score_transactions(features: DataFrame, model_path: str) -> DataFrame:
     """Probability of fraud for every distinct transaction id, from the saved model."""
     model = PipelineModel.load(model_path)
-    scored = model.transform(fraud_features(star))
+    scored = model.transform(features)
     return scored.select(
         "transaction_id", vector_to_array("probability")[1].alias("fraud_score"))
 

@@ -25,7 +25,7 @@ from starledger.plans import model as M
 from starledger.plans.star import SilverTables, Star, wide_transactions
 from starledger.sources.raw import read_raw
 from starledger.streaming import transactions as streams
-from starledger.sources.storage import read_table, warehouse_for
+from starledger.sources.storage import read_gold, read_table, warehouse_for, write_mart
 
 SECOND_DATE = dt.date(2025, 10, 31)
 
@@ -125,24 +125,34 @@ def merge_customer_versions(spark: SparkSession, raw_root: str) -> DataFrame:
 
 # --- gold ------------------------------------------------------------------------------
 
+def _gold(spark: SparkSession, raw_root: str, table: str, before: tuple[str, ...] = ()) -> DataFrame:
+    """Load a dimension's silver table, publish its gold table with audits, and read that back."""
+    wh = warehouse_for(spark, f"gold-{table}")
+    for t in (*before, table):
+        jobs.load_silver(spark, raw_root, wh, t)
+    jobs.publish_gold(spark, wh, tables=[table])
+    columns = getattr(_star(spark, raw_root), table).columns
+    return read_gold(spark, wh.gold(table), M.DEFAULT_PROCESS_DATE, fmt=wh.fmt).select(*columns)
+
+
 def gold_customer_dimension(spark: SparkSession, raw_root: str) -> DataFrame:
     """Gold customers: age, age group and income segment."""
-    return _star(spark, raw_root).customer
+    return _gold(spark, raw_root, "customer")
 
 
 def gold_account_dimension(spark: SparkSession, raw_root: str) -> DataFrame:
     """Gold accounts: account age and balance status."""
-    return _star(spark, raw_root).account
+    return _gold(spark, raw_root, "account")
 
 
 def gold_branch_dimension(spark: SparkSession, raw_root: str) -> DataFrame:
     """Gold branches: customers per employee and branch size."""
-    return _star(spark, raw_root).branch
+    return _gold(spark, raw_root, "branch", before=("employee",))
 
 
 def gold_employee_dimension(spark: SparkSession, raw_root: str) -> DataFrame:
     """Gold employees: a projection of silver employees."""
-    return _star(spark, raw_root).employee
+    return _gold(spark, raw_root, "employee")
 
 
 def publish_gold_star(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -179,40 +189,48 @@ def branch_manager_lookup(spark: SparkSession, raw_root: str) -> DataFrame:
 
 # --- marts ----------------------------------------------------------------------------
 
+def _mart(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
+    """Build a mart, write it and read it back."""
+    path = warehouse_for(spark, name).mart(name)
+    built = marts.MARTS[name](_star(spark, raw_root))
+    write_mart(built, path)
+    return read_table(spark, path, like=built)
+
+
 def daily_summary(spark: SparkSession, raw_root: str) -> DataFrame:
-    return marts.daily_summary(_star(spark, raw_root))
+    return _mart(spark, raw_root, "daily_summary")
 
 
 def branch_performance(spark: SparkSession, raw_root: str) -> DataFrame:
-    return marts.branch_performance(_star(spark, raw_root))
+    return _mart(spark, raw_root, "branch_performance")
 
 
 def product_analysis(spark: SparkSession, raw_root: str) -> DataFrame:
-    return marts.product_analysis(_star(spark, raw_root))
+    return _mart(spark, raw_root, "product_analysis")
 
 
 def customer_behavior(spark: SparkSession, raw_root: str) -> DataFrame:
-    return marts.customer_behavior(_star(spark, raw_root))
+    return _mart(spark, raw_root, "customer_behavior")
 
 
 def employee_performance(spark: SparkSession, raw_root: str) -> DataFrame:
-    return marts.employee_performance(_star(spark, raw_root))
+    return _mart(spark, raw_root, "employee_performance")
 
 
 def regional_summary(spark: SparkSession, raw_root: str) -> DataFrame:
-    return marts.regional_summary(_star(spark, raw_root))
+    return _mart(spark, raw_root, "regional_summary")
 
 
 def fraud_summary(spark: SparkSession, raw_root: str) -> DataFrame:
-    return marts.fraud_summary(_star(spark, raw_root))
+    return _mart(spark, raw_root, "fraud_summary")
 
 
 def time_patterns(spark: SparkSession, raw_root: str) -> DataFrame:
-    return marts.time_patterns(_star(spark, raw_root))
+    return _mart(spark, raw_root, "time_patterns")
 
 
 def customer_lifetime_value(spark: SparkSession, raw_root: str) -> DataFrame:
-    return marts.customer_lifetime_value(_star(spark, raw_root))
+    return _mart(spark, raw_root, "customer_lifetime_value")
 
 
 def approx_regional_summary(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -312,12 +330,19 @@ def approx_heavy_customers(spark: SparkSession, raw_root: str) -> DataFrame:
 
 # --- data quality --------------------------------------------------------------------
 
+def _stored_audits(spark: SparkSession, records: DataFrame, name: str) -> DataFrame:
+    """Append audit records to a new audit store and read them back."""
+    wh = warehouse_for(spark, name)
+    jobs.write_audits(records, wh, M.DEFAULT_PROCESS_DATE)
+    return jobs.read_audits(spark, wh).select(*records.columns)
+
+
 def raw_audit_records(spark: SparkSession, raw_root: str) -> DataFrame:
-    return reports.raw_audit_records(spark, raw_root)
+    return _stored_audits(spark, reports.raw_audit_records(spark, raw_root), "raw-audit")
 
 
 def layer_audit_trail(spark: SparkSession, raw_root: str) -> DataFrame:
-    return reports.layer_audit_trail(spark, raw_root)
+    return _stored_audits(spark, reports.layer_audit_trail(spark, raw_root), "audit-trail")
 
 
 def null_profile(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -379,15 +404,16 @@ def account_owner_mismatch(spark: SparkSession, raw_root: str) -> DataFrame:
 def fraud_model_training(spark: SparkSession, raw_root: str) -> DataFrame:
     """Train the fraud classifier on pre-2025 labels; report its AUC on 2025 transactions."""
     wh = warehouse_for(spark, "fraud")
-    return models.train_fraud_model(_star(spark, raw_root), wh.model("fraud"))
+    features = models.store(models.fraud_features(_star(spark, raw_root)), wh.state("fraud_features"))
+    return models.train_fraud_model(features, wh.model("fraud"))
 
 
 def fraud_model_scoring(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Train and save the fraud model, then score every distinct transaction with it."""
+    """Train and save the fraud model, then score every distinct transaction with it and store the scores."""
     wh = warehouse_for(spark, "fraud")
-    star = _star(spark, raw_root)
-    models.train_fraud_model(star, wh.model("fraud"))
-    return models.score_transactions(star, wh.model("fraud"))
+    features = models.store(models.fraud_features(_star(spark, raw_root)), wh.state("fraud_features"))
+    models.train_fraud_model(features, wh.model("fraud"))
+    return models.store(models.score_transactions(features, wh.model("fraud")), wh.state("fraud_scores"))
 
 
 def customer_segmentation(spark: SparkSession, raw_root: str) -> DataFrame:

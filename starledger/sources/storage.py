@@ -105,9 +105,22 @@ def write_silver(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "
     _writer(df, mode, fmt).partitionBy(*SILVER_PARTITIONS).save(path)
 
 
-def write_gold(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a gold star table partitioned by process_date, replacing only that date."""
-    _writer(df, "overwrite", fmt).partitionBy(*GOLD_PARTITIONS).save(path)
+def clear_silver_date(empty: DataFrame, path: str, date: dt.date, fmt: str = "parquet") -> None:
+    """Replace one load date by ``empty``, a table without rows: a dynamic overwrite leaves a date
+    alone that has no new rows."""
+    part = f"process_year={date.year}/process_month={date.month}/process_day={date.day}"
+    empty.drop(*SILVER_PARTITIONS).write.format(fmt).mode("overwrite").save(f"{path}/{part}")
+
+
+def write_gold(df: DataFrame, path: str, fmt: str = "parquet", process_date: dt.date | None = None) -> None:
+    """Write a gold star table partitioned by process_date, replacing only that date.
+
+    With ``process_date``, a table without rows clears that date.
+    """
+    if process_date is not None and df.isEmpty():
+        df.drop(*GOLD_PARTITIONS).write.format(fmt).mode("overwrite").save(f"{path}/process_date={process_date.isoformat()}")
+    else:
+        _writer(df, "overwrite", fmt).partitionBy(*GOLD_PARTITIONS).save(path)
 
 
 def write_mart(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False) -> None:
@@ -121,12 +134,10 @@ def write_mart(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool
     df.write.format(fmt).mode("overwrite").save(path)
 
 
-def append_records(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Append rows (audit records, archives) to a store."""
-    writer = df.write.format(fmt).mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store ``path`` names."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
 
 
 def read_table(spark: SparkSession, path: str, like: DataFrame | None = None, fmt: str = "parquet") -> DataFrame:

@@ -38,11 +38,14 @@ DAY_KEYS = ["full_date", "year", "month_name", "day_name", "is_weekend", "is_hol
 
 def transaction_stream(spark: SparkSession, folder: str, pattern: str = EXTRACT_PATTERN,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw transactions arriving in ``folder``, with the declared schema (never inferred)."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["bank_transactions"]).option("pathGlobFilter", pattern)
+    """Raw transactions arriving in ``folder``, with the declared schema (never inferred).
+
+    An extract that matches ``pattern`` may be a single file or a folder of part files.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS["bank_transactions"])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 def run_until_caught_up(writer) -> None:
