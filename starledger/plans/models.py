@@ -89,9 +89,10 @@ def train_fraud_model(features: DataFrame, model_path: str, test_from: dt.date =
     features = labelled(features)
     train = features.where(F.col("transaction_date") < F.lit(test_from))
     test = features.where(F.col("transaction_date") >= F.lit(test_from))
-    model = fraud_pipeline().fit(train)
-    model.write().overwrite().save(model_path)
-    scored = model.transform(test)
+    fraud_pipeline().fit(train).write().overwrite().save(model_path)
+    # A fitted model keeps its training summary and with it the session, which can't be sent to
+    # executors once the session has observed metrics. The saved model has no summary.
+    scored = PipelineModel.load(model_path).transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(scored) if test.take(1) else None
     counts = features.agg(
