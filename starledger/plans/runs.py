@@ -334,11 +334,12 @@ def _stored_audits(spark: SparkSession, records: DataFrame, name: str) -> DataFr
     """Append audit records to a new audit store and read them back."""
     wh = warehouse_for(spark, name)
     jobs.write_audits(records, wh, M.DEFAULT_PROCESS_DATE)
-    return jobs.read_audits(spark, wh).select(*records.columns)
+    return read_table(spark, wh.audit(), fmt=wh.fmt).select(*records.columns)
 
 
 def raw_audit_records(spark: SparkSession, raw_root: str) -> DataFrame:
-    return _stored_audits(spark, reports.raw_audit_records(spark, raw_root), "raw-audit")
+    records = reports.raw_audit_records(spark, raw_root)
+    return _stored_audits(spark, records.withColumn("layer", F.lit("bronze")), "raw-audit").select(*records.columns)
 
 
 def layer_audit_trail(spark: SparkSession, raw_root: str) -> DataFrame:
