@@ -5,8 +5,9 @@ keyed hash skips some candidate merges. So a text gets one of many segmentations
 whenever it is encoded with the same seed; without dropout it gets the model's own.
 
 No piece has a space after another character or holds a line feed, so texts fall into short
-units that are merged apart. Each place of a unit draws one of a few variants by hash, and a
-unit's variant is merged once per batch and remembered.
+units that are merged apart. Each place of a unit draws one of a few variants by hash. The
+different variants of a batch are merged side by side: each has an agenda of its own, and in every
+step numpy takes the first merge of all agendas. A long unit has a heap as its agenda instead.
 """
 
 from __future__ import annotations
@@ -26,8 +27,13 @@ from starledger.llm.words import WordScanner, mix
 
 SPACE = "▁"
 MASK = (1 << 64) - 1
-#: Units remembered by a worker; beyond that it starts anew.
-REMEMBERED = 300_000
+#: Bits of a symbol's number: a piece's id, or beyond those, a character that is no piece.
+SYMBOL = 21
+#: Units of more characters are merged one at a time.
+LONG = 64
+#: Characters merged side by side.
+CHARS = 1 << 18
+NEVER = 1 << 30
 
 
 class Pieces:
@@ -39,48 +45,127 @@ class Pieces:
         model = sentencepiece.SentencePieceProcessor(model_file=os.path.expandvars(path))
         ids = range(model.get_piece_size())
         normal = [k for k in ids if not (model.is_byte(k) or model.is_control(k) or model.is_unknown(k) or model.is_unused(k))]
-        self.ids = {model.id_to_piece(k): k for k in normal}
-        self.rank = {model.id_to_piece(k): -model.get_score(k) for k in normal}
-        self.byte = {int(model.id_to_piece(k)[3:-1], 16): k for k in ids if model.is_byte(k)}
-        if len(self.byte) != 256 or any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids):
+        ids_of = {model.id_to_piece(k): k for k in normal}
+        byte = {int(model.id_to_piece(k)[3:-1], 16): k for k in ids if model.is_byte(k)}
+        if len(byte) != 256 or any(SPACE in p.lstrip(SPACE) or "\n" in p for p in ids_of):
             raise ValueError("the model needs byte fallback and pieces that begin at spaces and lines")
+        self.size, self.byte = len(ids), np.array([byte[x] for x in range(256)])
         self.raw = [b""] * len(ids)
-        for piece, k in self.ids.items():
+        for piece, k in ids_of.items():
             self.raw[k] = piece.replace(SPACE, " ").encode()
-        for value, k in self.byte.items():
+        for value, k in byte.items():
             self.raw[k] = bytes([value])
-
-    def merge(self, unit: str, key: int, skipped: int) -> list[int]:
-        """Ids of a unit. A candidate merge is skipped if its hash under ``key`` is below ``skipped`` (of 2 ** 32)."""
-        symbols = [SPACE if c == " " else "" if c == SPACE else c for c in unit]
-        n, rank = len(symbols), self.rank
-        after, before, agenda = list(range(1, n + 1)), list(range(-1, n - 1)), []
+        # Symbols of all characters. A text's own "▁" is not the piece that stands for a space.
+        self.symbols = np.arange(self.size, self.size + 0x110000)
+        for piece, k in ids_of.items():
+            if len(piece) == 1:
+                self.symbols[32 if piece == SPACE else ord(piece)] = k
+        self.ranked = np.array(sorted(normal, key=lambda k: -model.get_score(k)))
+        self.pairs = {}
+        for rank, k in enumerate(self.ranked.tolist()):
+            piece = model.id_to_piece(k)
+            for cut in range(1, len(piece)):
+                left, right = (ids_of.get(x, int(self.symbols[ord(x)]) if len(x) == 1 else None) for x in (piece[:cut], piece[cut:]))
+                if left is not None and right is not None:
+                    self.pairs[left << SYMBOL | right] = rank
+        self.known = np.array(sorted(self.pairs))
+        self.ranks = np.array([self.pairs[x] for x in self.known.tolist()])
+
+    def merge(self, units: list[bytes], keys: np.ndarray, skipped: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all units, end to end, and the number of each unit's ids.
+
+        A candidate merge is skipped if its hash under the unit's key is below ``skipped`` (of 2 ** 32).
+        """
+        ids, sizes, ends = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], np.cumsum([0, *map(len, units)])
+        start = 0
+        while start < len(units):
+            end = max(start + 1, int(np.searchsorted(ends, ends[start] + CHARS, side="right")) - 1)
+            data = b"".join(units[start:end])
+            heads = (np.frombuffer(data, np.uint8) & 0xC0) != 0x80
+            n = np.add.reduceat(heads, ends[start:end] - ends[start], dtype=np.int64)
+            symbols = self.symbols[np.frombuffer(data.decode().encode("utf-32-le"), np.uint32)]
+            first = np.cumsum(n) - n
+            for k in np.flatnonzero(n > LONG):
+                span = slice(first[k], first[k] + n[k])
+                symbols[span] = self.merge_long(symbols[span].tolist(), int(keys[start + k]), skipped)
+            self._merge_short(symbols, first, n, keys[start:end], skipped)
+            out, lengths = self.spell(symbols)
+            ids.append(out)
+            sizes.append(np.add.reduceat(lengths, first))
+            start = end
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _merge_short(self, symbols: np.ndarray, first: np.ndarray, n: np.ndarray, keys: np.ndarray, skipped: int) -> None:
+        """Merge in place: a merged symbol stands at its first character, and -1 at its others."""
+        unit = np.flatnonzero((n > 1) & (n <= LONG))
+        count = n[unit]
+        owner = np.repeat(unit, count)
+        at = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+        symbol, stop = symbols[first[owner] + at], at + 1
+        symbols[first[owner] + at] = -1
+
+        def ranks(a: np.ndarray) -> np.ndarray:
+            """Ranks of the candidates that begin at ``a``, or NEVER."""
+            b = a + 1
+            pair = symbol[a] << SYMBOL | symbol[b]
+            found = np.minimum(np.searchsorted(self.known, pair), len(self.known) - 1)
+            good = (self.known[found] == pair) & (owner[a] == owner[b])
+            if skipped:
+                place = (at[a] * 0x9E3779B1 + at[b] * 0x85EBCA77 + stop[b]).astype(np.uint64)
+                good &= ((keys[owner[a]] ^ place) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32) >= skipped
+            return np.where(good, self.ranks[found], NEVER)
+
+        agenda = np.append(ranks(np.arange(len(owner) - 1)), NEVER) if len(owner) else at
+        while len(owner):
+            best = np.minimum.reduceat(agenda << 32 | np.arange(len(owner)), np.cumsum(count) - count)
+            more = best >> 32 < NEVER
+            a = (best & 0xFFFFFFFF)[more]
+            symbol[a], stop[a] = self.ranked[best[more] >> 32], stop[a + 1]
+            stays = np.repeat(more, count)
+            symbols[(first[owner] + at)[~stays]] = symbol[~stays]
+            stays[a + 1] = False
+            a = (np.cumsum(stays) - 1)[a]
+            owner, at, stop, symbol, agenda = (x[stays] for x in (owner, at, stop, symbol, agenda))
+            count = count[more] - 1
+            agenda[a] = NEVER
+            changed = np.concatenate([a[a > 0] - 1, a[a < len(owner) - 1]])
+            agenda[changed] = ranks(changed)
+
+    def merge_long(self, symbols: list[int], key: int, skipped: int) -> list[int]:
+        """The same for one unit, in time that grows little faster than its length."""
+        n, agenda = len(symbols), []
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
 
         def propose(a: int, b: int) -> None:
-            if a >= 0 and b < n and symbols[a] and symbols[b] and (r := rank.get(symbols[a] + symbols[b])) is not None:
-                if not skipped or ((key ^ (a * 0x9E3779B1 + b * 0x85EBCA77 + after[b])) * 0xD6E8FEB86659FD93 & MASK) >> 32 >= skipped:
-                    heapq.heappush(agenda, (r, a, b, len(symbols[a]), len(symbols[b])))
+            if a >= 0 and b < n and (rank := self.pairs.get(symbols[a] << SYMBOL | symbols[b])) is not None:
+                if ((key ^ (a * 0x9E3779B1 + b * 0x85EBCA77 + after[b])) * 0xD6E8FEB86659FD93 & MASK) >> 32 >= skipped:
+                    heapq.heappush(agenda, (rank, a, b, symbols[a], symbols[b]))
 
         for k in range(n - 1):
             propose(k, k + 1)
         while agenda:
-            _, a, b, left, right = heapq.heappop(agenda)
-            if after[a] != b or len(symbols[a]) != left or len(symbols[b]) != right:
+            rank, a, b, left, right = heapq.heappop(agenda)
+            if after[a] != b or symbols[a] != left or symbols[b] != right:
                 continue
-            symbols[a] += symbols[b]
-            symbols[b] = ""
+            symbols[a], symbols[b] = int(self.ranked[rank]), -1
             after[a] = after[b]
             if after[b] < n:
                 before[after[b]] = a
-            after[b] = -1
             propose(before[a], a)
             propose(a, after[a])
-        out = []
-        for k in range(n):
-            if after[k] >= 0:
-                known = self.ids.get(symbols[k]) if symbols[k] else None
-                out += [known] if known is not None else [self.byte[x] for x in (symbols[k] or SPACE).encode()]
-        return out
+        return symbols
+
+    def spell(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of symbols, with the bytes of characters that are no piece, and how many each gives."""
+        char = symbols - self.size
+        lengths = np.where(char < 0, symbols >= 0, 1 + (char >= 0x80) + (char >= 0x800) + (char >= 0x10000))
+        ids = np.repeat(symbols, lengths)
+        spelt = np.flatnonzero(ids >= self.size)
+        if len(spelt):
+            left = (np.repeat(np.cumsum(lengths), lengths) - 1 - np.arange(len(ids)))[spelt]
+            size, bits = np.repeat(lengths, lengths)[spelt], (ids[spelt] - self.size) >> (6 * left)
+            ids[spelt] = self.byte[np.where(left == size - 1, np.array([0, 0, 0xC0, 0xE0, 0xF0])[size] | bits, 0x80 | bits & 0x3F)]
+        return ids.astype(np.int32), lengths
 
     def text(self, ids: list[int]) -> str:
         """The text of ids; the space that encoding put before the first word is taken off."""
@@ -114,7 +199,7 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     skipped = int(dropout * (1 << 32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, scanner, known = _pieces(model), WordScanner(np.ones(256, bool)), {}
+        pieces, scanner = _pieces(model), WordScanner(np.ones(256, bool))
         for whole in batches:
             for batch in by_bytes(whole, "text", 1 << 22):
                 raw, bounds = text_buffer(batch.column(1))
@@ -129,17 +214,8 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
                     draw = mix(batch.column(2).to_numpy().view(np.uint64)[row] + place) % np.uint64(variants) if skipped else begins
                     keys = mix(keys + mix(np.uint64(seed) + (draw << np.uint64(1)) + begins))
                 different, at, which = np.unique(keys, return_index=True, return_inverse=True)
-                parts = []
-                for key, k in zip(different.tolist(), at.tolist()):
-                    if (ids := known.get(key)) is None:
-                        unit = data[starts[k]:starts[k + 1]].decode()
-                        ids = np.array(pieces.merge(" " + unit if begins[k] else unit, key, skipped), np.int32)
-                        if len(known) >= REMEMBERED:
-                            known.clear()
-                        known[key] = ids
-                    parts.append(ids)
-                sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-                flat = np.concatenate(parts) if parts else np.zeros(0, np.int32)
+                units = [b" " * new + data[start:end] for new, start, end in zip(begins[at].tolist(), starts[at].tolist(), starts[at + 1].tolist())]
+                flat, sizes = pieces.merge(units, different, skipped)
                 n = sizes[which]
                 ends = np.concatenate([[0], np.cumsum(n)])
                 taken = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], n)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 from corpora import ODD_TEXTS, documents, sentence
 
-from starledger.llm.piece_dropout import decode, encode
+from starledger.llm.piece_dropout import Pieces, decode, encode
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +47,14 @@ def test_dropout_round_trip(spark, path, texts):
 def test_an_empty_table_gives_no_rows(spark, path):
     docs = documents(spark, ["x"]).limit(0)
     assert encode(docs, path).collect() == decode(encode(docs, path), path).collect() == []
+
+
+def test_long_units_merge_like_short_ones(path):
+    pieces = Pieces(path)
+    units = [" internationalisation", " 12345,é日本▁😀", " \n", " " * 9, "thethethethethe" * 4]
+    keys = np.arange(5, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for skipped in (0, 1 << 29, 1 << 31):
+        ids, sizes = pieces.merge([u.encode() for u in units], keys, skipped)
+        for unit, key, got in zip(units, keys.tolist(), np.split(ids, np.cumsum(sizes)[:-1])):
+            symbols = pieces.symbols[[ord(c) for c in unit]].tolist()
+            assert got.tolist() == pieces.spell(np.array(pieces.merge_long(symbols, key, skipped)))[0].tolist()
