@@ -192,7 +192,8 @@ def _rare_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     Shingles are ordered from rare to common, by the counts of their hash bins among all these
     sets. A similar pair shares one of the first shingles of both, as many as the sets may differ
-    in and one more; any order that is the same for all texts keeps this true.
+    in and one more; any order that is the same for all texts keeps this true. At the first that
+    they share, what is left of either set must still allow the overlap.
     """
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(BINS, np.int64)
@@ -213,15 +214,17 @@ def _rare_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 row, texts = np.repeat(np.arange(len(n)), n), spread[values % BINS]
                 order = np.lexsort((values, texts, row))
                 place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-                first = order[(place <= (n - -(-percent * n // 100))[row]) & (texts[order] > 1)]
-                yield pa.RecordBatch.from_arrays([pa.array(values[first]), batch.column(0).take(pa.array(row[first]))], ["shingle", "id"])
+                early = (place <= (n - -(-percent * n // 100))[row]) & (texts[order] > 1)
+                size = n[row[early]].astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(values[order[early]]), batch.column(0).take(pa.array(row[early])), pa.array(size), pa.array(size - place[early])], ["shingle", "id", "n", "left"])
 
-    first = sets.select("id", "shingles").mapInArrow(tidy(rarest), f"shingle long, id {sets.schema['id'].dataType.simpleString()}")
-    first = written(first.join(placed, "id").select("shingle", "id", "component"), "shingle-rare")
+    first = sets.select("id", "shingles").mapInArrow(tidy(rarest), f"shingle long, id {sets.schema['id'].dataType.simpleString()}, n long, left long")
+    first = written(first.join(placed, "id").select("shingle", "id", "n", "left", "component"), "shingle-rare")
     split = first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
     first = first.join(split, "shingle", "left_semi")
-    other = first.select("shingle", F.col("id").alias("b"), F.col("component").alias("with"))
-    return first.withColumnRenamed("id", "a").join(other, "shingle").where("component < with").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    other = first.select("shingle", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("left").alias("left_b"), F.col("component").alias("with"))
+    fits = f"component < with and {100 + percent} * least(left, left_b) >= {percent} * (n + n_b)"
+    return first.withColumnRenamed("id", "a").join(other, "shingle").where(fits).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
