@@ -9,6 +9,8 @@ sorted. So no source is gathered in one task, and texts never move.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,9 +52,10 @@ def _place(id_col: str, source_col: str, seed: int) -> list[Column]:
     return [source.alias("source_key"), F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 1).alias("key"), F.col(id_col).alias("id")]
 
 
-def _budgets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: float, range_rows: int) -> DataFrame:
+def _budgets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: float, range_rows: int | None) -> DataFrame:
     """One row per source: its target, whole ``passes``, and the row at which a last pass ends (``cut``) after ``cut_part`` words."""
-    ranges = max(1, -(-sizes.count() // range_rows))
+    rows = sizes.count()
+    ranges = max(1, -(-rows // (range_rows or max(1, math.isqrt(rows)))))
     sizes = sizes.withColumn("range", F.floor(F.col("key") / F.lit(2.0 ** 63) * ranges))
     sums = written(sizes.groupBy("source_key", "range").agg(F.sum("size").alias("words")), "mix-ranges")
     targets = source_targets(sums.groupBy("source_key").agg(F.sum("words").alias("source_size")), weights, share, most)
@@ -79,7 +82,7 @@ def _budgets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: flo
 
 def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
              weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 17,
-             range_rows: int = 100_000) -> DataFrame:
+             range_rows: int | None = None) -> DataFrame:
     """Words of each document that the mix takes.
 
     Returns one row per input row: ``id_col``, ``source_col``, ``size`` (words; null text: 0),
@@ -87,7 +90,9 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     ``copies`` (whole passes over the source) and ``part`` (further words, from the text's start;
     above 0 and below ``size`` only where a source's budget ends). A null source is a source of its
     own, last in order. Rows that repeat an id are taken alike. Reruns agree. Other columns
-    are ignored.
+    are ignored. A range of keys holds about ``range_rows`` rows, by default as many as there are
+    ranges, so that a source's ranges and the rows around its cut
+    both grow only with the square root of the table.
     """
     sizes = written(docs.select(*_place(id_col, source_col, seed), word_count(text_col).alias("size")), "mix-sizes")
     part = F.when(_before_cut(), F.col("size")).when(_at_cut(), F.col("cut_part")).otherwise(F.lit(0))
@@ -111,7 +116,7 @@ def first_words(text: Column, n: Column) -> Column:
 
 
 def mixed(docs: DataFrame, text_col: str = "text", weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
-          seed: int = 17, range_rows: int = 100_000) -> DataFrame:
+          seed: int = 17, range_rows: int | None = None) -> DataFrame:
     """The mix itself: the rows of ``docs`` (with ``doc_id`` and ``source``), as often as the mix takes them.
 
     The text at which a source's budget ends is cut after its last word taken. Each row is decided
