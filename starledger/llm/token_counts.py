@@ -1,8 +1,9 @@
 """Token counts of whole texts, for a public tokenizer's file.
 
 Texts go to the tokenizer's own library in batches of about equal bytes; only the
-lengths return to Spark. Long texts are cut where a byte-level tokenizer always
-starts a new token, so the parts' counts add up to the whole text's count.
+lengths return to Spark. Texts are cut where a byte-level tokenizer always starts a new
+token, so the parts' counts add up to the whole text's count: long texts into pieces that
+fit a batch, and a batch into words, each of which is encoded once however often it occurs.
 """
 
 from __future__ import annotations
@@ -20,13 +21,15 @@ from pyspark.sql import functions as F
 
 from starledger.llm.shared import by_bytes, documents, text_or_empty, tidy
 
-#: White space after a letter, digit or underscore begins a new token in byte-level tokenizers.
-SAFE_CUT = re.compile(r"(?<=\w)[ \n]")
+#: A space or line feed after a letter, digit or ASCII sign begins a new token in byte-level tokenizers.
+SAFE_CUT = re.compile(r"(?<=[\w!-~])(?=[ \n])")
+#: Characters of words whose counts a task remembers.
+REMEMBERED = 1 << 23
 
 
 @functools.lru_cache(maxsize=2)
 def _counter(path: str) -> tuple[Callable[[list[str]], list[int]], bool]:
-    """A function from texts to token counts, and whether texts may be cut at SAFE_CUT."""
+    """A function from texts to token counts, and whether long texts may be cut at SAFE_CUT."""
     path = os.path.expandvars(path)
     if path.endswith(".model"):
         import sentencepiece
@@ -47,7 +50,30 @@ def _counter(path: str) -> tuple[Callable[[list[str]], list[int]], bool]:
     model = Tokenizer.from_file(path)
     model.no_truncation()
     model.no_padding()
-    return lambda texts: [len(x) for x in model.encode_batch_fast(texts, add_special_tokens=False)], cuts
+
+    def lengths(texts: list[str]) -> list[int]:
+        return [len(x) for x in model.encode_batch_fast(texts, add_special_tokens=False)]
+
+    return by_word(lengths) if cuts else lengths, cuts
+
+
+def by_word(lengths: Callable[[list[str]], list[int]]) -> Callable[[list[str]], list[int]]:
+    """``lengths``, but texts are cut at SAFE_CUT and equal words are encoded once."""
+    known: dict[str, int] = {}
+    held = 0
+
+    def count(texts: list[str]) -> list[int]:
+        nonlocal held
+        if held > REMEMBERED:
+            known.clear()
+            held = 0
+        words = [SAFE_CUT.split(text) for text in texts]
+        new = list(set().union(*words).difference(known))
+        held += sum(map(len, new))
+        known.update(zip(new, lengths(new)))
+        return [sum(map(known.__getitem__, some)) for some in words]
+
+    return count
 
 
 def pieces(text: str, size: int) -> Iterator[str]:
