@@ -273,7 +273,8 @@ SELECT transaction_id, customer_id, account_id, branch_id, product_id, channel_i
 FROM bank_transactions"""
 
 
-def _customers_sql() -> str:
+def customers_sql(source: str = "bank_customers", keep: Sequence[str] = ()) -> str:
+    """Silver customers of the table ``source``, with extra raw columns ``keep``."""
     first = S.proper_case("first_name")
     middle = S.in_domain("middle_name", M.CUSTOMER_MIDDLE_NAMES, M.DEFAULT_MIDDLE_NAME)
     last = S.proper_case("last_name")
@@ -297,8 +298,8 @@ SELECT try_cast(customer_id AS INTEGER) AS customer_id,
        {S.proper_case("occupation")} AS occupation,
        CASE WHEN {income} >= 0 THEN CAST({income} AS DOUBLE) ELSE 0.0 END AS annual_income,
        {S.lookup(state, M.LANGUAGES_BY_STATE, M.DEFAULT_LANGUAGES)} AS languages_known,
-       {S.in_domain("customer_status", M.CUSTOMER_STATUSES, "Active")} AS customer_status
-FROM bank_customers"""
+       {S.in_domain("customer_status", M.CUSTOMER_STATUSES, "Active")} AS customer_status{"".join(f", {c}" for c in keep)}
+FROM {source}"""
 
 
 def _accounts_sql() -> str:
@@ -451,7 +452,7 @@ FROM bank_calendar"""
 
 
 SILVER_TRANSACTIONS_SQL = _transactions_sql()
-SILVER_CUSTOMERS_SQL = _customers_sql()
+SILVER_CUSTOMERS_SQL = customers_sql()
 SILVER_ACCOUNTS_SQL = _accounts_sql()
 SILVER_EMPLOYEES_SQL = _employees_sql()
 SILVER_BRANCHES_SQL = _branches_sql()

@@ -75,7 +75,10 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "bank_calendar": _schema(
         ("time_id", L), ("full_date", DT), ("holiday_name", S), ("relative_day", S),
     ),
+    "bank_card_entries": _schema(("transaction_id", L), ("card_present", B), ("entry_mode", S)),
 }
+RAW_SCHEMAS["bank_customer_versions"] = StructType(
+    _schema(("version_id", L), ("extracted_at", TS)).fields + RAW_SCHEMAS["bank_customers"].fields)
 
 
 def raw_path(root: str, name: str, fmt: str = "parquet") -> str:

@@ -9,6 +9,7 @@ import duckdb
 RAW_TABLES = [
     "bank_transactions", "bank_accounts", "bank_customers", "bank_employees",
     "bank_branches", "bank_products", "bank_channels", "bank_calendar",
+    "bank_card_entries", "bank_customer_versions",
 ]
 
 

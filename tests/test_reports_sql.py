@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from support import data_dir, duck
-from starledger.plans import gold, marts, reports, runs
+from starledger.plans import cards, gold, histories, marts, reports, runs
 
 CASES = {
     "raw_audit_records": (runs.raw_audit_records, reports.RAW_AUDIT_RECORDS_SQL),
@@ -29,6 +29,8 @@ CASES = {
     "gold_account_dimension": (runs.gold_account_dimension, gold.GOLD_ACCOUNTS_SQL),
     "gold_branch_dimension": (runs.gold_branch_dimension, gold.GOLD_BRANCHES_SQL),
     "gold_employee_dimension": (runs.gold_employee_dimension, gold.GOLD_EMPLOYEES_SQL),
+    "card_fraud_rates": (cards.card_fraud_rates, cards.CARD_FRAUD_RATES_SQL),
+    "customer_history": (histories.customer_history, histories.CUSTOMER_HISTORY_SQL),
     "channel_monthly_mix": (runs.channel_monthly_mix, marts.CHANNEL_MONTHLY_MIX_SQL),
     "employee_branch_mismatch": (runs.employee_branch_mismatch, reports.EMPLOYEE_BRANCH_MISMATCH_SQL),
 }
