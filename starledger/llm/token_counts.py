@@ -3,7 +3,7 @@
 Texts go to the tokenizer's own library in batches of about equal bytes; only the
 lengths return to Spark. Texts are cut where a byte-level tokenizer always starts a new
 token, so the parts' counts add up to the whole text's count: long texts into pieces that
-fit a batch, and a batch into words, each of which is encoded once however often it occurs.
+fit a batch, and a batch into words, each of which is encoded once.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starledger.llm.shared import by_bytes, documents, text_or_empty, tidy
 
@@ -37,8 +38,6 @@ def _counter(path: str) -> tuple[Callable[[list[str]], list[int]], bool]:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         return lambda texts: [len(x) for x in model.encode(texts, num_threads=1)], False
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
     split = spec.get("pre_tokenizer") or {}
@@ -54,11 +53,20 @@ def _counter(path: str) -> tuple[Callable[[list[str]], list[int]], bool]:
     def lengths(texts: list[str]) -> list[int]:
         return [len(x) for x in model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return by_word(lengths) if cuts else lengths, cuts
+    return by_word(model, lengths) if cuts else lengths, cuts
+
 
+def by_word(model: Tokenizer, lengths: Callable[[list[str]], list[int]]) -> Callable[[list[str]], list[int]]:
+    """``lengths``, but each word is encoded once and its count remembered.
 
-def by_word(lengths: Callable[[list[str]], list[int]]) -> Callable[[list[str]], list[int]]:
-    """``lengths``, but texts are cut at SAFE_CUT and equal words are encoded once."""
+    Words between two places like SAFE_CUT can be joined in any order: a batch's new words are
+    encoded as one text, and the bytes of its tokens tell where each word ends.
+    """
+    added = {str(t.content) for t in model.get_added_tokens_decoder().values()}
+    token_bytes = np.zeros(model.get_vocab_size() + 1, np.int64)
+    for token, k in model.get_vocab().items():
+        # A byte-level vocabulary writes each byte as one character.
+        token_bytes[k] = len(token.encode() if token in added else token)
     known: dict[str, int] = {}
     held = 0
 
@@ -68,10 +76,16 @@ def by_word(lengths: Callable[[list[str]], list[int]]) -> Callable[[list[str]],
             known.clear()
             held = 0
         words = [SAFE_CUT.split(text) for text in texts]
+        ends = lengths([some[0] + some[-1] if len(some) > 1 else some[0] for some in words])
+        words = [some[1:-1] for some in words]
         new = list(set().union(*words).difference(known))
-        held += sum(map(len, new))
-        known.update(zip(new, lengths(new)))
-        return [sum(map(known.__getitem__, some)) for some in words]
+        if new:
+            text = "".join(new)
+            held += len(text)
+            upto = np.cumsum(token_bytes[model.encode_batch_fast([text], add_special_tokens=False)[0].ids])
+            tokens = np.searchsorted(upto, np.cumsum([len(word.encode()) for word in new])) + 1
+            known.update(zip(new, np.diff(tokens, prepend=0).tolist()))
+        return [n + sum(map(known.__getitem__, some)) for n, some in zip(ends, words)]
 
     return count
 
