@@ -1,10 +1,10 @@
 """Passages that repeat across texts, found with a sparse suffix array.
 
-Of all suffixes only those at content-selected places are kept: in every window of consecutive
-word runs, the run with the smallest hash. Two texts that share a passage of the asked length
-select the same place in it. Suffixes whose first run occurs once are dropped; the others are
-range-sorted by what follows, and once more by what precedes, neighbours are compared, and each
-match is extended to the left and right. Words are compared by hashes.
+In every window of consecutive words, the run with the smallest hash is selected. Two texts that
+share a passage of the asked length select the same run in it, so suffixes matter only where the
+window at their beginning selects a run that occurs again. Those suffixes are range-sorted by a
+hash of that run and one of the whole window; neighbours of different texts that agree in both
+share a passage, whatever else the texts hold. Windows that overlap are joined.
 """
 
 from __future__ import annotations
@@ -19,19 +19,17 @@ from pyspark.sql import functions as F
 from starledger.llm.shared import by_bytes, documents, repeated, text_buffer, text_or_empty, tidy, written
 from starledger.llm.words import NOT_SPACE, WordScanner, shingles
 
-#: Words of the run with which every kept suffix begins.
+#: Words of the run that a window selects.
 RUN = 16
 
 
-def selected(hashes: np.ndarray, first: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the kept suffixes and the hashes of their first runs; texts shorter than ``least`` words have none."""
+def choices(hashes: np.ndarray, first: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words of all windows of ``least`` words, and the place that each selects; shorter texts have none."""
     if len(hashes) < least:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    runs, window = shingles(hashes, RUN), least - RUN + 1
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     row = np.repeat(np.arange(len(first) - 1), np.diff(first))
     starts = np.flatnonzero(np.arange(len(hashes)) + least <= first[1:][row])
-    places = np.unique(starts + np.lib.stride_tricks.sliding_window_view(runs, window)[starts].argmin(1))
-    return places, runs[places]
+    return starts, starts + np.lib.stride_tricks.sliding_window_view(shingles(hashes, RUN), least - RUN + 1)[starts].argmin(1)
 
 
 def _suffixes(texts: DataFrame, least: int) -> DataFrame:
@@ -40,101 +38,70 @@ def _suffixes(texts: DataFrame, least: int) -> DataFrame:
         for whole in batches:
             for batch in by_bytes(whole, "text", 1 << 20):
                 hashes, _, first = scanner.scan(*text_buffer(batch.column(1)))
-                places, runs = selected(hashes, first, least)
+                places = np.unique(choices(hashes, first, least)[1])
+                runs = shingles(hashes, RUN)[places]
                 row = np.searchsorted(first, places, side="right") - 1
                 yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), batch.column(0).take(pa.array(row)), pa.array(places - first[row])], ["run", "id", "place"])
 
     return texts.mapInArrow(tidy(select), f"run long, id {texts.schema['id'].dataType.simpleString()}, place long")
 
 
-def _with_surroundings(texts: DataFrame, least: int) -> DataFrame:
-    """For each of a text's ``places``: the words after the run, and those before it from the nearest on, 4 bytes each; 0 beyond the text."""
-    reach = least - RUN
-
+def _windows(texts: DataFrame, least: int) -> DataFrame:
+    """Every window of ``least`` words that selects one of its text's ``places``: the run there, a hash of the window, and its first word."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = WordScanner(NOT_SPACE)
         for whole in batches:
             for batch in by_bytes(whole, "text", 1 << 20):
                 hashes, _, first = scanner.scan(*text_buffer(batch.column(1)))
-                words = (hashes >> np.uint64(32)).astype(">u4") | np.uint32(1)
-                places = batch.column(2)
-                row = np.repeat(np.arange(batch.num_rows), np.diff(places.offsets.to_numpy()))
-                place = places.flatten().to_numpy()
-                at, steps = place + first[row], np.arange(reach)
-                sides = []
-                for index in (at[:, None] + RUN + steps, at[:, None] - 1 - steps):
-                    inside = (index >= first[row][:, None]) & (index < first[row + 1][:, None])
-                    side = np.where(inside, words[np.clip(index, 0, max(len(words) - 1, 0))], 0).astype(">u4")
-                    sides.append(pa.array([x.tobytes() for x in side], pa.binary()))
-                runs = shingles(hashes, RUN)[at].view(np.int64) if len(at) else np.zeros(0, np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(runs), *sides, batch.column(0).take(pa.array(row)), pa.array(place)], ["run", "after", "before", "id", "place"])
-
-    return texts.mapInArrow(tidy(add), f"run long, after binary, before binary, id {texts.schema['id'].dataType.simpleString()}, place long")
-
-
-def _neighbours(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Pairs of each row with the nearest row of another text on either side, and the first row that later rows may need."""
-    n, at = len(ids), np.arange(len(ids))
-    edge = np.concatenate([[True], ids[1:] != ids[:-1]])
-    begin = np.maximum.accumulate(np.where(edge, at, 0))
-    starts = np.append(np.flatnonzero(edge), n)
-    following = starts[np.cumsum(edge)]
-    low, high = np.concatenate([begin - 1, at]), np.concatenate([at, following])
-    inside = (low >= 0) & (high < n)
-    pairs = np.unique(low[inside] * n + high[inside])
-    return pairs // n, pairs % n, max(0, int(begin[-1]) - 1)
-
-
-def _neighbour_matches(rows: DataFrame, least: int) -> DataFrame:
-    """Matches of at least ``least`` words between neighbours of different texts, one row for each side.
-
-    The first and last row of every task come back too, with their surroundings and no length.
-    """
-    reach, names = least - RUN, [*rows.columns, "start", "words"]
+                places, wanted = batch.column(2), np.zeros(len(hashes), bool)
+                wanted[places.flatten().to_numpy() + np.repeat(first[:-1], np.diff(places.offsets.to_numpy()))] = True
+                starts, chosen = choices(hashes, first, least)
+                starts, chosen = starts[wanted[chosen]], chosen[wanted[chosen]]
+                row = np.searchsorted(first, starts, side="right") - 1
+                runs, windows = (shingles(hashes, size)[at].view(np.int64) for size, at in ((RUN, chosen), (least, starts)))
+                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(windows), batch.column(0).take(pa.array(row)), pa.array(starts - first[row])], ["run", "window", "id", "start"])
+
+    return texts.mapInArrow(tidy(add), f"run long, window long, id {texts.schema['id'].dataType.simpleString()}, start long")
 
-    def words(column: pa.ChunkedArray) -> np.ndarray:
-        return np.frombuffer(b"".join(column.to_pylist()), ">u4").reshape(-1, reach)
 
-    def common(side: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        same = (side[a] == side[b]) & (side[a] != 0)
-        return np.where(same.all(1), reach, same.argmin(1))
+def _in_two_texts(rows: DataFrame) -> DataFrame:
+    """The windows that stand in two different texts.
 
-    def border(row: pa.Table) -> pa.RecordBatch:
-        none = pa.nulls(1, pa.int64())
-        return pa.RecordBatch.from_arrays([*(row.column(k).combine_chunks() for k in range(5)), none, none], names)
+    Windows are range-sorted, so those of one content are neighbours, over several tasks if they
+    are many. What a task cannot decide alone, at its first and last content, is decided after.
+    """
+    order = ["run", "window", "id", "start"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, proven, begins = None, None, True
+
+        def marked(table: pa.Table, undecided: np.ndarray) -> list[pa.RecordBatch]:
+            return table.append_column("undecided", pa.array(undecided)).combine_chunks().to_batches()
+
         for batch in batches:
-            for k in range(0, batch.num_rows, 4096):
-                table = pa.Table.from_batches([*(held.to_batches() if held else []), batch.slice(k, 4096)])
-                if held is None:
-                    yield border(table.slice(0, 1))
-                run, ids, place = table.column(0).to_numpy(), table.column(3).combine_chunks(), table.column(4).to_numpy()
-                a, b, needed = _neighbours(np.asarray(ids.to_pandas()))
-                alike = run[a] == run[b]
-                a, b = a[alike], b[alike]
-                left, right = common(words(table.column(2)), a, b), common(words(table.column(1)), a, b)
-                found = left + right + RUN >= least
-                both = np.concatenate([a[found], b[found]])
-                start, length = place[both] - np.tile(left[found], 2), np.tile((left + right)[found] + RUN, 2)
-                blank = pa.nulls(len(both), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(run[both]), blank, blank, ids.take(pa.array(both)), pa.array(place[both]), pa.array(start), pa.array(length)], names)
-                held = table.slice(needed)
-        if held is not None:
-            yield border(held.slice(held.num_rows - 1))
-
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(tidy(compare), f"run long, after binary, before binary, id {kind}, place long, start long, words long")
-
-
-def _matches(rows: DataFrame, first: str, second: str, least: int) -> DataFrame:
-    """Matches of neighbours when suffixes of equal runs are in order of their ``first`` side, then of the other."""
-    order = ["run", first, second, "id", "place"]
-    found = written(_neighbour_matches(rows.repartitionByRange(*order).sortWithinPartitions(*order), least), "suffix-matches")
-    # The last row of a task and the first of the next are neighbours too.
-    borders = found.where("words IS NULL").select(*rows.columns).repartition(1).sortWithinPartitions(*order)
-    return found.union(_neighbour_matches(borders, least)).where("words IS NOT NULL")
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
+            run, window, ids = table.column(0).to_numpy(), table.column(1).to_numpy(), np.asarray(table.column(2).to_pandas())
+            edge = np.concatenate([[True], (run[1:] != run[:-1]) | (window[1:] != window[:-1])])
+            starts = np.flatnonzero(edge)
+            two = np.logical_or.reduceat(~edge & np.concatenate([[False], ids[1:] != ids[:-1]]), starts)
+            two[0] |= proven == (run[0], window[0])
+            undecided = np.zeros(len(starts), bool)
+            undecided[0] = begins and not two[0]
+            end = len(run) if two[-1] else starts[-1]
+            size = np.diff(np.append(starts, len(run)))
+            stays = np.repeat(two | undecided, size)[:end]
+            yield from marked(table.slice(0, end).filter(pa.array(stays)), np.repeat(undecided, size)[:end][stays])
+            held, proven, begins = table.slice(end), (run[-1], window[-1]) if two[-1] else None, begins and len(starts) == 1
+        if held:
+            yield from marked(held, np.ones(held.num_rows, bool))
+
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    found = written(ordered.mapInArrow(tidy(compare), f"run long, window long, id {rows.schema['id'].dataType.simpleString()}, start long, undecided boolean"), "suffix-matches")
+    undecided, content = found.where("undecided"), ["run", "window"]
+    shared = found.join(F.broadcast(undecided.select(content).distinct()), content).groupBy(content).agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    return found.where("NOT undecided").select(order).union(undecided.join(F.broadcast(shared), content, "left_semi").select(order))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 50) -> DataFrame:
@@ -149,10 +116,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     kept = repeated(written(_suffixes(texts, least), "suffixes"))
     places = written(kept.groupBy("id").agg(F.collect_set("place").alias("places")), "suffix-places")
-    rows = written(_with_surroundings(texts.join(places, "id"), least), "suffix-surroundings")
-    # One order finds the longest match to the right, the other to the left.
-    matches = _matches(rows, "after", "before", least).union(_matches(rows, "before", "after", least))
-    spans = matches.select("id", "start", (F.col("start") + F.col("words")).alias("end")).distinct()
+    windows = written(_windows(texts.join(places, "id"), least), "suffix-windows")
+    spans = _in_two_texts(windows).select("id", "start", (F.col("start") + least).alias("end"))
     earlier = Window.partitionBy("id").orderBy("start", "end")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("new", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1))).withColumn("part", F.sum("new").over(earlier))

@@ -57,3 +57,13 @@ def test_every_place_of_a_passage_counts(spark):
     texts = [" ".join([*apart[:30], passage, *apart[30:60], passage, *apart[60:90], passage]), " ".join([*apart[90:], passage])]
     found = {tuple(r) for r in repeated_passages(documents(spark, texts)).collect()}
     assert found == {(0, 30, 120), (0, 180, 120), (0, 330, 120), (1, 30, 120)}
+
+
+def test_a_passage_of_frequent_lines_counts(spark):
+    rng = random.Random(10)
+    for _ in range(3):
+        a, b, c = sentence(rng, 18), sentence(rng, 30), sentence(rng, 18)
+        whole = [f"{sentence(rng, 20)} {a} {b} {c} {sentence(rng, 20)}" for _ in range(2)]
+        parts = [t for _ in range(40) for t in (f"{sentence(rng, 20)} {a} {b} {sentence(rng, 20)}", f"{sentence(rng, 20)} {b} {c} {sentence(rng, 20)}")]
+        texts = [whole[0], *parts, whole[1]]
+        assert {tuple(r) for r in repeated_passages(documents(spark, texts)).collect()} == brute_force(texts, 50) != set()
