@@ -1,10 +1,11 @@
 """Licence notices in texts, by a positional index of rare words.
 
 The templates below are indexed by word and position. One pass over all texts counts in how
-many of them each template word occurs. A second pass looks up only each template's rarest
-words; where one stands, the template's other words are compared at their places relative to
+many of them each template word occurs. A second pass looks up only the rarest word of each key
+phrase; where it stands, the template's other words are compared at their places relative to
 it. An alignment counts if enough words agree and one of the template's key phrases stands
-complete at its place. Words are compared by 64-bit hashes.
+complete at its place, so none is missed whatever other words changed. Words are compared by
+64-bit hashes.
 """
 
 from __future__ import annotations
@@ -46,16 +47,15 @@ NOTICES = (
 
 
 class Template:
-    """A notice as word hashes, with the places of its key phrases and of its rarest words."""
+    """A notice as word hashes, with the places of its key phrases and of the rarest word of each."""
 
-    def __init__(self, label: str, text: str, keys: tuple[str, ...], spread: dict[int, int], anchors: int):
+    def __init__(self, label: str, text: str, keys: tuple[str, ...], spread: dict[int, int]):
         self.label, self.words = label, hash_words(text, ALPHANUMERIC)
         self.keys = []
         for phrase in keys:
             size, at = len(phrase.split()), text[:text.index(phrase)].count(" ")
             self.keys.append(slice(at, at + size))
-        rarest = sorted(range(len(self.words)), key=lambda k: (spread.get(int(self.words[k]), 0), k))
-        self.anchors = rarest[:anchors]
+        self.anchors = [min(range(k.start, k.stop), key=lambda at: (spread.get(int(self.words[at]), 0), at)) for k in self.keys]
 
 
 def _vocabulary() -> np.ndarray:
@@ -96,7 +96,7 @@ def word_spread(texts: DataFrame) -> dict[int, int]:
     return {row["word"] % (1 << 64): row["n"] for row in rows}
 
 
-def licence_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", agreement: float = 0.8, anchors: int = 3) -> DataFrame:
+def licence_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", agreement: float = 0.8) -> DataFrame:
     """Licence notices in every text.
 
     Words are runs of ASCII letters and digits and of anything outside ASCII, A-Z taken as
@@ -105,13 +105,13 @@ def licence_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     words counted from 0; null without one), ``base_labels`` and ``labels`` (of the phrases;
     of phrases and notices; distinct, sorted, comma-joined) and ``score`` (largest share of
     agreeing words of a notice or phrase found, else 0). A notice needs ``agreement`` of its
-    words; its ``anchors`` rarest words are looked up. Null texts count as empty; repeated rows
-    are scanned each; other columns are ignored.
+    words and a complete key phrase. Null texts count as empty; repeated rows are scanned each;
+    other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     spread = word_spread(texts)
-    phrases = [Template(label, phrase, (phrase,), spread, 1) for phrase, label in PHRASES.items()]
-    notices = [Template(*notice, spread, anchors) for notice in NOTICES]
+    phrases = [Template(label, phrase, (phrase,), spread) for phrase, label in PHRASES.items()]
+    notices = [Template(*notice, spread) for notice in NOTICES]
     templates = [*phrases, *notices]
     rare = np.array(sorted({int(t.words[a]) for t in templates for a in t.anchors}), np.uint64)
 

@@ -40,3 +40,11 @@ def test_notices_need_a_key_phrase_and_most_words(spark):
     assert found[2] == found[3] == ("", 0.0)
     assert found[4] == ("cc-by-sa", 1.0)
     assert licence_scan(documents(spark, ["x"]).limit(0)).collect() == []
+
+
+def test_changed_words_do_not_hide_a_notice(spark):
+    notice = next(text for label, text, _ in NOTICES if label == "bsd")
+    changed = notice.replace("modification", "changes").replace("permitted", "allowed").replace("conditions", "terms")
+    for others in ([], [notice] * 3):
+        rows = licence_scan(documents(spark, [changed, changed, *others])).collect()
+        assert {r["labels"] for r in rows} == {"bsd"} and all(r["score"] > 0.8 for r in rows)
