@@ -5,9 +5,11 @@ keyed hash skips some candidate merges. So a text gets one of many segmentations
 whenever it is encoded with the same seed; without dropout it gets the model's own.
 
 No piece has a space after another character or holds a line feed, so texts fall into short
-units that are merged apart. Each place of a unit draws one of a few variants by hash. The
-different variants of a batch are merged side by side: each has an agenda of its own, and in every
-step numpy takes the first merge of all agendas. A long unit has a heap as its agenda instead.
+units that are merged apart. Every place of a unit has draws of its own. The different units of a
+batch are merged once without dropout; where a place's draws skip none of these merges, that is
+its result too, and only the others are merged anew. Units are merged side by side: each has an
+agenda of its own, and in every step numpy takes the first merge of all agendas. A long unit has a
+heap as its agenda instead.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.shared import by_bytes, documents, text_buffer, text_or_empty, tidy
@@ -36,6 +38,15 @@ CHARS = 1 << 18
 NEVER = 1 << 30
 
 
+def _merge_place(a: np.ndarray, b: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A number for the merge of a unit's characters from ``a`` to ``b`` with those from ``b`` to ``stop``."""
+    return (a * 0x9E3779B1 + b * 0x85EBCA77 + stop).astype(np.uint64)
+
+
+def _skips(keys: np.ndarray, places: np.ndarray, skipped: int) -> np.ndarray:
+    return ((keys ^ places) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32) < skipped
+
+
 class Pieces:
     """The pieces of a BPE model file with byte fallback."""
 
@@ -71,10 +82,11 @@ class Pieces:
         self.known = np.array(sorted(self.pairs))
         self.ranks = np.array([self.pairs[x] for x in self.known.tolist()])
 
-    def merge(self, units: list[bytes], keys: np.ndarray, skipped: int) -> tuple[np.ndarray, np.ndarray]:
+    def merge(self, units: list[bytes], keys: np.ndarray, skipped: int, made: list | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all units, end to end, and the number of each unit's ids.
 
         A candidate merge is skipped if its hash under the unit's key is below ``skipped`` (of 2 ** 32).
+        To ``made`` are added pairs of arrays: units, and the places of merges made in them (long units: none).
         """
         ids, sizes, ends = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], np.cumsum([0, *map(len, units)])
         start = 0
@@ -88,15 +100,17 @@ class Pieces:
             for k in np.flatnonzero(n > LONG):
                 span = slice(first[k], first[k] + n[k])
                 symbols[span] = self.merge_long(symbols[span].tolist(), int(keys[start + k]), skipped)
-            self._merge_short(symbols, first, n, keys[start:end], skipped)
+            merges = self._merge_short(symbols, first, n, keys[start:end], skipped, made is not None)
+            if made is not None:
+                made += [(unit + start, places) for unit, places in merges]
             out, lengths = self.spell(symbols)
             ids.append(out)
             sizes.append(np.add.reduceat(lengths, first))
             start = end
         return np.concatenate(ids), np.concatenate(sizes)
 
-    def _merge_short(self, symbols: np.ndarray, first: np.ndarray, n: np.ndarray, keys: np.ndarray, skipped: int) -> None:
-        """Merge in place: a merged symbol stands at its first character, and -1 at its others."""
+    def _merge_short(self, symbols: np.ndarray, first: np.ndarray, n: np.ndarray, keys: np.ndarray, skipped: int, tell: bool) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Merge in place: a merged symbol stands at its first character, and -1 at its others. Returns the merges if asked to ``tell``."""
         unit = np.flatnonzero((n > 1) & (n <= LONG))
         count = n[unit]
         owner = np.repeat(unit, count)
@@ -111,15 +125,17 @@ class Pieces:
             found = np.minimum(np.searchsorted(self.known, pair), len(self.known) - 1)
             good = (self.known[found] == pair) & (owner[a] == owner[b])
             if skipped:
-                place = (at[a] * 0x9E3779B1 + at[b] * 0x85EBCA77 + stop[b]).astype(np.uint64)
-                good &= ((keys[owner[a]] ^ place) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32) >= skipped
+                good &= ~_skips(keys[owner[a]], _merge_place(at[a], at[b], stop[b]), skipped)
             return np.where(good, self.ranks[found], NEVER)
 
+        merges = []
         agenda = np.append(ranks(np.arange(len(owner) - 1)), NEVER) if len(owner) else at
         while len(owner):
             best = np.minimum.reduceat(agenda << 32 | np.arange(len(owner)), np.cumsum(count) - count)
             more = best >> 32 < NEVER
             a = (best & 0xFFFFFFFF)[more]
+            if tell:
+                merges.append((owner[a], _merge_place(at[a], at[a + 1], stop[a + 1])))
             symbol[a], stop[a] = self.ranked[best[more] >> 32], stop[a + 1]
             stays = np.repeat(more, count)
             symbols[(first[owner] + at)[~stays]] = symbol[~stays]
@@ -130,6 +146,33 @@ class Pieces:
             agenda[a] = NEVER
             changed = np.concatenate([a[a > 0] - 1, a[a < len(owner) - 1]])
             agenda[changed] = ranks(changed)
+        return merges
+
+    def merge_each(self, units: list[bytes], which: np.ndarray, keys: np.ndarray, skipped: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Merge unit ``which[k]`` under ``keys[k]``, for every k: ids of some results, the number of each one's ids, and the result of every k."""
+        made, result = [], which.copy()
+        flat, sizes = self.merge(units, np.zeros(len(units), np.uint64), 0, made)
+        if not skipped:
+            return flat, sizes, result
+        owner, places = (np.concatenate([np.zeros(0, kind), *x]) for kind, x in zip((np.int64, np.uint64), zip(*made) if made else ((), ())))
+        places = places[np.argsort(owner, kind="stable")]
+        count = np.bincount(owner, minlength=len(units))
+        begin = np.cumsum(count) - count
+        long = np.array([len(u) > LONG for u in units], bool)
+        ids, lengths, done = [flat], [sizes], len(units)
+        for start in range(0, len(which), CHARS):
+            unit, key = which[start:start + CHARS], keys[start:start + CHARS]
+            n = count[unit]
+            at = np.repeat(np.arange(len(unit)), n)
+            anew = long[unit]
+            anew[at[_skips(key[at], places[np.arange(len(at)) + np.repeat(begin[unit] - np.cumsum(n) + n, n)], skipped)]] = True
+            anew = np.flatnonzero(anew)
+            flat, sizes = self.merge([units[k] for k in unit[anew].tolist()], key[anew], skipped)
+            result[start + anew] = done + np.arange(len(anew))
+            ids.append(flat)
+            lengths.append(sizes)
+            done += len(anew)
+        return np.concatenate(ids), np.concatenate(lengths), result
 
     def merge_long(self, symbols: list[int], key: int, skipped: int) -> list[int]:
         """The same for one unit, in time that grows little faster than its length."""
@@ -186,15 +229,14 @@ def _units(raw: np.ndarray, bounds: np.ndarray, scanner: WordScanner) -> tuple[n
     return np.append(starts, len(raw)), scanner.hash_spans(raw, starts, np.append(starts[1:], len(raw)))
 
 
-def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", dropout: float = 0.1, seed: int = 17,
-           variants: int = 4) -> DataFrame:
+def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", dropout: float = 0.1, seed: int = 17) -> DataFrame:
     """Encode every text: ``id_col`` and ``pieces``, the ids of a SentencePiece BPE model.
 
     ``model`` is the .model file's path as the executors see it; environment variables in it are
     resolved there. Each candidate merge is skipped with probability ``dropout``, by a hash of
-    ``seed``, the unit, the drawn variant (of ``variants``) and the merge's place. The variant
-    depends on the row's id and the unit's place in the text. Null and empty texts have no
-    pieces. Repeated rows are encoded alike; other columns are ignored.
+    ``seed``, the row's id, the unit's place in the text and the merge's place in the unit. Rows
+    that repeat an id are numbered, and the number is hashed too, so each has a segmentation of
+    its own. Null and empty texts have no pieces. Other columns are ignored.
     """
     skipped = int(dropout * (1 << 32))
 
@@ -211,17 +253,19 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
                 begins[first[:-1][np.diff(first) > 0]] = 1
                 with np.errstate(over="ignore"):
                     place = (np.arange(len(keys)) - first[row]).astype(np.uint64)
-                    draw = mix(batch.column(2).to_numpy().view(np.uint64)[row] + place) % np.uint64(variants) if skipped else begins
-                    keys = mix(keys + mix(np.uint64(seed) + (draw << np.uint64(1)) + begins))
-                different, at, which = np.unique(keys, return_index=True, return_inverse=True)
+                    draws = mix(mix(batch.column(2).to_numpy().view(np.uint64))[row] + place)
+                _, at, which = np.unique(mix(keys + begins), return_index=True, return_inverse=True)
                 units = [b" " * new + data[start:end] for new, start, end in zip(begins[at].tolist(), starts[at].tolist(), starts[at + 1].tolist())]
-                flat, sizes = pieces.merge(units, different, skipped)
+                flat, sizes, which = pieces.merge_each(units, which, draws, skipped)
                 n = sizes[which]
                 ends = np.concatenate([[0], np.cumsum(n)])
                 taken = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], n)
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends[first].astype(np.int32)), pa.array(flat[taken]))], ["id", "pieces"])
 
-    rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"), F.xxhash64(F.lit(seed), id_col).alias("draw"))
+    rows, number = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")), F.lit(1)
+    if skipped and not rows.groupBy("id").count().where("count > 1").isEmpty():
+        number = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("text")))
+    rows = rows.withColumn("number", number).select("id", "text", F.xxhash64(F.lit(seed), "id", "number").alias("draw"))
     return rows.mapInArrow(tidy(run), f"id {docs.schema[id_col].dataType.simpleString()}, pieces array<int>").withColumnRenamed("id", id_col)
 
 

@@ -58,3 +58,23 @@ def test_long_units_merge_like_short_ones(path):
         for unit, key, got in zip(units, keys.tolist(), np.split(ids, np.cumsum(sizes)[:-1])):
             symbols = pieces.symbols[[ord(c) for c in unit]].tolist()
             assert got.tolist() == pieces.spell(np.array(pieces.merge_long(symbols, key, skipped)))[0].tolist()
+
+
+def test_every_place_and_every_repeated_row_has_its_own_draws(spark, path):
+    docs = documents(spark, ["internationalisation\n" * 3000, "the same reconsidered sentence " * 20])
+    rows = encode(docs.union(docs), path).collect()
+    assert len({(r["doc_id"], tuple(r["pieces"])) for r in rows}) == 4
+    line = Pieces(path).text
+    ids = next(r["pieces"] for r in rows if r["doc_id"] == 0)
+    ends = [k for k, x in enumerate(ids) if line(np.array([ids[0], x])).endswith("\n")]
+    assert len({tuple(ids[a + 1:b]) for a, b in zip(ends, ends[1:])}) > 20
+
+
+def test_places_without_skipped_merges_share_one_result(path):
+    pieces, rng = Pieces(path), np.random.default_rng(3)
+    units = [b" reconsidering", b" the", b"\n", "é日本".encode(), b" " + b"ab" * 50]
+    which, keys = rng.integers(0, 5, 500), rng.integers(0, 1 << 63, 500).astype(np.uint64)
+    flat, sizes, result = pieces.merge_each(units, which, keys, 1 << 29)
+    shared = np.split(flat, np.cumsum(sizes)[:-1])
+    ids, sizes = pieces.merge([units[k] for k in which], keys, 1 << 29)
+    assert [shared[k].tolist() for k in result] == [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])]
