@@ -15,6 +15,7 @@ heap as its agenda instead.
 from __future__ import annotations
 
 import functools
+import hashlib
 import heapq
 import os
 from collections.abc import Iterator
@@ -210,9 +211,23 @@ class Pieces:
             ids[spelt] = self.byte[np.where(left == size - 1, np.array([0, 0, 0xC0, 0xE0, 0xF0])[size] | bits, 0x80 | bits & 0x3F)]
         return ids.astype(np.int32), lengths
 
-    def text(self, ids: list[int]) -> str:
-        """The text of ids; the space that encoding put before the first word is taken off."""
-        return b"".join(map(self.raw.__getitem__, ids))[1:].decode()
+    def parts(self, ids: np.ndarray) -> Iterator[bytes]:
+        """The bytes of ids' text, part by part; the space that encoding put before the first word is taken off."""
+        for start in range(0, len(ids), CHARS):
+            part = b"".join(map(self.raw.__getitem__, ids[start:start + CHARS].tolist()))
+            yield part if start else part[1:]
+
+    def text(self, ids: np.ndarray) -> str:
+        return b"".join(self.parts(ids)).decode()
+
+    def compare(self, ids: np.ndarray, data: bytes, start: int, end: int) -> tuple[str, bool]:
+        """SHA-256 of the text of ids, and whether it is ``data`` from ``start`` to ``end``."""
+        digest, same = hashlib.sha256(), True
+        for part in self.parts(ids):
+            digest.update(part)
+            same &= data.startswith(part, start, end)
+            start += len(part)
+        return digest.hexdigest(), same and start == end
 
 
 @functools.lru_cache(maxsize=2)
@@ -229,14 +244,17 @@ def _units(raw: np.ndarray, bounds: np.ndarray, scanner: WordScanner) -> tuple[n
     return np.append(starts, len(raw)), scanner.hash_spans(raw, starts, np.append(starts[1:], len(raw)))
 
 
-def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", dropout: float = 0.1, seed: int = 17) -> DataFrame:
+def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", dropout: float = 0.1, seed: int = 17,
+           decoded: bool = False) -> DataFrame:
     """Encode every text: ``id_col`` and ``pieces``, the ids of a SentencePiece BPE model.
 
     ``model`` is the .model file's path as the executors see it; environment variables in it are
     resolved there. Each candidate merge is skipped with probability ``dropout``, by a hash of
     ``seed``, the row's id, the unit's place in the text and the merge's place in the unit. Rows
     that repeat an id are numbered, and the number is hashed too, so each has a segmentation of
-    its own. Null and empty texts have no pieces. Other columns are ignored.
+    its own. Null and empty texts have no pieces. Other columns are ignored. If ``decoded``, all
+    pieces are decoded again: ``decoded_sha256`` (lower-case hex of the UTF-8 text) and ``restored``,
+    whether that is the row's whole text (null: empty).
     """
     skipped = int(dropout * (1 << 32))
 
@@ -260,13 +278,19 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
                 n = sizes[which]
                 ends = np.concatenate([[0], np.cumsum(n)])
                 taken = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], n)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends[first].astype(np.int32)), pa.array(flat[taken]))], ["id", "pieces"])
+                flat, cuts = flat[taken], ends[first]
+                columns = [batch.column(0), pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(flat))]
+                if decoded:
+                    found = [pieces.compare(flat[cuts[k]:cuts[k + 1]], data, int(bounds[k]), int(bounds[k + 1])) for k in range(batch.num_rows)]
+                    columns += [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.bool_())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "pieces", "decoded_sha256", "restored"][:len(columns)])
 
     rows, number = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")), F.lit(1)
     if skipped and not rows.groupBy("id").count().where("count > 1").isEmpty():
         number = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("text")))
     rows = rows.withColumn("number", number).select("id", "text", F.xxhash64(F.lit(seed), "id", "number").alias("draw"))
-    return rows.mapInArrow(tidy(run), f"id {docs.schema[id_col].dataType.simpleString()}, pieces array<int>").withColumnRenamed("id", id_col)
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, pieces array<int>" + ", decoded_sha256 string, restored boolean" * decoded
+    return rows.mapInArrow(tidy(run), schema).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, model: str, id_col: str = "doc_id") -> DataFrame:
@@ -276,17 +300,17 @@ def decode(encoded: DataFrame, model: str, id_col: str = "doc_id") -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([pieces.text(x.values.to_numpy().tolist()) if x.is_valid else "" for x in batch.column(1)], pa.string())], ["id", "text"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([pieces.text(x.values.to_numpy()) if x.is_valid else "" for x in batch.column(1)], pa.string())], ["id", "text"])
 
     rows = encoded.select(F.col(id_col).alias("id"), "pieces")
     return rows.mapInArrow(tidy(run), f"id {encoded.schema[id_col].dataType.simpleString()}, text string").withColumnRenamed("id", id_col)
 
 
-def encode_documents(docs: DataFrame) -> DataFrame:
+def encode_documents(docs: DataFrame, decoded: bool = False) -> DataFrame:
     """Documents as pieces of the 32k BPE vocabulary, with a tenth of the merges skipped."""
-    return encode(docs, "$TOKENIZER_DIR/piece_bpe_32k.model").withColumn("n_pieces", F.size("pieces"))
+    return encode(docs, "$TOKENIZER_DIR/piece_bpe_32k.model", decoded=decoded).withColumn("n_pieces", F.size("pieces"))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document as pieces."""
-    return encode_documents(documents(spark, folder))
+    """Every document as pieces, and whether decoding them gives the whole text back."""
+    return encode_documents(documents(spark, folder), decoded=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -10,7 +11,7 @@ import pytest
 import sentencepiece
 from corpora import ODD_TEXTS, documents, sentence
 
-from starledger.llm.piece_dropout import Pieces, decode, encode
+from starledger.llm.piece_dropout import Pieces, decode, document_pieces, encode
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +79,12 @@ def test_places_without_skipped_merges_share_one_result(path):
     shared = np.split(flat, np.cumsum(sizes)[:-1])
     ids, sizes = pieces.merge([units[k] for k in which], keys, 1 << 29)
     assert [shared[k].tolist() for k in result] == [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])]
+
+
+def test_every_document_is_decoded_and_compared(spark, path, texts, tmp_path):
+    documents(spark, texts).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: (r["decoded_sha256"], r["restored"]) for r in document_pieces(spark, str(tmp_path)).collect()}
+    assert rows == {k: (hashlib.sha256((t or "").encode()).hexdigest(), True) for k, t in enumerate(texts)}
+    pieces, ids = Pieces(path), np.array(encode(documents(spark, ["some words"]), path).first()["pieces"])
+    assert pieces.compare(ids, b"some words", 0, 10)[1]
+    assert not any(pieces.compare(ids, other, 0, len(other))[1] for other in (b"some word", b"some words.", b"same words"))
