@@ -18,7 +18,7 @@ from starledger.llm.shingle_join import one_of_each_group
 
 
 def tell_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that can be told."""
+    """Documents with any letter, and a language where none was given."""
     return with_language(docs)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm.shared import by_bytes, documents, text_buffer, text_or_empty, tidy, written
+from starledger.llm.shared import by_bytes, documents, text_buffer, text_or_empty, tidy
 
 #: ISO 639-1 codes by family; a language that is not listed forms a family of its own.
 FAMILIES = {
@@ -32,6 +32,7 @@ FAMILIES = {
 FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 BINS = 4096
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 
 _LETTER = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
 _FOLD = np.where(_LETTER, np.arange(256), 32).astype(np.uint32)
@@ -175,7 +176,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
     prediction. Repeated rows are predicted each; other columns are ignored.
     """
     text = text_or_empty(text_col)
-    lettered = text.rlike(r"\p{L}")
+    lettered = text.rlike(LETTER)
     decisions, weights = train(labelled.where(lettered), text_col, lang_col, F.col(id_col), sample_per_language)
     if not decisions:
         return docs.select(id_col, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
@@ -198,7 +199,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_language(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with their own columns; those without any letter go."""
-    found = identify_languages(docs, docs)
-    dropped = written(found.where(F.col("lang_pred") == UNDETERMINED).select("doc_id"), "language-dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The documents with any letter, with their own columns; where ``lang`` is null, the predicted language stands, if one can be told."""
+    lettered = docs.where(text_or_empty("text").rlike(LETTER))
+    rows = lettered.select(F.struct(*docs.columns).alias("doc"), "text", "lang")
+    told = F.coalesce("doc.lang", F.nullif("lang_pred", F.lit(UNDETERMINED)))
+    return identify_languages(rows, rows, "doc").select(*(told.alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns))

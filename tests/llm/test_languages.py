@@ -7,7 +7,7 @@ import os
 from corpora import ODD_TEXTS, documents
 from pyspark.sql import functions as F
 
-from starledger.llm.languages import document_languages, identify_languages
+from starledger.llm.languages import document_languages, identify_languages, with_language
 
 
 def test_held_out_accuracy(spark):
@@ -39,3 +39,13 @@ def test_without_labels_or_rows(spark):
     assert {r["lang_pred"] for r in identify_languages(docs, docs).collect()} == {"und"}
     labelled = documents(spark, ["some text"], langs=["en"])
     assert identify_languages(docs.limit(0), labelled).collect() == []
+
+
+def test_missing_languages_are_filled_in(spark):
+    english, german = "the house is where they live and this was what we had", "das haus ist wo sie wohnen und das war was wir hatten"
+    docs = documents(spark, [english, german] * 6 + [english, german, "12 34", None], langs=["en", "de"] * 6 + [None] * 4)
+    found = with_language(docs)
+    assert found.columns == docs.columns
+    assert {r["doc_id"]: r["lang"] for r in found.collect()} == {k: ("en", "de")[k % 2] for k in range(14)}
+    unlabelled = with_language(documents(spark, [english, "12 34"])).collect()
+    assert [(r["doc_id"], r["lang"]) for r in unlabelled] == [(0, None)]
