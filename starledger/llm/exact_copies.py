@@ -83,6 +83,13 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, one for each different text, with their own columns."""
-    dropped = written(exact_copies(docs).where("NOT kept").select("doc_id"), "copies-dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row for each different text, with its own columns: that of the largest id, and one of its rows if they repeat the id."""
+    found = exact_copies(docs).where("group_size > 1").groupBy(F.col("doc_id").alias("id"), F.col("text_sha256").alias("sha"))
+    copies = written(found.agg(F.max("kept").alias("kept"), F.count("*").alias("n")), "copies-found")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), F.sha2(text_or_empty("text"), 256).alias("sha"))
+    single = rows.join(copies.where("NOT kept OR n > 1"), ["id", "sha"], "left_anti").select("doc.*")
+    again = copies.where("kept AND n > 1")
+    if again.isEmpty():
+        return single
+    one = rows.join(again, ["id", "sha"], "left_semi").groupBy("id", "sha").agg(F.max_by("doc", F.xxhash64("doc")).alias("doc"))
+    return single.union(one.select("doc.*"))

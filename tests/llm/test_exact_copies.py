@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 from corpora import ODD_TEXTS, documents, sentence
+from pyspark.sql import functions as F
 
 from starledger.llm.exact_copies import directory, exact_copies, without_copies
 
@@ -40,3 +41,13 @@ def test_no_copies_repeated_rows_and_an_empty_table(spark):
     assert all(r["kept"] and r["group_size"] == 1 for r in exact_copies(docs).collect())
     assert {(r["doc_id"], r["group_size"]) for r in exact_copies(docs.union(docs)).collect()} == {(0, 2), (1, 2)}
     assert exact_copies(docs.limit(0)).collect() == []
+
+
+def test_one_row_of_each_text_stays_whatever_ids_repeat(spark):
+    docs = documents(spark, ["same", "same", "other", "alone"])
+    renamed = docs.where("doc_id = 2").withColumn("doc_id", F.lit(0).cast("long"))
+    stay = without_copies(docs.union(docs).union(renamed).union(docs.where("doc_id = 3").withColumn("doc_id", F.lit(1).cast("long"))))
+    assert stay.columns == docs.columns
+    assert sorted((r["doc_id"], r["text"]) for r in stay.collect()) == [(1, "same"), (2, "other"), (3, "alone")]
+    two = docs.where("doc_id < 1").union(renamed).union(docs.where("doc_id = 1"))
+    assert sorted((r["doc_id"], r["text"]) for r in without_copies(two).collect()) == [(0, "other"), (1, "same")]
