@@ -1,11 +1,11 @@
-"""Exact copies among texts, by an extendible-hash index kept on shared files.
-
-The index holds one small entry (id, 64-bit key, SHA-256) per text. Its directory starts
-with one bucket and doubles until no bucket holds more than a set number of entries; each
-bucket is a range of keys with one owner task, and is one sorted run in the files. Copies of
-one text share a key that no doubling can part, so keys are counted before entries move.
-Only texts whose key occurs more than once are read again and compared byte by byte;
-different texts under one key are chained, each with its own group.
+"""Exact copies among texts, found by 64-bit keys and decided by whole texts.
+
+One small entry (id, key, SHA-256) per text is written, and keys are counted. Those that occur more
+than once are listed in files, which an extendible-hash directory lays out: it starts with one
+bucket and doubles until no bucket holds more than a set number of keys, and each bucket is one
+sorted run. Only texts with a listed key are read again. They are grouped by key and whole text,
+after equal texts were merged where they were read, so different texts under one key have groups
+of their own.
 """
 
 from __future__ import annotations
