@@ -15,8 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,16 +27,18 @@ from starledger.operators.quality import audit_trail
 from starledger.plans import gold, marts, silver
 from starledger.plans import model as M
 from starledger.plans.star import Star
-from starledger.sources.raw import read_raw, read_raw_with_arrival
+from starledger.sources.raw import RAW_SCHEMAS, read_raw, read_raw_with_arrival
 from starledger.sources.storage import (
     Warehouse,
     clear_silver_date,
     path_exists,
+    publish_marts,
     read_gold,
+    read_mart,
     read_silver,
     read_table,
+    run_concurrently,
     write_gold,
-    write_mart,
     write_silver,
 )
 
@@ -126,20 +127,32 @@ def load_silver(
         *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(raw.columns)],
     )
     if table == "branch":
-        employees = read_silver(spark, wh.silver("employee"), process_date)
-        cleaned = silver.clean_branches(observed, employees)
+        cleaned = silver.clean_branches(observed, silver_table(spark, wh, "employee", process_date))
     else:
         cleaned = CLEANERS[table](observed)
     stamped = silver.stamp(cleaned, table, process_date, loaded_at)
-    write_silver(stamped, wh.silver(table), mode, wh.fmt)
+    write_silver(stamped, wh.silver(table), mode, wh.silver_format, wh.single_files)
     metrics = observation.get
     if mode == "overwrite" and not metrics["_rows"]:
-        clear_silver_date(stamped, wh.silver(table), process_date, wh.fmt)
+        clear_silver_date(stamped, wh.silver(table), process_date, wh.silver_format)
     counts = [metrics[f"_n{i}"] for i in range(len(raw.columns))]
     write_audits(_audit_rows(spark, table, "bronze", metrics["_rows"], counts), wh, process_date)
     if table in M.ARCHIVED_TABLES:
         archive_null_columns(raw, counts, wh, table, process_date)
-    return read_silver(spark, wh.silver(table), process_date, like=stamped, fmt=wh.fmt)
+    return read_silver(spark, wh.silver(table), process_date, like=stamped, fmt=wh.silver_format)
+
+
+def silver_table(spark: SparkSession, wh: Warehouse, table: str, process_date: dt.date) -> DataFrame:
+    """One load date of a written silver table, typed as its load left it whatever the format."""
+    if wh.silver_format == "parquet":
+        return read_silver(spark, wh.silver(table), process_date)
+
+    def cleansed(name: str) -> DataFrame:
+        empty = spark.createDataFrame([], RAW_SCHEMAS[M.RAW_TABLES[name]])
+        return silver.clean_branches(empty, cleansed("employee")) if name == "branch" else CLEANERS[name](empty)
+
+    like = silver.stamp(cleansed(table), table, process_date)
+    return read_silver(spark, wh.silver(table), process_date, like, wh.silver_format)
 
 
 CLEANERS = {
@@ -155,18 +168,6 @@ CLEANERS = {
 LOAD_ORDER = ["customer", "account", "employee", "branch", "product", "channel", "time", "fact"]
 
 
-def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
-    """Run independent Spark jobs from a small thread pool and return their results by name.
-
-    Spark schedules jobs submitted from several threads side by side, so
-    small jobs (dimension loads, per-table writes) overlap instead of
-    leaving the cluster idle between them. The first failure is raised.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-        return {name: future.result() for name, future in futures.items()}
-
-
 def load_all_silver(spark: SparkSession, raw_root: str, wh: Warehouse,
                     process_date: dt.date = M.DEFAULT_PROCESS_DATE, **kwargs) -> dict[str, DataFrame]:
     """All eight silver loads for one date. Branches need that date's silver employees, so they
@@ -198,9 +199,9 @@ def publish_gold(
 ) -> DataFrame:
     """Publish the gold tables of a load date (all eight, or ``tables``) from its silver tables, with
     silver and gold audits; returns (table_name, row_count) read back from each written table."""
-    silver_tables = {t: read_silver(spark, wh.silver(t), process_date, fmt=wh.fmt) for t in tables}
+    silver_tables = {t: silver_table(spark, wh, t, process_date) for t in tables}
     golds = gold_tables(silver_tables, as_of)
-    run_concurrently({t: (lambda t=t: write_gold(golds[t], wh.gold(t), wh.fmt, process_date)) for t in tables})
+    run_concurrently({t: (lambda t=t: write_gold(golds[t], wh.gold(t), wh.fmt, process_date, wh.single_files)) for t in tables})
     written = {t: read_gold(spark, wh.gold(t), process_date, like=golds[t], fmt=wh.fmt) for t in tables}
     audits = {(t, "silver"): silver_tables[t] for t in tables}
     audits.update({(t, "gold"): written[t] for t in tables})
@@ -224,6 +225,23 @@ def star_from_gold(spark: SparkSession, wh: Warehouse, process_date: dt.date,
     )
 
 
+def refresh_marts(spark: SparkSession, wh: Warehouse, process_date: dt.date = M.DEFAULT_PROCESS_DATE,
+                  options: JoinOptions = JoinOptions(), builders: Mapping[str, Callable[[Star], DataFrame]] = marts.MARTS) -> None:
+    """Build the marts from the written gold star of a load date and replace the previous ones as one set."""
+    star = star_from_gold(spark, wh, process_date, options)
+    star.lookup_profile()
+    publish_marts(spark, wh, {name: build(star) for name, build in builders.items()})
+
+
+def mart_report(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """One row per written mart, read back: mart_name, row_count, transactions and amount_total."""
+    parts = [marts.mart_totals(name, read_mart(spark, wh, name)) for name in marts.MARTS]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def refresh_all(
     spark: SparkSession,
     raw_root: str,
@@ -231,23 +249,14 @@ def refresh_all(
     process_date: dt.date = M.DEFAULT_PROCESS_DATE,
     as_of: dt.date = M.DEFAULT_PROCESS_DATE,
     options: JoinOptions = JoinOptions(),
+    raw_format: str = "parquet",
 ) -> DataFrame:
     """The whole job for one load date: eight silver loads, the gold star, then the nine
-    marts from gold. Returns (mart_name, row_count) read back from each written mart."""
-    load_all_silver(spark, raw_root, wh, process_date, options=options)
+    marts from gold. Returns the report of the written marts."""
+    load_all_silver(spark, raw_root, wh, process_date, options=options, raw_format=raw_format)
     publish_gold(spark, wh, process_date, as_of)
-    star = star_from_gold(spark, wh, process_date, options)
-    star.lookup_profile()
-    built = {name: build(star) for name, build in marts.MARTS.items()}
-    run_concurrently({name: (lambda name=name: write_mart(built[name], wh.mart(name), wh.fmt)) for name in built})
-    counts = []
-    for name in marts.MARTS:
-        back = read_table(spark, wh.mart(name), fmt=wh.fmt)
-        counts.append(back.agg(F.lit(name).alias("mart_name"), F.count(F.lit(1)).alias("row_count")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    refresh_marts(spark, wh, process_date, options)
+    return mart_report(spark, wh)
 
 
 def merge_batches(

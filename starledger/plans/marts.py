@@ -9,7 +9,9 @@ Conventions shared by every mart:
 - sums are exact over the two-decimal inputs; ``r2`` rounds half-up;
 - all marts except the daily summary then drop every row holding a null or
   NaN, so orphan keys, days outside the calendar and undefined ratios drop
-  out of them.
+  out of them; ``incomplete_rows`` reports what that loses;
+- written marts have no order, so ``in_order`` sorts those that promise one
+  where they are read.
 
 Each mart attaches only the dimensions it groups by. The aggregate is a
 partial (map-side) plus final hash aggregate, so a hot key collapses to
@@ -18,6 +20,9 @@ one partial row per task before the shuffle.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +34,15 @@ from starledger.plans import model as M
 from starledger.plans.star import Star
 
 
+def drops_incomplete(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The mart without the rows that hold a null or NaN; ``all_rows`` of the result builds it with them."""
+    @functools.wraps(build)
+    def complete(star: Star, **options) -> DataFrame:
+        return build(star, **options).dropna()
+
+    complete.all_rows = build
+    return complete
+
 
 def is_fraud() -> Column:
     """True for transactions flagged as fraud."""
@@ -66,6 +80,7 @@ def _amount_to_fee_ratio(m: Measures) -> Column:
     return F.try_divide(m.total("transaction_amount"), m.total("fee_amount")) * F.lit(100.0)
 
 
+@drops_incomplete
 def branch_performance(star: Star) -> DataFrame:
     """Per branch and month: volumes, customers, fees, amount-to-fee ratio, risk and fraud."""
     df, m = _input(star, ["branch", "calendar"])
@@ -83,9 +98,10 @@ def branch_performance(star: Star) -> DataFrame:
         "revenue_per_transaction",
         F.try_divide(F.col("total_revenue"), F.col("total_transactions") * F.lit(100.0)),
     )
-    return out.dropna()
+    return out
 
 
+@drops_incomplete
 def product_analysis(star: Star) -> DataFrame:
     """Per product and month: counts, customers, volume, fees, extremes and risk (unrounded)."""
     df, m = _input(star, ["product", "calendar"])
@@ -101,9 +117,10 @@ def product_analysis(star: Star) -> DataFrame:
         m.maximum("transaction_amount").alias("max_transaction"),
         m.mean("risk_score").alias("avg_risk"),
     )
-    return out.dropna()
+    return out
 
 
+@drops_incomplete
 def customer_behavior(star: Star) -> DataFrame:
     """Per customer, year and risk score: spend, breadth of products, channels and branches, and tier."""
     df, m = _input(star, ["customer", "calendar"])
@@ -124,9 +141,10 @@ def customer_behavior(star: Star) -> DataFrame:
     out = out.withColumn(
         "customer_value_tier", R.band_at_least("total_spent", M.VALUE_TIER_CUTS, M.VALUE_TIERS)
     )
-    return out.dropna()
+    return out
 
 
+@drops_incomplete
 def employee_performance(star: Star) -> DataFrame:
     """Per employee, transaction branch and month: volume, risk and fraud handled (unrounded)."""
     df, m = _input(star, ["branch", "employee", "calendar"])
@@ -135,12 +153,12 @@ def employee_performance(star: Star) -> DataFrame:
         m.mean("risk_score").alias("avg_risk_score"),
         m.rows_where(is_fraud()).alias("fraud_incidents_handled"),
     )
-    return out.dropna()
+    return out
 
 
+@drops_incomplete
 def regional_summary(star: Star, approximate: bool = False) -> DataFrame:
-    """Per region and month: transactions, active branches, customers, volume, mean and fees,
-    ordered by volume ascending.
+    """Per region and month: transactions, active branches, customers, volume, mean and fees.
 
     With ``approximate``, branch and customer counts are HLL-sketch
     estimates (about 0.8% standard error, exact for small groups), which
@@ -157,12 +175,13 @@ def regional_summary(star: Star, approximate: bool = False) -> DataFrame:
         m.mean_r2("transaction_amount").alias("avg_transaction"),
         m.total_r2("fee_amount").alias("total_fees"),
     )
-    return out.dropna().orderBy("total_volume")
+    return out
 
 
+@drops_incomplete
 def fraud_summary(star: Star) -> DataFrame:
-    """Per day, channel, product category and region: fraud counts, amounts, risk and reach,
-    ordered by fraud amount descending. The fraud filter is applied to the fact before any join."""
+    """Per day, channel, product category and region: fraud counts, amounts, risk and reach.
+    The fraud filter is applied to the fact before any join."""
     fraud_fact = star.fact.where(is_fraud())
     df, m = _input(star, ["branch", "product", "channel", "calendar"], fraud_fact)
     out = df.groupBy("full_date", "channel_name", "product_category", "region", "year", "month_name").agg(
@@ -172,12 +191,13 @@ def fraud_summary(star: Star) -> DataFrame:
         m.distinct("customer_id").alias("affected_customers"),
         m.distinct("branch_id").alias("affected_branches"),
     )
-    return out.dropna().orderBy(F.col("fraud_amount").desc())
+    return out
 
 
+@drops_incomplete
 def time_patterns(star: Star) -> DataFrame:
     """Per weekday, weekend and holiday flags, month, year and holiday name: counts, amounts
-    and customers, ordered by amount descending."""
+    and customers."""
     df, m = _input(star, ["calendar"])
     df = df.withColumn("transaction_day_of_week", F.dayofweek("full_date"))
     out = df.groupBy(
@@ -188,12 +208,13 @@ def time_patterns(star: Star) -> DataFrame:
         m.mean_r2("transaction_amount").alias("avg_amount"),
         m.distinct("customer_id").alias("unique_customers"),
     )
-    return out.dropna().orderBy(F.col("total_amount").desc())
+    return out
 
 
+@drops_incomplete
 def customer_lifetime_value(star: Star) -> DataFrame:
     """Per customer: lifetime value, tenure, first and last dates, products, fees, monthly value
-    and tier, ordered by tier text descending. One-day customers have no monthly value and drop out."""
+    and tier. One-day customers have no monthly value and drop out."""
     df, m = _input(star, ["customer", "calendar"])
     out = df.groupBy("customer_id", F.col("full_name").alias("customer_name")).agg(
         m.rows("transaction_id").alias("total_transactions"),
@@ -210,7 +231,7 @@ def customer_lifetime_value(star: Star) -> DataFrame:
             F.col("lifetime_value"), F.col("customer_tenure_days") / F.lit(float(M.DAYS_PER_MONTH))),
         "customer_tier": R.band_at_least("lifetime_value", M.LIFETIME_TIER_CUTS, M.LIFETIME_TIERS),
     })
-    return out.dropna().orderBy(F.col("customer_tier").desc())
+    return out
 
 
 def fiscal_year_regional_summary(star: Star) -> DataFrame:
@@ -269,6 +290,21 @@ MARTS = {
     "customer_lifetime_value": customer_lifetime_value,
 }
 
+# Marts whose readers expect an order: the column, and whether the largest comes first.
+MART_ORDER = {
+    "regional_summary": ("total_volume", False),
+    "fraud_summary": ("fraud_amount", True),
+    "time_patterns": ("total_amount", True),
+    "customer_lifetime_value": ("customer_tier", True),
+}
+
+
+def in_order(name: str, mart: DataFrame) -> DataFrame:
+    """A mart's rows in the order that the mart promises, if any."""
+    column, descending = MART_ORDER.get(name, (None, False))
+    return mart if column is None else mart.orderBy(F.col(column).desc() if descending else F.col(column))
+
+
 # Count and amount columns of each mart, for reconciliation.
 MART_TOTALS = {
     "daily_summary": ("total_transactions", "total_amount"),
@@ -283,27 +319,51 @@ MART_TOTALS = {
 }
 
 
-def mart_totals(name: str, mart: DataFrame) -> DataFrame:
-    """One row: mart_name, the summed count column and the exact summed amount column (r2)."""
+def _totals(name: str) -> list[Column]:
+    """A mart's summed count column and exact summed amount column."""
     count_col, amount_col = MART_TOTALS[name]
     count = F.sum(count_col).cast("long") if count_col else F.lit(None).cast("long")
-    return mart.agg(
-        F.lit(name).alias("mart_name"),
-        count.alias("transactions"),
-        MN.from_cents(MN.sum_cents(MN.cents(amount_col))).alias("amount_total"),
-    )
+    return [count.alias("transactions"), MN.from_cents(MN.sum_cents(MN.cents(amount_col))).alias("amount_total")]
 
 
-def mart_reconciliation(star: Star) -> DataFrame:
-    """Nine rows comparing the marts' summed counts and amounts; differences from the
-    daily summary show the rows other marts drop."""
-    parts = [mart_totals(name, build(star)) for name, build in MARTS.items()]
+def mart_totals(name: str, mart: DataFrame) -> DataFrame:
+    """One row: mart_name, row_count, transactions (summed counts) and amount_total (exact sum, r2)."""
+    return mart.agg(F.lit(name).alias("mart_name"), F.count(F.lit(1)).alias("row_count"), *_totals(name))
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def mart_reconciliation(star: Star) -> DataFrame:
+    """Nine rows comparing the marts' summed counts and amounts; differences from the
+    daily summary show the rows other marts drop."""
+    return _union([mart_totals(name, build(star)) for name, build in MARTS.items()]).drop("row_count")
+
+
+def incomplete_rows(star: Star) -> DataFrame:
+    """What the marts lose because they drop rows with a null or NaN.
+
+    One row per mart and column that is empty in a dropped row: how many rows that holds for, and
+    their transactions and amounts. Each mart is grouped once; a dropped row is then counted
+    under each of its empty columns.
+    """
+    def lost(name: str, rows: DataFrame) -> DataFrame:
+        def empty(field) -> Column:
+            value = F.col(field.name)
+            return value.isNull() | F.isnan(value) if field.dataType.typeName() == "double" else value.isNull()
+
+        columns = F.array_compact(F.array(*[F.when(empty(f), F.lit(f.name)) for f in rows.schema.fields]))
+        totals = [c for c in MART_TOTALS[name] if c]
+        by_column = rows.select(F.explode(columns).alias("column_name"), *totals).groupBy("column_name")
+        return by_column.agg(F.count(F.lit(1)).alias("dropped_rows"), *_totals(name)).select(F.lit(name).alias("mart_name"), "*")
+
+    return _union([lost(name, build.all_rows(star)) for name, build in MARTS.items() if hasattr(build, "all_rows")])
+
+
 # --- Cross-check SQL (DuckDB) over the raw tables -----------------------------------------
 
 _MART_SELECTS: dict[str, tuple[str, bool]] = {}
@@ -465,6 +525,25 @@ def _reconciliation_sql() -> str:
 
 MART_RECONCILIATION_SQL = _reconciliation_sql()
 
+
+def _incomplete_rows_sql() -> str:
+    """Rows of the marts before any is dropped, as JSON objects: their null members name the empty columns."""
+    from starledger.plans.star import STAR_VIEWS_SQL
+
+    ctes, parts = [], []
+    for name, (select, keep_nulls) in _MART_SELECTS.items():
+        if keep_nulls:
+            continue
+        count_col, amount_col = MART_TOTALS[name]
+        ctes.append(f"{name} AS (SELECT to_json(m) AS row, {count_col or 'CAST(NULL AS BIGINT)'} AS n, {amount_col} AS amount FROM ({select}) m)")
+        parts.append(f"SELECT '{name}' AS mart_name, column_name, count(*) AS dropped_rows, CAST(sum(n) AS BIGINT) AS transactions, "
+                     f"{S.total('amount')} AS amount_total FROM (SELECT *, unnest(json_keys(row)) AS column_name FROM {name}) "
+                     "WHERE json_type(row, column_name) = 'NULL' GROUP BY ALL")
+    return f"WITH {STAR_VIEWS_SQL},\n" + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+INCOMPLETE_ROWS_SQL = _incomplete_rows_sql()
+
 CHANNEL_MONTHLY_MIX_SQL = _mart_sql("""
 SELECT *, total_volume / nullif(sum(total_volume) OVER (PARTITION BY year, month_name), 0) AS volume_share
 FROM (SELECT year, month_name, channel_category, count(transaction_id) AS transaction_count,

@@ -38,7 +38,7 @@ SOURCE_SYSTEMS = {
 }
 
 # Tables whose raw columns holding nulls are archived at load time.
-ARCHIVED_TABLES = ["account", "employee", "product", "time"]
+ARCHIVED_TABLES = {"account": "account_id", "employee": "employee_id", "product": "product_id", "time": "time_id"}
 
 # --- customer -------------------------------------------------------------
 CUSTOMER_MIDDLE_NAMES = ["Kumar", "Singh", "Raj", "Dev", "Mohan", "Lal", "Shankar", "Ravi", "Suresh", "Gopal"]

@@ -25,7 +25,7 @@ from starledger.plans import model as M
 from starledger.plans.star import SilverTables, Star, wide_transactions
 from starledger.sources.raw import read_raw
 from starledger.streaming import transactions as streams
-from starledger.sources.storage import read_gold, read_table, warehouse_for, write_mart
+from starledger.sources.storage import publish_marts, read_gold, read_mart, read_table, warehouse_for
 
 SECOND_DATE = dt.date(2025, 10, 31)
 
@@ -164,7 +164,7 @@ def publish_gold_star(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def refresh_all_marts(spark: SparkSession, raw_root: str) -> DataFrame:
     """The whole job for one load date: silver, gold, nine marts; row counts of the written marts."""
-    return jobs.refresh_all(spark, raw_root, warehouse_for(spark, "refresh"))
+    return jobs.refresh_all(spark, raw_root, warehouse_for(spark, "refresh")).select("mart_name", "row_count")
 
 
 def wide_transactions_query(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -190,11 +190,11 @@ def branch_manager_lookup(spark: SparkSession, raw_root: str) -> DataFrame:
 # --- marts ----------------------------------------------------------------------------
 
 def _mart(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
-    """Build a mart, write it and read it back."""
-    path = warehouse_for(spark, name).mart(name)
+    """Build a mart, write it and read it back in its order."""
+    wh = warehouse_for(spark, name)
     built = marts.MARTS[name](_star(spark, raw_root))
-    write_mart(built, path)
-    return read_table(spark, path, like=built)
+    publish_marts(spark, wh, {name: built})
+    return marts.in_order(name, read_mart(spark, wh, name, like=built))
 
 
 def daily_summary(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -250,6 +250,11 @@ def mart_reconciliation(spark: SparkSession, raw_root: str) -> DataFrame:
     return marts.mart_reconciliation(_star(spark, raw_root))
 
 
+def incomplete_mart_rows(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Rows, transactions and amounts that the marts lose to empty columns."""
+    return marts.incomplete_rows(_star(spark, raw_root))
+
+
 def customer_segment_counts(spark: SparkSession, raw_root: str) -> DataFrame:
     """Gold customers per age group, income segment and state."""
     customers = _star(spark, raw_root).customer
@@ -343,13 +348,21 @@ def raw_audit_records(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def layer_audit_trail(spark: SparkSession, raw_root: str) -> DataFrame:
-    return _stored_audits(spark, reports.layer_audit_trail(spark, raw_root), "audit-trail")
+    """Load and publish all eight tables, and read the audit records that this left of every written layer."""
+    wh = warehouse_for(spark, "audit-trail")
+    jobs.load_all_silver(spark, raw_root, wh)
+    jobs.publish_gold(spark, wh)
+    return jobs.read_audits(spark, wh).drop("audit_id", "process_date")
 
 
 def null_profile(spark: SparkSession, raw_root: str) -> DataFrame:
     return reports.raw_null_profile(spark, raw_root)
 
 
+def missing_value_worklist(spark: SparkSession, raw_root: str) -> DataFrame:
+    return reports.missing_value_worklist(spark, raw_root)
+
+
 def null_column_archive(spark: SparkSession, raw_root: str) -> DataFrame:
     """Archive the null-holding columns of accounts, employees, products and calendar; report
     per table the archived columns and the rows read back from the archive."""

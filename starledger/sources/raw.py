@@ -3,8 +3,9 @@
 Schemas are declared, never inferred: inference costs an extra job per
 read (footers or a pass over text) and turns text such as phone numbers
 and postal codes into numbers. Columnar extracts are read with the
-declared schema; CSV extracts are read as text and cast with ``try_cast``
-so a malformed value becomes null instead of failing the load.
+declared schema; CSV extracts are read as text, their columns found by
+header name, and cast with ``try_cast``, so a malformed value becomes null
+instead of failing the load.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from starledger.sources.csv_files import read_csv_text
+
 S, L, D, DT, TS, B = StringType(), LongType(), DoubleType(), DateType(), TimestampType(), BooleanType()
 
 
@@ -106,15 +109,12 @@ def conform(df: DataFrame, schema: StructType, *extra) -> DataFrame:
 def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw extract (``bank_transactions`` and so on) with its declared schema.
 
-    ``fmt`` is ``parquet`` or ``csv`` (headed, every column read as text first).
+    ``fmt`` is ``parquet`` or ``csv`` (headed). Columns that a CSV extract lacks are null, further
+    ones are ignored.
     """
     schema = RAW_SCHEMAS[name]
     path = raw_path(root, name, fmt)
-    if fmt == "csv":
-        text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-        df = spark.read.csv(path, header=True, schema=text, enforceSchema=False)
-    else:
-        df = spark.read.schema(schema).format(fmt).load(path)
+    df = read_csv_text(spark, path) if fmt == "csv" else spark.read.schema(schema).format(fmt).load(path)
     return conform(df, schema)
 
 

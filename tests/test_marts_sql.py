@@ -56,6 +56,10 @@ def test_reconciliation(star, folder):
     assert_same_rows(marts.mart_reconciliation(star), duck(folder).sql(marts.MART_RECONCILIATION_SQL))
 
 
+def test_rows_lost_to_empty_columns(star, folder):
+    assert_same_rows(marts.incomplete_rows(star), duck(folder).sql(marts.INCOMPLETE_ROWS_SQL))
+
+
 def test_wide_transactions(star, folder):
     df = wide_transactions(star).drop("transaction_hour")
     assert_same_rows(df, duck(folder).sql(WIDE_TRANSACTIONS_SQL))
