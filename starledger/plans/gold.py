@@ -69,7 +69,7 @@ def gold_employees(silver: DataFrame) -> DataFrame:
 
 # --- Cross-check SQL (DuckDB), as of the default load date ------------------------------
 
-def _bands_sql(x: str, cuts, labels) -> str:
+def bands_sql(x: str, cuts, labels) -> str:
     whens = " ".join(f"WHEN {x} < {cut} THEN '{label}'" for cut, label in zip(cuts, labels))
     return f"(CASE {whens} ELSE '{labels[-1]}' END)"
 
@@ -79,10 +79,10 @@ _AS_OF = f"DATE '{M.DEFAULT_PROCESS_DATE.isoformat()}'"
 GOLD_CUSTOMERS_SQL = f"""
 SELECT customer_id, customer_code, full_name, gender, date_of_birth,
        CAST(year({_AS_OF}) - year(date_of_birth) AS INTEGER) AS customer_age,
-       {_bands_sql(f"(year({_AS_OF}) - year(date_of_birth))", M.AGE_CUTS, M.AGE_GROUPS)} AS age_group,
+       {bands_sql(f"(year({_AS_OF}) - year(date_of_birth))", M.AGE_CUTS, M.AGE_GROUPS)} AS age_group,
        email_address, city, state, postal_code, country, languages_known, marital_status, occupation,
        annual_income,
-       {_bands_sql("annual_income", M.INCOME_CUTS, M.INCOME_SEGMENTS)} AS income_segment,
+       {bands_sql("annual_income", M.INCOME_CUTS, M.INCOME_SEGMENTS)} AS income_segment,
        {_AS_OF} AS process_date
 FROM ({silver_layer.SILVER_CUSTOMERS_SQL})"""
 
@@ -101,7 +101,7 @@ GOLD_BRANCHES_SQL = f"""
 SELECT branch_id, branch_code, branch_name, branch_type, region, zone, city, state, postal_code,
        phone_number, manager_name, branch_status, employee_count, customer_count,
        CASE WHEN employee_count <> 0 THEN customer_count / employee_count END AS customers_per_employee,
-       {_bands_sql("employee_count", M.BRANCH_SIZE_CUTS, M.BRANCH_SIZES)} AS branch_size,
+       {bands_sql("employee_count", M.BRANCH_SIZE_CUTS, M.BRANCH_SIZES)} AS branch_size,
        compliance_rating, {_AS_OF} AS process_date
 FROM ({silver_layer.SILVER_BRANCHES_SQL})"""
 

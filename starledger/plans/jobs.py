@@ -43,8 +43,6 @@ from starledger.sources.storage import (
 )
 
 AUDIT_PARTITIONS = ["process_date", "table_name", "layer"]
-# Hash buckets of the current-customer table: a load rewrites only the buckets it touches.
-CUSTOMER_BUCKETS = 16
 
 
 def write_audits(records: DataFrame, wh: Warehouse, process_date: dt.date) -> None:
@@ -284,14 +282,24 @@ def merge_batches(
     merging them one at a time.
 
     The table (``<path>/data``) is partitioned by ``partition_by``, a column whose value never
-    changes for a key, and only partitions with new rows are rewritten, by
-    dynamic partition overwrite: a failed run leaves the previous files in
-    place. Returns the whole current table.
+    changes for a key. So a run reads only the partitions that its batches name, and
+    rewrites only those with new rows, by dynamic partition overwrite: a run that fails before
+    it commits leaves the previous files in place. Returns the whole current table.
     """
     data = f"{path}/data"
     columns = [c for c in batches.columns if c != batch]
     values = F.xxhash64(*[c for c in columns if c not in order])
-    stored = spark.read.format(fmt).load(data) if path_exists(spark, data) else None
+
+    def parts_of(rows: DataFrame) -> list:
+        """Distinct partition values, as many at most as the table has partitions."""
+        return [r[0] for r in rows.select(partition_by).distinct().collect()]
+
+    def within(rows: DataFrame, parts: list) -> DataFrame:
+        part = F.col(partition_by)
+        return rows.where(part.isin([v for v in parts if v is not None]) | (part.isNull() if None in parts else F.lit(False)))
+
+    table = spark.read.format(fmt).load(data) if path_exists(spark, data) else None
+    stored = None if table is None else within(table, parts_of(batches))
     new = latest_per_key(batches.withColumnRenamed(batch, "_batch"), [key, "_batch"], order)
     if stored is not None:
         known = stored.select(F.col(key).alias("_key"), F.col("_batch").alias("_known"), values.alias("_values"))
@@ -300,20 +308,16 @@ def merge_batches(
     if max_batches is not None:
         chosen = [r[0] for r in new.select("_batch").distinct().orderBy("_batch").limit(max_batches).collect()]
         new = new.where(F.col("_batch").isin(chosen)) if chosen else new.limit(0)
-    # The touched partition values are bounded by the table's partition count.
-    touched = [r[0] for r in new.select(partition_by).distinct().collect()]
+    touched = parts_of(new)
     if not touched:
-        return batches.select(*columns).limit(0) if stored is None else stored.select(*columns)
+        return batches.select(*columns).limit(0) if table is None else table.select(*columns)
     rows = new.withColumn("_new", F.lit(1))
     if stored is not None:
-        part = F.col(partition_by)
-        keep = part.isin([v for v in touched if v is not None])
-        if None in touched:
-            keep = keep | part.isNull()
-        rows = stored.where(keep).select(*columns, "_batch", F.lit(0).alias("_new")).unionByName(rows)
+        rows = within(stored, touched).select(*columns, "_batch", F.lit(0).alias("_new")).unionByName(rows)
     merged = latest_per_key(rows, [key], ["_batch", "_new"]).drop("_new")
+    # Rows of a partition are brought together, and large partitions split, so that few files are written.
     (
-        merged.write.format(fmt)
+        merged.hint("rebalance", partition_by).write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
@@ -346,19 +350,20 @@ def upsert_transactions(spark: SparkSession, raw_root: str, wh: Warehouse,
 
 
 def merge_customer_versions(spark: SparkSession, raw_root: str, wh: Warehouse,
-                            process_date: dt.date = M.DEFAULT_PROCESS_DATE) -> DataFrame:
+                            process_date: dt.date = M.DEFAULT_PROCESS_DATE, buckets: int = 64) -> DataFrame:
     """Upsert a customer load into one current row per customer id.
 
     The extract lists some customers again with newer values; a later
     version (by position in the extract) replaces an earlier one, both
     within a load and against the current table from earlier loads.
+    The table has a fixed number of hash ``buckets``, chosen with its first load; a load rewrites those it touches.
     Returns the current table: silver customer columns, one row per id.
     """
     raw = read_raw_with_arrival(spark, raw_root, M.RAW_TABLES["customer"])
     arrival = ["_arrival_file", "_arrival_row"]
     versions = silver.stamp(silver.clean_customers(raw, keep=arrival), "customer", process_date)
     versions = versions.withColumns({
-        "customer_bucket": F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)),
+        "customer_bucket": F.pmod(F.xxhash64("customer_id"), F.lit(buckets)),
         "load_date": F.lit(process_date).cast("date"),
     })
     current = merge_batches(spark, versions, wh.state("customers_current"), "customer_id",

@@ -10,10 +10,12 @@ Sinks:
 
 - append-only results (the silver ingest, fraud alerts) use Spark's file
   sink, whose commit log makes each micro-batch visible exactly once;
-- running aggregates use update mode with a changelog sink: every
-  micro-batch writes the rows it changed into a partition named by its
-  batch id, replacing that partition if the batch is replayed after a
-  failure. The current result is the latest row per key.
+- running totals that fit in streaming state use update mode: every micro-batch
+  upserts the rows it changed into a table keyed like the totals, or logs them in
+  a partition named by its batch id, of which the latest row per key is the result;
+- counts per hour are kept in tables alone, which any late row can correct.
+
+A batch that is run again after a failure replaces what it wrote before.
 """
 
 from __future__ import annotations
@@ -24,13 +26,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions import rules as R
+from starledger.functions.dates import utc_date
 from starledger.functions.money import Measures, cents, from_cents, half_up_quotient, sum_cents
 from starledger.operators.keys import latest_per_key
 from starledger.plans import model as M
 from starledger.plans import silver
+from starledger.plans.jobs import merge_batches
 from starledger.plans.star import Star
 from starledger.sources.raw import RAW_SCHEMAS
-from starledger.sources.storage import SILVER_PARTITIONS, Warehouse
+from starledger.sources.storage import SILVER_PARTITIONS, Warehouse, path_exists
 
 EXTRACT_PATTERN = "bank_transactions*.parquet"
 DAY_KEYS = ["full_date", "year", "month_name", "day_name", "is_weekend", "is_holiday", "business_day"]
@@ -119,39 +123,68 @@ def fraud_alerts(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
     return spark.read.format(wh.fmt).load(path).select(*alerts.columns)
 
 
+def hour_counter(path: str, fmt: str = "parquet"):
+    """A foreachBatch function that counts transactions per channel and hour, in any order of arrival.
+
+    Nothing is kept in streaming state. Three tables, all partitioned by event day, hold what later rows need:
+
+    - ``counted``: ids and values of the rows that each batch counted, so that a copy never counts again;
+    - ``added``: what each batch added to each hour;
+    - ``hours``: the result, one row per channel and hour, summed anew for the days that a batch touches.
+
+    A batch reads only its own days. If it is run again after a failure, it replaces its own rows.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def of_days(table: str) -> DataFrame:
+            return spark.read.format(fmt).load(f"{path}/{table}").where(F.col("day").isin(days))
+
+        def save(rows: DataFrame, table: str, *partitions: str) -> None:
+            writer = rows.hint("rebalance", "day").write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*partitions).save(f"{path}/{table}")
+
+        days = [r["day"] for r in batch.select("day").distinct().collect()]
+        if not days:
+            return
+        new = batch.dropDuplicates(["transaction_id"])
+        if path_exists(spark, f"{path}/counted"):
+            new = new.join(of_days("counted").where(F.col("batch_id") != batch_id), "transaction_id", "left_anti")
+        this = F.lit(batch_id).cast("long").alias("batch_id")
+        save(new.select("*", this), "counted", "day", "batch_id")
+        counted = of_days("counted").where(F.col("batch_id") == batch_id)
+        save(counted.groupBy("day", "batch_id", "channel_id", "hour").agg(F.count(F.lit(1)).alias("n"), sum_cents(F.col("cents")).alias("cents")), "added", "day", "batch_id")
+        save(of_days("added").groupBy("day", "channel_id", "hour").agg(F.sum("n").alias("n"), F.sum("cents").alias("cents")), "hours", "day")
+
+    return write
+
+
 def hourly_channel_volume(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
     """Hourly (UTC, by event time) transaction counts and amounts per channel.
 
     A row counts only if it reached the extract within 24 hours of its
-    event, and each transaction id counts once. Extracts arrive in load
-    order, so with a 24-hour watermark on event time no counted row is ever
-    late; window and deduplication state is dropped a day after the window.
+    event, and each transaction id counts once. Rows may stand in the stream in any
+    order: each corrects the hour it belongs to, however long ago that was.
     """
     raw = transaction_stream(spark, folder)
     on_time = raw.where(F.col("loaded_at") <= F.col("transaction_ts") + F.expr("INTERVAL 24 HOURS"))
-    unique = on_time.withWatermark("transaction_ts", "24 hours").dropDuplicatesWithinWatermark(["transaction_id"])
-    amount = R.positive_or_null("transaction_amount")
-    hourly = unique.groupBy("channel_id", F.window("transaction_ts", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        sum_cents(cents(amount)).alias("amount_cents"),
-    ).select(
-        "channel_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "transaction_count", "amount_cents",
-    )
+    at = F.unix_micros("transaction_ts")
+    rows = on_time.select("transaction_id", "channel_id", F.timestamp_micros(at - F.pmod(at, F.lit(3600 * 1_000_000))).alias("hour"),
+                          cents(R.positive_or_null("transaction_amount")).alias("cents"), utc_date("transaction_ts").alias("day"))
     path = wh.stream("hourly_channel_volume")
-    run_until_caught_up(
-        hourly.writeStream.outputMode("update").foreachBatch(changelog_writer(path, wh.fmt))
-        .option("checkpointLocation", f"{path}_checkpoint")
-    )
-    current = read_changelog(spark, path, ["channel_id", "window_start"], wh.fmt)
-    return current.select(
-        "channel_id", "window_start", "window_end", "transaction_count",
-        from_cents(F.col("amount_cents")).alias("total_amount"),
+    run_until_caught_up(rows.writeStream.foreachBatch(hour_counter(path, wh.fmt)).option("checkpointLocation", f"{path}_checkpoint"))
+    return spark.read.format(wh.fmt).load(f"{path}/hours").select(
+        "channel_id", F.col("hour").alias("window_start"), (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        F.col("n").alias("transaction_count"), from_cents(F.col("cents")).alias("total_amount"),
     )
 
 
-def customer_totals(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
-    """Running per-customer distinct transactions, exact cleansed amount and latest activity."""
+def customer_totals(spark: SparkSession, folder: str, wh: Warehouse, buckets: int = 64) -> DataFrame:
+    """Running per-customer distinct transactions, exact cleansed amount and latest activity.
+
+    The totals are streaming state; each batch upserts those that it changed into a table with one
+    row per customer, of which it rewrites the hash ``buckets`` that it touches.
+    """
     raw = transaction_stream(spark, folder).where(F.col("customer_id").isNotNull())
     unique = raw.dropDuplicates(["transaction_id"])
     amount = R.positive_or_null("transaction_amount")
@@ -161,12 +194,13 @@ def customer_totals(spark: SparkSession, folder: str, wh: Warehouse) -> DataFram
         F.max("transaction_ts").alias("last_transaction_ts"),
     )
     path = wh.stream("customer_totals")
-    run_until_caught_up(
-        totals.writeStream.outputMode("update").foreachBatch(changelog_writer(path, wh.fmt))
-        .option("checkpointLocation", f"{path}_checkpoint")
-    )
-    current = read_changelog(spark, path, ["customer_id"], wh.fmt)
-    return current.select(
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumns({"batch_id": F.lit(batch_id).cast("long"), "bucket": F.pmod(F.xxhash64("customer_id"), F.lit(buckets))})
+        merge_batches(batch.sparkSession, rows, path, "customer_id", "batch_id", ["transaction_count"], "bucket", fmt=wh.fmt)
+
+    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", f"{path}_checkpoint"))
+    return spark.read.format(wh.fmt).load(f"{path}/data").select(
         "customer_id", "transaction_count",
         from_cents(F.col("amount_cents")).alias("total_amount"), "last_transaction_ts",
     )

@@ -23,9 +23,8 @@ from starledger.streaming import transactions as streams
 
 @pytest.fixture(scope="module")
 def arrivals():
-    """A folder of the sf0.01 tables whose transactions arrive as three files in extract
-    order (which follows load time); only the first file is present until ``release`` is
-    called. The odd tables are shuffled, so they carry no arrival order to stream in."""
+    """A folder of the sf0.01 tables whose transactions arrive as three files, the latest
+    loads first and the earliest last; only the first file is present until ``release`` is called."""
     source = data_dir("sf0.01")
     folder = tempfile.mkdtemp(prefix="starledger-stream-")
     for t in RAW_TABLES:
@@ -33,7 +32,7 @@ def arrivals():
             shutil.copy(os.path.join(source, f"{t}.parquet"), os.path.join(folder, f"{t}.parquet"))
     table = pq.read_table(os.path.join(source, "bank_transactions.parquet"))
     n = table.num_rows
-    parts = [table.slice(0, n // 3), table.slice(n // 3, n // 3), table.slice(2 * (n // 3))]
+    parts = [table.slice(2 * (n // 3)), table.slice(n // 3, n // 3), table.slice(0, n // 3)]
     pq.write_table(parts[0], os.path.join(folder, "bank_transactions-1.parquet"))
 
     def release():
@@ -95,6 +94,18 @@ def test_hourly_channel_volume_equals_batch(results, spark, arrivals):
     assert rows_of(final["hourly"].collect(), 6) == rows_of(batch.collect(), 6)
 
 
+def test_a_batch_that_runs_again_counts_once(spark):
+    """As after a failure between a batch's writes and its commit. The rows are made up for the test."""
+    path = tempfile.mkdtemp(prefix="starledger-hours-")
+    day = dt.date(2024, 1, 5)
+    batches = [[(1, 7, 9, 100), (2, 7, 9, None), (1, 7, 9, 100)], [(3, 7, 9, 50), (2, 7, 9, None), (4, None, 10, 5)]]
+    for batch_id in (0, 0, 1, 1):
+        rows = [(i, channel, dt.datetime(2024, 1, 5, hour), cents, day) for i, channel, hour, cents in batches[batch_id]]
+        streams.hour_counter(path)(spark.createDataFrame(rows, "transaction_id long, channel_id long, hour timestamp, cents long, day date"), batch_id)
+    found = {(r["channel_id"], r["hour"].hour): (r["n"], r["cents"]) for r in spark.read.parquet(f"{path}/hours").collect()}
+    assert found == {(7, 9): (3, 150), (None, 10): (1, 5)}
+
+
 def test_customer_totals_equal_batch(results, spark, arrivals):
     _, final = results
     raw = read_raw(spark, arrivals[2], "bank_transactions").where(F.col("customer_id").isNotNull())
