@@ -126,35 +126,39 @@ def fraud_alerts(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
 def hour_counter(path: str, fmt: str = "parquet"):
     """A foreachBatch function that counts transactions per channel and hour, in any order of arrival.
 
-    Nothing is kept in streaming state. Three tables, all partitioned by event day, hold what later rows need:
+    Nothing is kept in streaming state. Three tables, all partitioned by event month, hold what later rows need:
 
     - ``counted``: ids and values of the rows that each batch counted, so that a copy never counts again;
     - ``added``: what each batch added to each hour;
-    - ``hours``: the result, one row per channel and hour, summed anew for the days that a batch touches.
+    - ``hours``: the result, one row per channel and hour, summed anew for the months that a batch touches.
 
-    A batch reads only its own days. If it is run again after a failure, it replaces its own rows.
+    Counted ids are sorted by hour, so a batch reads little more of them than its own hours. If it is
+    run again after a failure, it replaces its own rows.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
 
-        def of_days(table: str) -> DataFrame:
-            return spark.read.format(fmt).load(f"{path}/{table}").where(F.col("day").isin(days))
+        def touched(table: str) -> DataFrame:
+            return spark.read.format(fmt).load(f"{path}/{table}").where(F.col("month").isin(months))
 
         def save(rows: DataFrame, table: str, *partitions: str) -> None:
-            writer = rows.hint("rebalance", "day").write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(*partitions).save(f"{path}/{table}")
+            rows = rows.hint("rebalance", "month").sortWithinPartitions(*partitions, "hour")
+            rows.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).save(f"{path}/{table}")
 
-        days = [r["day"] for r in batch.select("day").distinct().collect()]
-        if not days:
+        batch = batch.withColumn("month", F.trunc(utc_date("hour"), "month"))
+        spans = batch.groupBy("month").agg(F.min("hour").alias("first"), F.max("hour").alias("last")).collect()
+        if not spans:
             return
+        months, first, last = [r["month"] for r in spans], min(r["first"] for r in spans), max(r["last"] for r in spans)
         new = batch.dropDuplicates(["transaction_id"])
         if path_exists(spark, f"{path}/counted"):
-            new = new.join(of_days("counted").where(F.col("batch_id") != batch_id), "transaction_id", "left_anti")
+            earlier = touched("counted").where((F.col("batch_id") != batch_id) & F.col("hour").between(first, last))
+            new = new.join(earlier, "transaction_id", "left_anti")
         this = F.lit(batch_id).cast("long").alias("batch_id")
-        save(new.select("*", this), "counted", "day", "batch_id")
-        counted = of_days("counted").where(F.col("batch_id") == batch_id)
-        save(counted.groupBy("day", "batch_id", "channel_id", "hour").agg(F.count(F.lit(1)).alias("n"), sum_cents(F.col("cents")).alias("cents")), "added", "day", "batch_id")
-        save(of_days("added").groupBy("day", "channel_id", "hour").agg(F.sum("n").alias("n"), F.sum("cents").alias("cents")), "hours", "day")
+        save(new.select("*", this), "counted", "month", "batch_id")
+        counted = touched("counted").where(F.col("batch_id") == batch_id)
+        save(counted.groupBy("month", "batch_id", "channel_id", "hour").agg(F.count(F.lit(1)).alias("n"), sum_cents(F.col("cents")).alias("cents")), "added", "month", "batch_id")
+        save(touched("added").groupBy("month", "channel_id", "hour").agg(F.sum("n").alias("n"), F.sum("cents").alias("cents")), "hours", "month")
 
     return write
 
@@ -170,7 +174,7 @@ def hourly_channel_volume(spark: SparkSession, folder: str, wh: Warehouse) -> Da
     on_time = raw.where(F.col("loaded_at") <= F.col("transaction_ts") + F.expr("INTERVAL 24 HOURS"))
     at = F.unix_micros("transaction_ts")
     rows = on_time.select("transaction_id", "channel_id", F.timestamp_micros(at - F.pmod(at, F.lit(3600 * 1_000_000))).alias("hour"),
-                          cents(R.positive_or_null("transaction_amount")).alias("cents"), utc_date("transaction_ts").alias("day"))
+                          cents(R.positive_or_null("transaction_amount")).alias("cents"))
     path = wh.stream("hourly_channel_volume")
     run_until_caught_up(rows.writeStream.foreachBatch(hour_counter(path, wh.fmt)).option("checkpointLocation", f"{path}_checkpoint"))
     return spark.read.format(wh.fmt).load(f"{path}/hours").select(

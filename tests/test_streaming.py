@@ -97,11 +97,10 @@ def test_hourly_channel_volume_equals_batch(results, spark, arrivals):
 def test_a_batch_that_runs_again_counts_once(spark):
     """As after a failure between a batch's writes and its commit. The rows are made up for the test."""
     path = tempfile.mkdtemp(prefix="starledger-hours-")
-    day = dt.date(2024, 1, 5)
     batches = [[(1, 7, 9, 100), (2, 7, 9, None), (1, 7, 9, 100)], [(3, 7, 9, 50), (2, 7, 9, None), (4, None, 10, 5)]]
     for batch_id in (0, 0, 1, 1):
-        rows = [(i, channel, dt.datetime(2024, 1, 5, hour), cents, day) for i, channel, hour, cents in batches[batch_id]]
-        streams.hour_counter(path)(spark.createDataFrame(rows, "transaction_id long, channel_id long, hour timestamp, cents long, day date"), batch_id)
+        rows = [(i, channel, dt.datetime(2024, 1, 5, hour), cents) for i, channel, hour, cents in batches[batch_id]]
+        streams.hour_counter(path)(spark.createDataFrame(rows, "transaction_id long, channel_id long, hour timestamp, cents long"), batch_id)
     found = {(r["channel_id"], r["hour"].hour): (r["n"], r["cents"]) for r in spark.read.parquet(f"{path}/hours").collect()}
     assert found == {(7, 9): (3, 150), (None, 10): (1, 5)}
 
