@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import ctypes
 import uuid
 from collections.abc import Callable, Iterator
@@ -22,6 +24,10 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+#: Folders that ``written`` has made for the operator that is running.
+_made: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("made", default=None)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the session's shared storage and read it back.
 
@@ -30,10 +36,32 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/starledger/{name}-{uuid.uuid4().hex[:12]}"
+    if (made := _made.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Delete the tables that ``written`` makes within this block, except those written by the function it gives."""
+    made: list[str] = []
+    token = _made.set(made)
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        found = written(df, name)
+        made.pop()
+        return found
+
+    try:
+        yield kept
+    finally:
+        _made.reset(token)
+        for path in made:
+            at = spark._jvm.org.apache.hadoop.fs.Path(path)
+            at.getFileSystem(spark._jsc.hadoopConfiguration()).delete(at, True)
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column without nulls, and each row's first byte (one more entry at the end)."""
     if isinstance(column, pa.ChunkedArray):

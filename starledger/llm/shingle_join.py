@@ -9,7 +9,10 @@ pass are verified on their full shingle sets. No similar pair is missed.
 
 Identical sets are joined first. In a leaf every text is compared with the leaf's smallest
 id. Where this leaves a leaf in several components, its texts are compared with those that share
-one of their rarest shingles, so that a passage common to very many texts makes no pairs.
+one of their rarest shingles, so that a passage common to very many texts makes no pairs. Of texts
+that share such a shingle, all are first compared with the one that has most in common with others,
+as the original of many edited copies has. This joins large groups of near copies with few pairs,
+and only texts still apart are compared with each other.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm.components import components
-from starledger.llm.shared import by_bytes, documents, repeated, text_buffer, text_or_empty, tidy, written
+from starledger.llm.shared import by_bytes, documents, repeated, scratch, text_buffer, text_or_empty, tidy, written
 from starledger.llm.words import NOT_SPACE, WordScanner, mix, shingles
 
 #: Shingle hashes have 51 bits, so that a row number fits above them for sorting.
@@ -187,13 +190,14 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return near.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").where(enough("size(array_intersect(shingles_a, shingles_b))")).select("a", "b")
 
 
-def _rare_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of texts in different components (``id``, ``component``) that may be similar.
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each text, so many that similar texts have one in common.
 
     Shingles are ordered from rare to common, by the counts of their hash bins among all these
     sets. A similar pair shares one of the first shingles of both, as many as the sets may differ
-    in and one more; any order that is the same for all texts keeps this true. At the first that
-    they share, what is left of either set must still allow the overlap.
+    in and one more; any order that is the same for all texts keeps this true. ``left`` is what is left
+    of a text's ``n`` shingles from this one on. Those that no other text has among its own are
+    left out; ``common`` is the share of a text's shingles that stay.
     """
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(BINS, np.int64)
@@ -218,13 +222,28 @@ def _rare_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 size = n[row[early]].astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(values[order[early]]), batch.column(0).take(pa.array(row[early])), pa.array(size), pa.array(size - place[early])], ["shingle", "id", "n", "left"])
 
-    first = sets.select("id", "shingles").mapInArrow(tidy(rarest), f"shingle long, id {sets.schema['id'].dataType.simpleString()}, n long, left long")
-    first = written(first.join(placed, "id").select("shingle", "id", "n", "left", "component"), "shingle-rare")
-    split = first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
-    first = first.join(split, "shingle", "left_semi")
-    other = first.select("shingle", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("left").alias("left_b"), F.col("component").alias("with"))
-    fits = f"component < with and {100 + percent} * least(left, left_b) >= {percent} * (n + n_b)"
-    return first.withColumnRenamed("id", "a").join(other, "shingle").where(fits).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rare = written(sets.select("id", "shingles").mapInArrow(tidy(rarest), f"shingle long, id {sets.schema['id'].dataType.simpleString()}, n long, left long"), "shingle-rare")
+    shared = written(rare.join(rare.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1").select("shingle"), "shingle", "left_semi"), "shingle-shared")
+    common = shared.groupBy("id").agg((F.count("*") / F.max("n")).alias("common"))
+    return written(shared.join(common, "id"), "shingle-shared")
+
+
+def _rare_pairs(rare: DataFrame, placed: DataFrame, percent: int, leads: bool) -> DataFrame:
+    """Pairs of texts with a common rare shingle, in different components (``id``, ``component``), that may be similar.
+
+    At the first shingle that they share, what is left of either set must still allow the overlap.
+    With ``leads``, each shingle's texts are paired only with the one that has most in common with others.
+    """
+    rows = rare.join(placed, "id")
+    other = F.struct(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("left").alias("left_b"), F.col("component").alias("with"))
+    groups = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max_by(other, F.struct("common", "id")).alias("other")).where("low <> high")
+    if leads:
+        pairs = rows.join(groups.select("shingle", "other"), "shingle").where("component <> other.with")
+    else:
+        rows = rows.join(groups.select("shingle"), "shingle", "left_semi")
+        pairs = rows.join(rows.select("shingle", other.alias("other")), "shingle").where("component < other.with")
+    pairs = pairs.select("id", "n", "left", "other.*").where(f"{100 + percent} * least(left, left_b) >= {percent} * (n + n_b)")
+    return pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -237,6 +256,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeat an id count as one document if their texts are equal. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    with scratch(docs.sparkSession) as kept:
+        return kept(_groups(texts, size, percent), "shingle-groups").withColumnRenamed("id", id_col)
+
+
+def _groups(texts: DataFrame, size: int, percent: int) -> DataFrame:
     # The leaves are many times the rest, so they are made anew for their shuffle instead of being stored.
     indexed = index_entries(texts, size, percent)
     entries = written(indexed.drop("leaves"), "shingle-entries")
@@ -247,18 +271,26 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     leaves = written(leaves, "shingle-leaves")
     sets = written(_candidate_sets(texts, leaves.select("id"), size), "shingle-sets")
     lead = leaves.groupBy("leaf").agg(F.min("id").alias("a"))
-    pairs = written(leaves.join(lead, "leaf").where("id <> a").select("a", F.col("id").alias("b")).distinct(), "shingle-leads")
-    links = written(similar(pairs, sets, percent), "shingle-links")
+    tested = written(leaves.join(lead, "leaf").where("id <> a").select("a", F.col("id").alias("b")).distinct(), "shingle-leads")
+    links = written(similar(tested, sets, percent), "shingle-links")
     found = components(links)
-    placed = leaves.join(found, "id", "left").select("leaf", "id", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("leaf").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("leaf")
-    unsure = written(placed.join(split, "leaf", "left_semi").select("id", "component").distinct(), "shingle-unsure")
-    more = written(similar(_rare_pairs(unsure, sets, percent).join(pairs, ["a", "b"], "left_anti"), sets, percent), "shingle-links")
-    if not more.isEmpty():
-        found = components(links.union(more))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    split = placed(leaves).groupBy("leaf").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("leaf")
+    unsure = written(leaves.join(split, "leaf", "left_semi").select("id").distinct(), "shingle-unsure")
+    rare = _rare_shingles(sets.join(unsure, "id", "left_semi"), percent)
+    for leads in (True, False):
+        pairs = written(_rare_pairs(rare, placed(unsure), percent, leads).join(tested, ["a", "b"], "left_anti"), "shingle-leads")
+        more = written(similar(pairs, sets, percent), "shingle-links")
+        tested = tested.union(pairs)
+        if not more.isEmpty():
+            links = links.union(more)
+            found = components(links)
     return (
         classes.join(found.withColumnRenamed("id", "first"), "first", "left")
-        .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
+        .select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
     )
 
 
