@@ -54,7 +54,10 @@ def _windows(texts: DataFrame, least: int) -> DataFrame:
             for batch in by_bytes(whole, "text", 1 << 20):
                 hashes, _, first = scanner.scan(*text_buffer(batch.column(1)))
                 places, wanted = batch.column(2), np.zeros(len(hashes), bool)
-                wanted[places.flatten().to_numpy() + np.repeat(first[:-1], np.diff(places.offsets.to_numpy()))] = True
+                row, places = np.repeat(np.arange(batch.num_rows), np.diff(places.offsets.to_numpy())), places.flatten().to_numpy()
+                # Places of another text with the same id may lie beyond the end of this one.
+                inside = places < np.diff(first)[row]
+                wanted[(places + first[row])[inside]] = True
                 starts, chosen = choices(hashes, first, least)
                 starts, chosen = starts[wanted[chosen]], chosen[wanted[chosen]]
                 row = np.searchsorted(first, starts, side="right") - 1

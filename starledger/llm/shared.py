@@ -62,6 +62,13 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFram
             at.getFileSystem(spark._jsc.hadoopConfiguration()).delete(at, True)
 
 
+def row_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """What tells different documents apart: the id, or if rows repeat an id, the id with a hash of the text."""
+    if docs.groupBy(id_col).count().where("count > 1").isEmpty():
+        return F.col(id_col)
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("text"))
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column without nulls, and each row's first byte (one more entry at the end)."""
     if isinstance(column, pa.ChunkedArray):

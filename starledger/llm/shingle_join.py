@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm.components import components
-from starledger.llm.shared import by_bytes, documents, repeated, scratch, text_buffer, text_or_empty, tidy, written
+from starledger.llm.shared import by_bytes, documents, repeated, row_key, scratch, text_buffer, text_or_empty, tidy, written
 from starledger.llm.words import NOT_SPACE, WordScanner, mix, shingles
 
 #: Shingle hashes have 51 bits, so that a row number fits above them for sorting.
@@ -252,12 +252,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A text's set holds its distinct shingles of ``size`` words (runs of anything but ASCII white
     space, A-Z taken as a-z), compared by 51-bit hashes; a shorter text is one shingle. Returns one
     row per input row: ``id_col``, ``n_shingles`` and ``component_id``, the smallest id reachable by
-    links. Texts that are null or without words link with nothing. Ids should be unique; rows that
-    repeat an id count as one document if their texts are equal. Other columns are ignored.
+    links. Texts that are null or without words link with nothing. Different texts with the same id are
+    documents of their own; rows equal in id and text count as one. Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    key = row_key(docs, id_col, text_col)
+    texts = docs.select(key.alias("id"), text_or_empty(text_col).alias("text"))
     with scratch(docs.sparkSession) as kept:
-        return kept(_groups(texts, size, percent), "shingle-groups").withColumnRenamed("id", id_col)
+        found = kept(_groups(texts, size, percent), "shingle-groups")
+    if texts.schema["id"].dataType != docs.schema[id_col].dataType:
+        found = found.withColumns({"id": F.col("id.id"), "component_id": F.col("component_id.id")})
+    return found.withColumnRenamed("id", id_col)
 
 
 def _groups(texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -300,6 +304,10 @@ def document_similarity_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """One document of each group of similar ones (five words, 0.8), with its own columns."""
-    dropped = written(similar_groups(docs).where("doc_id <> component_id").select("doc_id"), "similar-dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of similar ones (five words, 0.8), with its own columns.
+
+    Rows equal in id and text stay or go together; different texts with the same id are told apart.
+    """
+    rows = docs.select(row_key(docs).alias("key"), "text", F.struct(*docs.columns).alias("doc"))
+    dropped = written(similar_groups(rows, "key").where("key <> component_id").select("key"), "similar-dropped")
+    return rows.join(dropped, "key", "left_anti").select("doc.*")

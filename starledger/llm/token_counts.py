@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from starledger.llm.shared import by_bytes, documents, text_or_empty, tidy
 
@@ -37,6 +36,8 @@ def _counter(path: str) -> tuple[Callable[[list[str]], list[int]], bool]:
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         return lambda texts: [len(x) for x in model.encode(texts, num_threads=1)], False
+    from tokenizers import Tokenizer
+
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
@@ -56,7 +57,7 @@ def _counter(path: str) -> tuple[Callable[[list[str]], list[int]], bool]:
     return by_word(model, lengths) if cuts else lengths, cuts
 
 
-def by_word(model: Tokenizer, lengths: Callable[[list[str]], list[int]]) -> Callable[[list[str]], list[int]]:
+def by_word(model, lengths: Callable[[list[str]], list[int]]) -> Callable[[list[str]], list[int]]:
     """``lengths``, but each word is encoded once and its count remembered.
 
     Words between two places like SAFE_CUT can be joined in any order: a batch's new words are

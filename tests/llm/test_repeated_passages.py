@@ -67,3 +67,10 @@ def test_a_passage_of_frequent_lines_counts(spark):
         parts = [t for _ in range(40) for t in (f"{sentence(rng, 20)} {a} {b} {sentence(rng, 20)}", f"{sentence(rng, 20)} {b} {c} {sentence(rng, 20)}")]
         texts = [whole[0], *parts, whole[1]]
         assert {tuple(r) for r in repeated_passages(documents(spark, texts)).collect()} == brute_force(texts, 50) != set()
+
+
+def test_an_id_on_a_long_and_a_short_text(spark):
+    rng = random.Random(21)
+    shared = sentence(rng, 60)
+    docs = spark.createDataFrame([(1, sentence(rng, 300) + " " + shared), (1, sentence(rng, 55)), (2, shared)], "doc_id long, text string")
+    assert sorted(map(tuple, repeated_passages(docs).collect())) == [(1, 300, 60), (2, 0, 60)]

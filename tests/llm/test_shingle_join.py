@@ -53,3 +53,22 @@ def test_one_document_of_each_group_stays(spark):
     assert stay.columns == docs.columns and {r["doc_id"] for r in stay.collect()} == {0, 2, 3, 4, 5}
     assert similar_groups(docs.limit(0)).collect() == []
     assert similar_groups(docs.union(docs)).count() == 12
+
+
+def test_different_texts_with_one_id_are_told_apart(spark):
+    rng = random.Random(11)
+    text, other = sentence(rng, 100), sentence(rng, 100)
+    docs = spark.createDataFrame([(1, text), (5, text + " more"), (5, other), (6, other + " end"), (7, None)], "doc_id long, text string")
+    assert {(r["doc_id"], r["text"]) for r in one_of_each_group(docs).collect()} == {(1, text), (5, other), (7, None)}
+    assert sorted((r["doc_id"], r["component_id"]) for r in similar_groups(docs).collect()) == [(1, 1), (5, 1), (5, 5), (6, 5), (7, 7)]
+
+
+def test_copies_that_only_resemble_their_original(spark):
+    """Edited copies of one text, most of them unlike each other, with a passage that other texts share."""
+    rng = random.Random(12)
+    original, passage = sentence(rng, 200), sentence(rng, 40)
+    texts = [changed(rng, original, 4) for _ in range(60)] + [original] + [passage + " " + sentence(rng, 160) for _ in range(40)]
+    sets = [shingle_set(t, 5) for t in texts]
+    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    want = smallest_reachable(range(len(texts)), links)
+    assert {r["doc_id"]: r["component_id"] for r in similar_groups(documents(spark, texts)).collect()} == want
