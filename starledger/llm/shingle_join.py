@@ -196,8 +196,8 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     Shingles are ordered from rare to common, by the counts of their hash bins among all these
     sets. A similar pair shares one of the first shingles of both, as many as the sets may differ
     in and one more; any order that is the same for all texts keeps this true. ``left`` is what is left
-    of a text's ``n`` shingles from this one on. Those that no other text has among its own are
-    left out; ``common`` is the share of a text's shingles that stay.
+    of a text's ``n`` shingles from this one on. Nearly all that no other text has among
+    its own are left out; ``common`` is the share of a text's shingles that stay.
     """
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(BINS, np.int64)
@@ -223,7 +223,7 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(values[order[early]]), batch.column(0).take(pa.array(row[early])), pa.array(size), pa.array(size - place[early])], ["shingle", "id", "n", "left"])
 
     rare = written(sets.select("id", "shingles").mapInArrow(tidy(rarest), f"shingle long, id {sets.schema['id'].dataType.simpleString()}, n long, left long"), "shingle-rare")
-    shared = written(rare.join(rare.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1").select("shingle"), "shingle", "left_semi"), "shingle-shared")
+    shared = written(repeated(rare), "shingle-shared")
     common = shared.groupBy("id").agg((F.count("*") / F.max("n")).alias("common"))
     return written(shared.join(common, "id"), "shingle-shared")
 
@@ -284,7 +284,7 @@ def _groups(texts: DataFrame, size: int, percent: int) -> DataFrame:
 
     split = placed(leaves).groupBy("leaf").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("leaf")
     unsure = written(leaves.join(split, "leaf", "left_semi").select("id").distinct(), "shingle-unsure")
-    rare = _rare_shingles(sets.join(unsure, "id", "left_semi"), percent)
+    rare = _rare_shingles(sets, percent)
     for leads in (True, False):
         pairs = written(_rare_pairs(rare, placed(unsure), percent, leads).join(tested, ["a", "b"], "left_anti"), "shingle-leads")
         more = written(similar(pairs, sets, percent), "shingle-links")
