@@ -3,6 +3,10 @@
 A pair holds a chosen and a rejected conversation. The turns on which both agree from the
 start are rendered once as the prompt; what follows is rendered for each side as segments,
 of which only those written by the assistant count in the loss.
+
+Texts can't imitate the layout: where ``<``, any number of backslashes and ``|`` follow each other in a
+text or role, one more backslash is written, so ``<|`` stands only in markers. In roles, backslashes are
+doubled and line breaks written as ``\\n``. Different turns therefore never render alike.
 """
 
 from __future__ import annotations
@@ -14,12 +18,17 @@ from pyspark.sql import functions as F
 OPEN, BODY, CLOSE = "<|turn|>", "\n", "<|end|>\n"
 
 
+def _escaped(text: Column) -> Column:
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"<(\\*)\|", r"<\\$1|")
+
+
 def _header(turn: Column) -> Column:
-    return F.concat(F.lit(OPEN), F.coalesce(turn["role"], F.lit("")), F.lit(BODY))
+    role = F.replace(F.replace(turn["role"], F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+    return F.concat(F.lit(OPEN), _escaped(role), F.lit(BODY))
 
 
 def _body(turn: Column) -> Column:
-    return F.concat(F.coalesce(turn["text"], F.lit("")), F.lit(CLOSE))
+    return F.concat(_escaped(turn["text"]), F.lit(CLOSE))
 
 
 def shared_turns(chosen: Column, rejected: Column) -> Column:
