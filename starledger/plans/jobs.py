@@ -213,11 +213,11 @@ def publish_gold(
 
 
 def star_from_gold(spark: SparkSession, wh: Warehouse, process_date: dt.date,
-                   options: JoinOptions = JoinOptions()) -> Star:
-    """The star of one load date, read from the written gold tables."""
-    g = {t: read_gold(spark, wh.gold(t), process_date, fmt=wh.fmt) for t in M.TABLE_ORDER}
+                   options: JoinOptions = JoinOptions(), fact: DataFrame | None = None) -> Star:
+    """The star of one load date, read from the written gold tables; ``fact`` replaces the written one."""
+    g = {t: read_gold(spark, wh.gold(t), process_date, fmt=wh.fmt) for t in M.TABLE_ORDER if t != "fact" or fact is None}
     return Star(
-        fact=g["fact"], customer=g["customer"], account=g["account"], branch=g["branch"],
+        fact=g["fact"] if fact is None else fact, customer=g["customer"], account=g["account"], branch=g["branch"],
         product=g["product"], channel=g["channel"], employee=g["employee"], calendar=g["time"],
         options=options,
     )
@@ -231,9 +231,12 @@ def refresh_marts(spark: SparkSession, wh: Warehouse, process_date: dt.date = M.
     publish_marts(spark, wh, {name: build(star) for name, build in builders.items()})
 
 
-def mart_report(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """One row per written mart, read back: mart_name, row_count, transactions and amount_total."""
-    parts = [marts.mart_totals(name, read_mart(spark, wh, name)) for name in marts.MARTS]
+def mart_report(spark: SparkSession, wh: Warehouse, mart_set: str | None = None) -> DataFrame:
+    """One row per written mart, read back: mart_name, row_count, transactions and amount_total.
+
+    The latest marts are read, or those of ``mart_set``.
+    """
+    parts = [marts.mart_totals(name, read_mart(spark, wh, name, mart_set=mart_set)) for name in marts.MARTS]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

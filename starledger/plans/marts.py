@@ -50,8 +50,7 @@ def is_fraud() -> Column:
 
 
 def _input(star: Star, attach: list[str], fact: DataFrame | None = None) -> tuple[DataFrame, Measures]:
-    df, weight = star.joined(attach, fact)
-    return df, Measures(weight)
+    return star.measured(attach, fact)
 
 
 def daily_summary(star: Star) -> DataFrame:
@@ -60,7 +59,6 @@ def daily_summary(star: Star) -> DataFrame:
     No row is dropped: days outside the calendar form one group with null keys.
     """
     df, m = _input(star, ["calendar"])
-    df = df.withColumn("net_amount", MN.difference("transaction_amount", "fee_amount"))
     return df.groupBy(
         "full_date", "year", "month_name", "day_name", "is_weekend", "is_holiday", "business_day"
     ).agg(
@@ -220,9 +218,9 @@ def customer_lifetime_value(star: Star) -> DataFrame:
         m.rows("transaction_id").alias("total_transactions"),
         m.total_r2("transaction_amount").alias("lifetime_value"),
         m.mean_r2("transaction_amount").alias("avg_transaction"),
-        F.datediff(F.max("full_date"), F.min("full_date")).alias("customer_tenure_days"),
-        F.min("full_date").alias("first_transaction_date"),
-        F.max("full_date").alias("last_transaction_date"),
+        F.datediff(m.maximum("full_date"), m.minimum("full_date")).alias("customer_tenure_days"),
+        m.minimum("full_date").alias("first_transaction_date"),
+        m.maximum("full_date").alias("last_transaction_date"),
         m.distinct("product_id").alias("products_used"),
         m.total_r2("fee_amount").alias("total_fees_paid"),
     )

@@ -337,6 +337,11 @@ class Star:
         copies = [f"_copies_{n}" for n, _, _ in joins if n not in attach]
         return out.withColumn(WEIGHT, weight.cast("long")).drop(*copies), WEIGHT
 
+    def measured(self, attach: Iterable[str], fact: DataFrame | None = None) -> tuple[DataFrame, MN.Measures]:
+        """The joined fact with net amounts, and the measures that honour its row weights."""
+        rows, weight = self.joined(attach, fact)
+        return rows.withColumn("net_amount", MN.difference("transaction_amount", "fee_amount")), MN.Measures(weight)
+
 
 def add_measures(df: DataFrame) -> DataFrame:
     """Derived fact measures: net_amount, is_high_value, is_risky, transaction_hour and

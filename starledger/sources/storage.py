@@ -199,9 +199,9 @@ def publish_marts(spark: SparkSession, wh: Warehouse, marts: Mapping[str, DataFr
     return name
 
 
-def read_mart(spark: SparkSession, wh: Warehouse, mart: str, like: DataFrame | None = None) -> DataFrame:
-    """A mart of the latest complete set, its rows in no order."""
-    complete = mart_sets(spark, wh)
+def read_mart(spark: SparkSession, wh: Warehouse, mart: str, like: DataFrame | None = None, mart_set: str | None = None) -> DataFrame:
+    """A mart of the latest complete set, or of the one named ``mart_set``, its rows in no order."""
+    complete = [name for name in mart_sets(spark, wh) if mart_set in (None, name)]
     if not complete:
         raise FileNotFoundError(f"no complete set of marts under {wh.marts()}")
     return read_table(spark, f"{wh.marts()}/{complete[-1]}/{mart}", like, wh.fmt)
