@@ -100,6 +100,13 @@ class Measures:
         """Distinct non-null values."""
         return F.count_distinct(col(c))
 
+    def distinct_few(self, c: ColumnOrName) -> Column:
+        """Distinct non-null values of a column with few of them in any group, gathered as a set.
+
+        Several ``distinct`` counts in one aggregate copy every row for each of them; these don't.
+        """
+        return F.size(F.collect_set(col(c))).cast("long")
+
     def approx_distinct(self, c: ColumnOrName, lg_config_k: int = 14) -> Column:
         """Estimate of the distinct non-null values from a mergeable HLL sketch.
 

@@ -129,9 +129,9 @@ def customer_behavior(star: Star) -> DataFrame:
         m.rows("transaction_id").alias("transaction_count"),
         m.total_r2("transaction_amount").alias("total_spent"),
         m.mean_r2("transaction_amount").alias("avg_transaction"),
-        m.distinct("product_id").alias("products_used"),
-        m.distinct("channel_id").alias("channels_used"),
-        m.distinct("branch_id").alias("branches_visited"),
+        m.distinct_few("product_id").alias("products_used"),
+        m.distinct_few("channel_id").alias("channels_used"),
+        m.distinct_few("branch_id").alias("branches_visited"),
         m.total("fee_amount").alias("total_fees_paid"),
         m.mean_r2("risk_score").alias("avg_risk_score"),
         m.maximum("full_date").alias("last_transaction_date"),

@@ -26,6 +26,11 @@ def test_marts_stay_in_the_jvm(star, name):
     assert "SortMergeJoin" not in plan, "small dimensions must be broadcast"
 
 
+@pytest.mark.parametrize("name", ["customer_behavior"])
+def test_distinct_counts_do_not_copy_the_fact(star, name):
+    assert "Expand" not in plan_of(marts.MARTS[name](star))
+
+
 def test_daily_summary_joins_only_the_calendar(star):
     plan = plan_of(marts.daily_summary(star))
     assert plan.count("BroadcastHashJoin") == 1
