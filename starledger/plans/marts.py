@@ -164,10 +164,10 @@ def regional_summary(star: Star, approximate: bool = False) -> DataFrame:
     pairs.
     """
     df, m = _input(star, ["branch", "calendar"])
-    distinct = m.approx_distinct if approximate else m.distinct
+    distinct, branches = (m.approx_distinct, m.approx_distinct) if approximate else (m.distinct, m.distinct_few)
     out = df.groupBy("region", "year", "quarter", "month_name").agg(
         m.rows("transaction_id").alias("total_transactions"),
-        distinct("branch_id").alias("active_branches"),
+        branches("branch_id").alias("active_branches"),
         distinct("customer_id").alias("unique_customers"),
         m.total_r2("transaction_amount").alias("total_volume"),
         m.mean_r2("transaction_amount").alias("avg_transaction"),
@@ -187,7 +187,7 @@ def fraud_summary(star: Star) -> DataFrame:
         m.total("transaction_amount").alias("fraud_amount"),
         m.mean("risk_score").alias("avg_risk_score"),
         m.distinct("customer_id").alias("affected_customers"),
-        m.distinct("branch_id").alias("affected_branches"),
+        m.distinct_few("branch_id").alias("affected_branches"),
     )
     return out
 
