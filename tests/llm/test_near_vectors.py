@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from corpora import smallest_reachable
 
-from starledger.llm.near_vectors import near_vectors
+from starledger.llm.near_vectors import Layout, near_vectors, part_size
 
 ODD = [None, [], [0.0] * 8, [1.0, None] + [0.0] * 6, [float("nan")] * 8, [float("inf")] + [1.0] * 7, [1e-30] * 8, [1e30] * 8, [3.0]]
 
@@ -38,6 +38,19 @@ def test_links_match_brute_force(spark, part_rows, max_pivots):
     assert got == {k: (int(linked[k].sum()), want[k], want[k] == k) for k in range(len(vectors))}
 
 
+@pytest.mark.parametrize("n", [50_000, 1_000_000])
+def test_vectors_are_copied_to_few_parts_in_a_large_table(n):
+    """Random vectors, so that no cell can be left out."""
+    x = np.random.default_rng(5).normal(size=(300, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    rows = part_size(n, 4096)
+    layout = Layout(x[:100], -(-n // rows), np.arccos(0.95))
+    layout.split({100 + k: n // layout.n_cells for k in range(layout.n_cells)}, rows)
+    home, near = layout.home(x[100:])
+    visits = layout.visits(x[100:], home, layout.start[home], near)
+    assert len(visits[0]) <= 5 * 200
+
+
 def test_tables_without_usable_vectors(spark):
     table = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<float>")
     assert {tuple(r) for r in near_vectors(table).collect()} == {(1, 0, 1, True), (2, 0, 2, True)}
