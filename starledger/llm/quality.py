@@ -11,7 +11,7 @@ Short texts show little of how they are written, so their features are drawn tow
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm.shared import by_bytes, documents, text_buffer, text_or_empty, tidy
+from starledger.llm.shared import by_bytes, documents, scratch, text_buffer, text_or_empty, tidy, written
 from starledger.llm.words import NOT_SPACE, WordScanner
 
 #: ASCII bytes have a share each, all others one together.
@@ -32,6 +32,10 @@ _KIND = np.array([5 if b > 127 else 4 if chr(b).isupper() else 5 if chr(b).islow
 FEATURES = BYTES + KINDS * KINDS + 1
 #: A text of so many bytes counts half as much as a very long one.
 SHORT = 50
+#: Labelled texts that meet in one group, and how many of either kind it should have at least.
+GROUP, RARE = 4000, 50
+#: Tasks that add up losses: each sends the driver 0.3 MB.
+SUMS = 64
 
 
 def styles(scanner: WordScanner, raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -58,35 +62,86 @@ def _drawn_in(found: np.ndarray, usual: np.ndarray) -> np.ndarray:
     return usual + (found[:, :FEATURES] - usual) * found[:, FEATURES:]
 
 
-def fit_pairs(features: np.ndarray, good: np.ndarray, rounds: int = 4, penalty: float = 1e-3, steps: int = 25) -> np.ndarray:
-    """Weights under which good rows win against bad ones: each row meets ``rounds`` of the other kind.
-
-    Minimises the mean logistic loss of the pairs' feature differences by Newton steps.
-    """
+def differences(features: np.ndarray, good: np.ndarray, rounds: int = 4) -> np.ndarray:
+    """What good rows have over bad ones: each row meets ``rounds`` of the other kind."""
     draw, better, worse = np.random.default_rng(17), np.flatnonzero(good), np.flatnonzero(~good)
     n = max(len(better), len(worse))
     pairs = [(np.resize(draw.permutation(better), n), np.resize(draw.permutation(worse), n)) for _ in range(rounds)]
-    differences = np.concatenate([features[a] - features[b] for a, b in pairs])
-    w = np.zeros(features.shape[1])
+    return np.concatenate([features[a] - features[b] for a, b in pairs])
+
+
+def _losses(pairs: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Number of pairs, slope and curvature of their logistic loss, summed and laid end to end."""
+    lost = 1 / (1 + np.exp(np.clip(pairs @ w, -30, 30)))
+    return np.concatenate([[len(pairs)], -pairs.T @ lost, ((pairs * (lost * (1 - lost))[:, None]).T @ pairs).ravel()])
+
+
+def _newton(losses: Callable[[np.ndarray], np.ndarray], size: int, penalty: float = 1e-3, steps: int = 25) -> np.ndarray:
+    """Weights with the least mean loss, by Newton steps."""
+    w = np.zeros(size)
     for _ in range(steps):
-        lost = 1 / (1 + np.exp(np.clip(differences @ w, -30, 30)))
-        slope = penalty * w - differences.T @ lost / len(lost)
-        curve = (differences * (lost * (1 - lost))[:, None]).T @ differences / len(lost)
-        step = np.linalg.solve(curve + penalty * np.eye(len(w)), slope)
+        found = losses(w)
+        slope, curve = found[1:size + 1] / found[0], found[size + 1:].reshape(size, size) / found[0]
+        step = np.linalg.solve(curve + penalty * np.eye(size), slope + penalty * w)
         w -= step
         if np.abs(step).max() < 1e-6:
             break
     return w
 
 
-def _fit(group: pd.DataFrame) -> pd.DataFrame:
-    group = group.sort_values("draw", kind="stable")
-    found, good = np.stack(group["features"]), group["good"].to_numpy(bool)
-    usual = found[:, :FEATURES].mean(axis=0)
-    features = _drawn_in(found, usual)
-    w = fit_pairs(features, good)
-    scores, bad = np.sort(features @ w), int((~good).sum())
-    return pd.DataFrame({"weights": [w], "usual": [usual], "threshold": [(scores[bad - 1] + scores[bad]) / 2]})
+def fit_pairs(features: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Weights under which good rows win against bad ones."""
+    pairs = differences(features, good)
+    return _newton(lambda w: _losses(pairs, w), features.shape[1])
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1).astype(np.float64, copy=False)
+
+
+def _summed(rows: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum of ``measure`` over all rows of a table of one column of equally long lists: a few tasks add up, the driver adds their sums."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                found = measure(_matrix(batch.column(0)))
+                total = found if total is None else total + found
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+    return np.sum([np.frombuffer(r["total"]) for r in rows.coalesce(SUMS).mapInArrow(tidy(add), "total binary").collect()], axis=0)
+
+
+def _fit(taught: DataFrame, kinds: dict[bool, int]) -> tuple[np.ndarray, np.ndarray, float]:
+    """Weights, usual features and threshold, from all rows of ``taught`` (good, draw, features); ``kinds`` counts good and bad ones.
+
+    Rows meet within groups of bounded size. Where one kind is rare, its rows take part in several groups.
+    """
+    n, rare = sum(kinds.values()), min(kinds, key=kinds.get)
+    usual = _summed(taught.select("features"), lambda x: x[:, :FEATURES].sum(axis=0)) / n
+    groups = -(-n // GROUP)
+    copies = min(groups, -(-groups * RARE // kinds[rare]))
+    spread = F.explode(F.sequence(F.lit(0), F.when(F.col("good") == rare, copies - 1).otherwise(0)))
+    grouped = taught.select("*", spread.alias("copy")).withColumn("group", F.pmod(F.pmod("draw", F.lit(groups)) + F.col("copy"), F.lit(groups)))
+
+    def meet(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["draw", "good"], kind="stable")
+        good = group["good"].to_numpy(bool)
+        met = differences(_drawn_in(np.stack(group["features"]), usual), good) if 0 < good.sum() < len(good) else []
+        return pd.DataFrame({"difference": list(np.asarray(met, np.float32))})
+
+    pairs = written(grouped.groupBy("group").applyInPandas(meet, "difference array<float>"), "quality-pairs")
+    weights = _newton(lambda w: _summed(pairs, lambda x: _losses(x, w)), FEATURES)
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_drawn_in(_matrix(batch.column(0)), usual) @ weights)], ["score"])
+
+    scores = written(taught.select("features").mapInArrow(tidy(rate), "score double"), "quality-scores")
+    low = scores.agg(F.percentile_approx("score", (kinds[False] - 0.5) / n, 100_000)).first()[0]
+    above = scores.where(F.col("score") > low).agg(F.min("score")).first()[0]
+    return weights, usual, low if above is None else (low + above) / 2
 
 
 def _styles(rows: DataFrame, schema: str, finish) -> DataFrame:
@@ -100,10 +155,10 @@ def _styles(rows: DataFrame, schema: str, finish) -> DataFrame:
     return rows.mapInArrow(tidy(run), f"row {rows.schema[0].dataType.simpleString()}, out {schema}")
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", sample: int = 20_000) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> DataFrame:
     """Score the quality of every text of ``docs`` as ``labels`` marks it (1 good, 0 bad).
 
-    The model is fitted on at most ``sample`` labelled ids, picked by a hash. Returns one row per
+    The model is fitted on all labelled texts. Returns one row per
     input row: ``id_col`` and ``score``, from 0 to 1 and at least 0.5 for what passes as good. Texts that are null or
     empty get 0. If not both kinds are labelled, nothing can be ranked, and every other text gets
     the one label there is, or 0.5 without any. Repeated rows are scored each; a repeated label
@@ -111,20 +166,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """
     draw = F.xxhash64("id")
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("label IN (0, 1)")
-    chosen = known.orderBy(draw, "id", "label").limit(sample)
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-    labelled = texts.where("text <> ''").join(F.broadcast(chosen), "id").select(F.struct((F.col("label") == 1).alias("good"), draw.alias("draw")).alias("row"), "text")
-    taught = _styles(labelled, "array<double>", lambda x: pa.array(list(x), pa.list_(pa.float64()))).select(F.lit(0).alias("model"), "row.*", F.col("out").alias("features"))
-
-    def fit(group: pd.DataFrame) -> pd.DataFrame:
-        if group["good"].nunique() == 2:
-            return _fit(group)
-        return pd.DataFrame({"weights": [None], "usual": [None], "threshold": [float(group["good"].iloc[0])]})
-
-    model = taught.groupBy("model").applyInPandas(fit, "weights array<double>, usual array<double>, threshold double").collect()
-    if not model or model[0]["weights"] is None:
-        return texts.select(F.col("id").alias(id_col), F.when(F.col("text") == "", 0.0).otherwise(F.lit(model[0]["threshold"] if model else 0.5)).alias("score"))
-    weights, usual, threshold = (np.array(model[0][c]) for c in ("weights", "usual", "threshold"))
+    labelled = texts.where("text <> ''").join(known, "id").select(F.struct((F.col("label") == 1).alias("good"), draw.alias("draw")).alias("row"), "text")
+    with scratch(docs.sparkSession):
+        taught = written(_styles(labelled, "array<double>", lambda x: pa.array(list(x), pa.list_(pa.float64()))).select("row.*", F.col("out").alias("features")), "quality-styles")
+        kinds = {r["good"]: r["count"] for r in taught.groupBy("good").count().collect()}
+        if len(kinds) < 2:
+            return texts.select(F.col("id").alias(id_col), F.when(F.col("text") == "", 0.0).otherwise(F.lit(float(*kinds) if kinds else 0.5)).alias("score"))
+        weights, usual, threshold = _fit(taught, kinds)
 
     def finish(found: np.ndarray) -> pa.Array:
         scores = 1 / (1 + np.exp(-np.clip(_drawn_in(found, usual) @ weights - threshold, -30, 30)))

@@ -6,6 +6,8 @@ import os
 
 import numpy as np
 from corpora import ODD_TEXTS, documents
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from starledger.llm.quality import document_quality, fit_pairs, score_quality
 
@@ -43,6 +45,15 @@ def test_odd_texts_and_labels(spark):
     assert score_quality(docs.limit(0), labels).collect() == []
 
 
+def test_every_label_counts(spark):
+    """Bad texts, made up for the test, whose ids come last in the order of a hash."""
+    ids = spark.range(20_040).withColumn("last", F.row_number().over(Window.orderBy(F.xxhash64("id").desc())) <= 40)
+    docs = ids.select(F.col("id").alias("doc_id"), F.when(F.col("last"), "LOUD!!! ### $$$ LOUD!!!").otherwise("some quiet words in a row").alias("text"))
+    labels = ids.select(F.col("id").alias("doc_id"), F.when(F.col("last"), 0).otherwise(1).alias("quality"))
+    found = score_quality(docs, labels).join(labels, "doc_id").where((F.col("score") >= 0.5) != (F.col("quality") == 1))
+    assert found.isEmpty()
+
+
 def test_without_two_kinds_of_labels(spark):
     docs = documents(spark, ["a text", None, "another"])
     for labels, score in (([(0, 1)], 1.0), ([(2, 0)], 0.0), ([], 0.5)):
