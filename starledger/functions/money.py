@@ -143,38 +143,3 @@ class Measures:
 
     def maximum(self, c: ColumnOrName) -> Column:
         return F.max(col(c))
-
-
-SUMMED = ["transaction_amount", "fee_amount", "net_amount", "risk_score"]
-EXTREMES = ["transaction_amount", "full_date"]
-
-
-def stored_sums(m: Measures) -> list[Column]:
-    """Aggregates of joined transactions from which ``StoredMeasures`` gives every measure of larger groups."""
-    return [
-        m.rows_where(F.lit(True)).alias("rows"),
-        *[m.rows(c).alias(f"rows_{c}") for c in ["transaction_id", *SUMMED]],
-        *[m.total_cents(c).alias(f"cents_{c}") for c in SUMMED],
-        *[m.minimum(c).alias(f"min_{c}") for c in EXTREMES],
-        *[m.maximum(c).alias(f"max_{c}") for c in EXTREMES],
-    ]
-
-
-class StoredMeasures(Measures):
-    """The same measures over stored sums. Distinct counts and conditions need their columns among
-    those that the sums are grouped by."""
-
-    def rows(self, c: str) -> Column:
-        return F.sum(f"rows_{c}").cast("long")
-
-    def rows_where(self, predicate: Column) -> Column:
-        return F.sum(F.when(predicate, F.col("rows")).otherwise(F.lit(0))).cast("long")
-
-    def total_cents(self, c: str) -> Column:
-        return F.sum(f"cents_{c}")
-
-    def minimum(self, c: str) -> Column:
-        return F.min(f"min_{c}")
-
-    def maximum(self, c: str) -> Column:
-        return F.max(f"max_{c}")

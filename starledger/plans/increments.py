@@ -1,78 +1,105 @@
 """Marts kept current from newly arrived transactions.
 
-Each load cleanses and joins only its own transactions. For every mart it stores their sums,
-grouped by the mart's keys and by the ids that the mart counts distinctly. The sums of all loads
-together then take the place of the transactions when the marts are built: counts, exact
-sums, extremes and distinct counts come out as if every transaction were read again, and a group
-that late rows complete appears. A load's sums have a folder of their own, so that running it again
-replaces them by the same rows.
+Each load cleanses and joins only its own transactions and stores them joined, by year. The marts
+are then built anew only where the load can have changed them: for the months, years or customers that
+it has transactions of, from the stored transactions of all loads. All other rows are taken
+from the marts as they were. So counts, exact sums, extremes and distinct counts come out as if
+every transaction were read again, and a group that late rows complete appears. A load's
+transactions have a folder of their own, so that running it again replaces them by the same rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import functools
+import operator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import utc_date
-from starledger.functions.money import StoredMeasures, stored_sums
+from starledger.functions.money import Measures
 from starledger.plans import jobs, marts, silver
 from starledger.plans import model as M
-from starledger.plans.star import Star
+from starledger.plans.star import LOOKUPS, WEIGHT, WIDE_FACT_COLUMNS, Star
 from starledger.sources.raw import read_raw
-from starledger.sources.storage import Warehouse, publish_marts, read_table, run_concurrently, warehouse_for, write_mart
+from starledger.sources.storage import Warehouse, path_exists, publish_marts, read_mart, read_table, run_concurrently, warehouse_for, write_mart
 
+#: The dimensions that marts read. Accounts only repeat rows, which the row weight stands for.
+ATTACHED = [name for name in LOOKUPS if name != "account"]
+#: Columns of a mart's groups that tell which of them a load can change, where these aren't year and month.
+SCOPES = {"customer_behavior": ["year"], "customer_lifetime_value": ["customer_id"]}
 MONTH = ["year", "month_name"]
-CUSTOMER = ["customer_id", "full_name"]
-
-#: Per mart: the dimensions it reads, and the columns of its groups, distinct counts and conditions.
-GRAINS = {
-    "daily_summary": (["calendar"], ["full_date", *MONTH, "day_name", "is_weekend", "is_holiday", "business_day", "customer_id", "fraud_flag"]),
-    "branch_performance": (["branch", "calendar"], ["branch_id", "branch_name", "region", "zone", "city", *MONTH, "customer_id", "fraud_flag"]),
-    "product_analysis": (["product", "calendar"], ["product_id", "product_name", "product_category", "product_subcategory", *MONTH, "customer_id"]),
-    "customer_behavior": (["customer", "calendar"], [*CUSTOMER, "age_group", "income_segment", "state", "year", "risk_score",
-                                                     "product_id", "channel_id", "branch_id"]),
-    "employee_performance": (["branch", "employee", "calendar"], ["employee_id", "employee_name", "department", "branch_name", *MONTH, "fraud_flag"]),
-    "regional_summary": (["branch", "calendar"], ["region", "quarter", *MONTH, "branch_id", "customer_id"]),
-    "fraud_summary": (["branch", "product", "channel", "calendar"], ["full_date", "channel_name", "product_category", "region", *MONTH,
-                                                                     "customer_id", "branch_id", "fraud_flag"]),
-    "time_patterns": (["calendar"], ["full_date", "day_name", "is_weekend", "is_holiday", *MONTH, "holiday_name", "customer_id"]),
-    "customer_lifetime_value": (["customer", "calendar"], [*CUSTOMER, "product_id"]),
-}
 
 
 @dataclass(frozen=True)
-class StoredSums:
-    """Sums of joined transactions, from which a mart is built like from a star."""
+class StoredRows:
+    """Joined transactions as loads stored them, from which a mart is built like from a star."""
 
     fact: DataFrame
 
-    def measured(self, attach: list[str], fact: DataFrame | None = None) -> tuple[DataFrame, StoredMeasures]:
-        return self.fact if fact is None else fact, StoredMeasures()
+    def measured(self, attach: list[str], fact: DataFrame | None = None) -> tuple[DataFrame, Measures]:
+        return self.fact if fact is None else fact, Measures(WEIGHT)
+
+
+def _joined(star: Star, cleansed: DataFrame) -> DataFrame:
+    """Cleansed transactions with what marts read of the dimensions, their net amounts and row weights."""
+    rows, measures = star.measured(ATTACHED, cleansed)
+    attributes = [name for dimension in ATTACHED for _, name in LOOKUPS[dimension].attributes]
+    weight = F.lit(1) if measures.weight is None else F.col(measures.weight)
+    return rows.select(*WIDE_FACT_COLUMNS, *attributes, "net_amount", weight.cast("long").alias(WEIGHT))
+
+
+def _in_months(months: DataFrame) -> Column:
+    """Whether a row is of one of these months or years, null being one too. They are few: the calendar bounds them."""
+    same = [functools.reduce(operator.and_, [F.col(c).eqNullSafe(F.lit(v)) for c, v in row.asDict().items()]) for row in months.collect()]
+    return functools.reduce(operator.or_, same, F.lit(False))
+
+
+def _updated(mart: str, before: DataFrame, stored: DataFrame, new: DataFrame, broadcast_rows: int) -> DataFrame:
+    """The mart ``before`` with the groups built anew that the ``new`` ones of the ``stored`` transactions can change."""
+    scope = SCOPES.get(mart, MONTH)
+    touched = new.select(*scope).distinct()
+    if scope == ["customer_id"]:
+        if touched.count() <= broadcast_rows:
+            touched = F.broadcast(touched)
+        kept, again = before.join(touched, scope, "left_anti"), stored.join(touched, scope, "left_semi")
+    else:
+        changed = _in_months(touched)
+        kept, again = before.where(~changed), stored.where(changed)
+    return kept.unionByName(marts.MARTS[mart](StoredRows(again)))
 
 
 def add_load(spark: SparkSession, wh: Warehouse, star: Star, load_name: str, arrived: DataFrame) -> str:
     """Add one load of raw transactions to the marts; returns the name of the new set of marts.
 
     ``star`` gives the dimensions; its own fact isn't read. A load that was added before is replaced.
+    That, and a load after one that failed, builds the marts from the stored transactions of all loads.
     """
-    part = f"load_name={load_name}"
-    cleansed = f"{wh.state('arrivals')}/{part}"
-    write_mart(silver.clean_transactions(arrived), cleansed, wh.fmt)
-    fact = read_table(spark, cleansed, fmt=wh.fmt)
+    loads, rows = wh.state("loads"), wh.state("joined")
+    known = {r["name"]: r["mart_set"] for r in read_table(spark, loads, fmt=wh.fmt).collect()} if path_exists(spark, loads) else {}
 
-    def store(mart: str) -> None:
-        attach, grain = GRAINS[mart]
-        joined, measures = star.measured(attach, fact.where(marts.is_fraud()) if mart == "fraud_summary" else fact)
-        write_mart(joined.groupBy(*grain).agg(*stored_sums(measures)), f"{wh.state('sums')}/{mart}/{part}", wh.fmt)
+    def note(mart_set: str | None) -> None:
+        """Keep which marts hold this load; none do while it is being added."""
+        row = spark.range(0, 1, 1, 1).select(F.lit(load_name).alias("name"), F.lit(mart_set).cast("string").alias("mart_set"))
+        write_mart(row, f"{loads}/load_name={load_name}", wh.fmt)
 
-    star.lookup_profile()
-    run_concurrently({mart: functools.partial(store, mart) for mart in GRAINS})
-    sums = {mart: StoredSums(read_table(spark, f"{wh.state('sums')}/{mart}", fmt=wh.fmt)) for mart in GRAINS}
-    return publish_marts(spark, wh, {mart: marts.MARTS[mart](stored) for mart, stored in sums.items()})
+    note(None)
+    part, cleansed = f"{rows}/load_name={load_name}", f"{wh.state('arrivals')}/load_name={load_name}"
+    # Joins are planned much faster over written columns than over the cleansing rules.
+    write_mart(silver.clean_transactions(arrived), cleansed, wh.fmt)
+    joined = _joined(star, read_table(spark, cleansed, fmt=wh.fmt))
+    joined.write.format(wh.fmt).mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").save(part)
+    stored = read_table(spark, rows, joined, wh.fmt)
+    if not known or load_name in known or None in known.values():
+        built = {mart: build(StoredRows(stored)) for mart, build in marts.MARTS.items()}
+    else:
+        new, latest = read_table(spark, part, joined, wh.fmt), max(known.values())
+        built = {mart: _updated(mart, read_mart(spark, wh, mart, mart_set=latest), stored, new, star.options.broadcast_rows) for mart in marts.MARTS}
+    mart_set = publish_marts(spark, wh, built)
+    note(mart_set)
+    return mart_set
 
 
 def loads_by_arrival(transactions: DataFrame, start: dt.date) -> dict[str, DataFrame]:
@@ -99,9 +126,8 @@ def incremental_mart_refresh(spark: SparkSession, raw_root: str, start: dt.date
     """
     wh = warehouse_for(spark, "increments")
     dimensions = [table for table in M.TABLE_ORDER if table != "fact"]
-    employees_first = sorted(dimensions, key=lambda table: table == "branch")
-    for table in employees_first:
-        jobs.load_silver(spark, raw_root, wh, table)
+    run_concurrently({table: functools.partial(jobs.load_silver, spark, raw_root, wh, table) for table in dimensions if table != "branch"})
+    jobs.load_silver(spark, raw_root, wh, "branch")
     jobs.publish_gold(spark, wh, tables=dimensions)
     transactions = read_raw(spark, raw_root, M.RAW_TABLES["fact"])
     star = jobs.star_from_gold(spark, wh, M.DEFAULT_PROCESS_DATE, fact=silver.clean_transactions(transactions))
