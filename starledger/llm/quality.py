@@ -38,22 +38,31 @@ GROUP, RARE = 4000, 50
 SUMS = 64
 
 
-def styles(scanner: WordScanner, raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Features of texts laid end to end, a row each: square roots of shares, so that rare characters count too.
-
-    The last column says how much of its style a text shows, from 0 (empty) to 1.
-    """
+def count_styles(scanner: WordScanner, raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """What ``styles`` is made of, a row for each of the texts laid end to end: numbers of bytes, of steps and of
+    words said again, then of words and of all bytes. Most are 0, so they take far less room than the texts."""
     hashes, _, first = scanner.scan(raw, bounds)
     again = np.concatenate([[0], np.cumsum(np.concatenate([[False], hashes[1:] == hashes[:-1]]))]) if len(hashes) else np.zeros(1)
-    out = np.zeros((len(bounds) - 1, FEATURES + 1))
+    out = np.zeros((len(bounds) - 1, FEATURES + 2), np.int32)
     for row in np.flatnonzero(np.diff(bounds)):
         text, words = raw[bounds[row]:bounds[row + 1]], first[row + 1] - first[row]
         kinds = _KIND[text]
-        steps = np.bincount(kinds[:-1] * np.uint8(KINDS) + kinds[1:], minlength=KINDS * KINDS)
-        out[row, :BYTES] = np.bincount(_BYTE[text], minlength=BYTES) / len(text)
-        out[row, BYTES:FEATURES - 1] = steps / max(1, len(text) - 1)
-        out[row, FEATURES - 1] = (again[first[row + 1]] - again[min(first[row] + 1, first[row + 1])]) / max(1, words - 1)
-        out[row, FEATURES] = len(text) / (len(text) + SHORT)
+        out[row, :BYTES] = np.bincount(_BYTE[text], minlength=BYTES)
+        out[row, BYTES:FEATURES - 1] = np.bincount(kinds[:-1] * np.uint8(KINDS) + kinds[1:], minlength=KINDS * KINDS)
+        out[row, FEATURES - 1:] = again[first[row + 1]] - again[min(first[row] + 1, first[row + 1])], words, len(text)
+    return out
+
+
+def styles(counts: np.ndarray) -> np.ndarray:
+    """Features of texts from their counts: square roots of shares, so that rare characters count too.
+
+    The last column says how much of its style a text shows, from 0 (empty) to 1.
+    """
+    out, words, size = counts[:, :FEATURES + 1].astype(np.float64), counts[:, FEATURES:FEATURES + 1], counts[:, FEATURES + 1:]
+    out[:, :BYTES] /= np.maximum(1, size)
+    out[:, BYTES:FEATURES - 1] /= np.maximum(1, size - 1)
+    out[:, FEATURES - 1:FEATURES] /= np.maximum(1, words - 1)
+    out[:, FEATURES:] = size / (size + SHORT)
     out[:, :FEATURES] **= 0.5
     return out
 
@@ -114,12 +123,12 @@ def _summed(rows: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.
 
 
 def _fit(taught: DataFrame, kinds: dict[bool, int]) -> tuple[np.ndarray, np.ndarray, float]:
-    """Weights, usual features and threshold, from all rows of ``taught`` (good, draw, features); ``kinds`` counts good and bad ones.
+    """Weights, usual features and threshold, from all rows of ``taught`` (good, draw, counts); ``kinds`` counts good and bad ones.
 
     Rows meet within groups of bounded size. Where one kind is rare, its rows take part in several groups.
     """
     n, rare = sum(kinds.values()), min(kinds, key=kinds.get)
-    usual = _summed(taught.select("features"), lambda x: x[:, :FEATURES].sum(axis=0)) / n
+    usual = _summed(taught.select("counts"), lambda x: styles(x)[:, :FEATURES].sum(axis=0)) / n
     groups = -(-n // GROUP)
     copies = min(groups, -(-groups * RARE // kinds[rare]))
     spread = F.explode(F.sequence(F.lit(0), F.when(F.col("good") == rare, copies - 1).otherwise(0)))
@@ -128,7 +137,7 @@ def _fit(taught: DataFrame, kinds: dict[bool, int]) -> tuple[np.ndarray, np.ndar
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["draw", "good"], kind="stable")
         good = group["good"].to_numpy(bool)
-        met = differences(_drawn_in(np.stack(group["features"]), usual), good) if 0 < good.sum() < len(good) else []
+        met = differences(_drawn_in(styles(np.stack(group["counts"])), usual), good) if 0 < good.sum() < len(good) else []
         return pd.DataFrame({"difference": list(np.asarray(met, np.float32))})
 
     pairs = written(grouped.groupBy("group").applyInPandas(meet, "difference array<float>"), "quality-pairs")
@@ -136,21 +145,21 @@ def _fit(taught: DataFrame, kinds: dict[bool, int]) -> tuple[np.ndarray, np.ndar
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(_drawn_in(_matrix(batch.column(0)), usual) @ weights)], ["score"])
+            yield pa.RecordBatch.from_arrays([pa.array(_drawn_in(styles(_matrix(batch.column(0))), usual) @ weights)], ["score"])
 
-    scores = written(taught.select("features").mapInArrow(tidy(rate), "score double"), "quality-scores")
+    scores = written(taught.select("counts").mapInArrow(tidy(rate), "score double"), "quality-scores")
     low = scores.agg(F.percentile_approx("score", (kinds[False] - 0.5) / n, 100_000)).first()[0]
     above = scores.where(F.col("score") > low).agg(F.min("score")).first()[0]
     return weights, usual, low if above is None else (low + above) / 2
 
 
-def _styles(rows: DataFrame, schema: str, finish) -> DataFrame:
-    """The first column of ``rows`` with what ``finish`` makes of the features of their ``text``, the second."""
+def _counted(rows: DataFrame, schema: str, finish: Callable[[np.ndarray], pa.Array]) -> DataFrame:
+    """The first column of ``rows`` with what ``finish`` makes of the counts of their ``text``, the second."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = WordScanner(NOT_SPACE)
         for whole in batches:
             for batch in by_bytes(whole, "text", 1 << 22):
-                yield pa.RecordBatch.from_arrays([batch.column(0), finish(styles(scanner, *text_buffer(batch.column(1))))], ["row", "out"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), finish(count_styles(scanner, *text_buffer(batch.column(1))))], ["row", "out"])
 
     return rows.mapInArrow(tidy(run), f"row {rows.schema[0].dataType.simpleString()}, out {schema}")
 
@@ -164,22 +173,24 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     the one label there is, or 0.5 without any. Repeated rows are scored each; a repeated label
     counts each time. Labels other than 0 and 1 and other columns are ignored.
     """
-    draw = F.xxhash64("id")
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("label IN (0, 1)")
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-    labelled = texts.where("text <> ''").join(known, "id").select(F.struct((F.col("label") == 1).alias("good"), draw.alias("draw")).alias("row"), "text")
+    # Labels find the counts of texts, not the texts, which a join of large tables would move.
+    counted = _counted(texts.where("text <> ''"), "array<int>", lambda x: pa.array(list(x), pa.list_(pa.int32())))
+    labelled = counted.select(F.col("row").alias("id"), F.col("out").alias("counts")).join(known, "id")
     with scratch(docs.sparkSession):
-        taught = written(_styles(labelled, "array<double>", lambda x: pa.array(list(x), pa.list_(pa.float64()))).select("row.*", F.col("out").alias("features")), "quality-styles")
+        taught = written(labelled.select((F.col("label") == 1).alias("good"), F.xxhash64("id").alias("draw"), "counts"), "quality-styles")
         kinds = {r["good"]: r["count"] for r in taught.groupBy("good").count().collect()}
         if len(kinds) < 2:
             return texts.select(F.col("id").alias(id_col), F.when(F.col("text") == "", 0.0).otherwise(F.lit(float(*kinds) if kinds else 0.5)).alias("score"))
         weights, usual, threshold = _fit(taught, kinds)
 
-    def finish(found: np.ndarray) -> pa.Array:
+    def finish(counts: np.ndarray) -> pa.Array:
+        found = styles(counts)
         scores = 1 / (1 + np.exp(-np.clip(_drawn_in(found, usual) @ weights - threshold, -30, 30)))
         return pa.array(np.where(found[:, FEATURES] > 0, scores, 0.0))
 
-    return _styles(texts, "double", finish).select(F.col("row").alias(id_col), F.col("out").alias("score"))
+    return _counted(texts, "double", finish).select(F.col("row").alias(id_col), F.col("out").alias("score"))
 
 
 def held_out(id_col: str = "doc_id") -> Column:
