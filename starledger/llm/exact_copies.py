@@ -84,7 +84,12 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """One row for each different text, with its own columns: that of the largest id, and one of its rows if they repeat the id."""
-    found = exact_copies(docs).where("group_size > 1").groupBy(F.col("doc_id").alias("id"), F.col("text_sha256").alias("sha"))
+    groups = exact_copies(docs)
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        # A list of ids alone is short enough for a broadcast far longer, and then no text is moved.
+        dropped = written(groups.where("NOT kept").select(F.col("doc_id").alias("dropped_id")), "copies-dropped")
+        return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    found = groups.where("group_size > 1").groupBy(F.col("doc_id").alias("id"), F.col("text_sha256").alias("sha"))
     copies = written(found.agg(F.max("kept").alias("kept"), F.count("*").alias("n")), "copies-found")
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), F.sha2(text_or_empty("text"), 256).alias("sha"))
     single = rows.join(copies.where("NOT kept OR n > 1"), ["id", "sha"], "left_anti").select("doc.*")

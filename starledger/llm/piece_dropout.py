@@ -37,6 +37,8 @@ LONG = 64
 #: Characters merged side by side.
 CHARS = 1 << 18
 NEVER = 1 << 30
+#: Bytes of text encoded at a time; a longer text is encoded alone.
+PORTION = 1 << 20
 
 
 def _merge_place(a: np.ndarray, b: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -244,6 +246,35 @@ def _units(raw: np.ndarray, bounds: np.ndarray, scanner: WordScanner) -> tuple[n
     return np.append(starts, len(raw)), scanner.hash_spans(raw, starts, np.append(starts[1:], len(raw)))
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], model: str, skipped: int, decoded: bool) -> Iterator[pa.RecordBatch]:
+    """Encode rows of id, text and draw. Texts are taken in portions, since all places of one take many times its size in memory."""
+    pieces, scanner = _pieces(model), WordScanner(np.ones(256, bool))
+    for whole in batches:
+        for batch in by_bytes(whole, "text", PORTION):
+            raw, bounds = text_buffer(batch.column(1))
+            data = raw.tobytes()
+            starts, keys = _units(raw, bounds, scanner)
+            first = np.searchsorted(starts[:-1], bounds)
+            row = np.repeat(np.arange(batch.num_rows), np.diff(first))
+            begins = np.zeros(len(keys), np.uint64)
+            begins[first[:-1][np.diff(first) > 0]] = 1
+            with np.errstate(over="ignore"):
+                place = (np.arange(len(keys)) - first[row]).astype(np.uint64)
+                draws = mix(mix(batch.column(2).to_numpy().view(np.uint64))[row] + place)
+            _, at, which = np.unique(mix(keys + begins), return_index=True, return_inverse=True)
+            units = [b" " * new + data[start:end] for new, start, end in zip(begins[at].tolist(), starts[at].tolist(), starts[at + 1].tolist())]
+            flat, sizes, which = pieces.merge_each(units, which, draws, skipped)
+            n = sizes[which]
+            ends = np.concatenate([[0], np.cumsum(n)])
+            taken = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], n)
+            flat, cuts = flat[taken], ends[first]
+            columns = [batch.column(0), pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(flat))]
+            if decoded:
+                found = [pieces.compare(flat[cuts[k]:cuts[k + 1]], data, int(bounds[k]), int(bounds[k + 1])) for k in range(batch.num_rows)]
+                columns += [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "pieces", "decoded_sha256", "restored"][:len(columns)])
+
+
 def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", dropout: float = 0.1, seed: int = 17,
            decoded: bool = False) -> DataFrame:
     """Encode every text: ``id_col`` and ``pieces``, the ids of a SentencePiece BPE model.
@@ -258,39 +289,12 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     """
     skipped = int(dropout * (1 << 32))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, scanner = _pieces(model), WordScanner(np.ones(256, bool))
-        for whole in batches:
-            for batch in by_bytes(whole, "text", 1 << 22):
-                raw, bounds = text_buffer(batch.column(1))
-                data = raw.tobytes()
-                starts, keys = _units(raw, bounds, scanner)
-                first = np.searchsorted(starts[:-1], bounds)
-                row = np.repeat(np.arange(batch.num_rows), np.diff(first))
-                begins = np.zeros(len(keys), np.uint64)
-                begins[first[:-1][np.diff(first) > 0]] = 1
-                with np.errstate(over="ignore"):
-                    place = (np.arange(len(keys)) - first[row]).astype(np.uint64)
-                    draws = mix(mix(batch.column(2).to_numpy().view(np.uint64))[row] + place)
-                _, at, which = np.unique(mix(keys + begins), return_index=True, return_inverse=True)
-                units = [b" " * new + data[start:end] for new, start, end in zip(begins[at].tolist(), starts[at].tolist(), starts[at + 1].tolist())]
-                flat, sizes, which = pieces.merge_each(units, which, draws, skipped)
-                n = sizes[which]
-                ends = np.concatenate([[0], np.cumsum(n)])
-                taken = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], n)
-                flat, cuts = flat[taken], ends[first]
-                columns = [batch.column(0), pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(flat))]
-                if decoded:
-                    found = [pieces.compare(flat[cuts[k]:cuts[k + 1]], data, int(bounds[k]), int(bounds[k + 1])) for k in range(batch.num_rows)]
-                    columns += [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.bool_())]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "pieces", "decoded_sha256", "restored"][:len(columns)])
-
     rows, number = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")), F.lit(1)
     if skipped and not rows.groupBy("id").count().where("count > 1").isEmpty():
         number = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("text")))
     rows = rows.withColumn("number", number).select("id", "text", F.xxhash64(F.lit(seed), "id", "number").alias("draw"))
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, pieces array<int>" + ", decoded_sha256 string, restored boolean" * decoded
-    return rows.mapInArrow(tidy(run), schema).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(tidy(lambda batches: encode_batches(batches, model, skipped, decoded)), schema).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, model: str, id_col: str = "doc_id") -> DataFrame:

@@ -9,6 +9,7 @@ from collections import defaultdict
 from corpora import ODD_TEXTS, documents, sentence
 from pyspark.sql import functions as F
 
+from starledger.llm import exact_copies as module
 from starledger.llm.exact_copies import directory, exact_copies, without_copies
 
 
@@ -51,3 +52,11 @@ def test_one_row_of_each_text_stays_whatever_ids_repeat(spark):
     assert sorted((r["doc_id"], r["text"]) for r in stay.collect()) == [(1, "same"), (2, "other"), (3, "alone")]
     two = docs.where("doc_id < 1").union(renamed).union(docs.where("doc_id = 1"))
     assert sorted((r["doc_id"], r["text"]) for r in without_copies(two).collect()) == [(0, "other"), (1, "same")]
+
+
+def test_copies_are_dropped_by_a_list_of_ids(spark, monkeypatch):
+    lists, write = {}, module.written
+    monkeypatch.setattr(module, "written", lambda df, name: lists.setdefault(name, write(df, name)))
+    stay = without_copies(documents(spark, ["same", "same", "other", None, ""]))
+    assert sorted(r["doc_id"] for r in stay.collect()) == [1, 2, 4]
+    assert [tuple(r) for r in lists["copies-dropped"].orderBy("dropped_id").collect()] == [(0,), (3,)]

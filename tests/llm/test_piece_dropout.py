@@ -5,13 +5,15 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from corpora import ODD_TEXTS, documents, sentence
 
-from starledger.llm.piece_dropout import Pieces, decode, document_pieces, encode
+from starledger.llm.piece_dropout import Pieces, decode, document_pieces, encode, encode_batches
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +90,17 @@ def test_every_document_is_decoded_and_compared(spark, path, texts, tmp_path):
     pieces, ids = Pieces(path), np.array(encode(documents(spark, ["some words"]), path).first()["pieces"])
     assert pieces.compare(ids, b"some words", 0, 10)[1]
     assert not any(pieces.compare(ids, other, 0, len(other))[1] for other in (b"some word", b"some words.", b"same words"))
+
+
+def test_many_texts_take_little_memory_at_a_time(path):
+    rng = random.Random(5)
+    texts = [sentence(rng, 300) for _ in range(2650)]
+    batch = pa.record_batch({"id": range(2650), "text": texts, "draw": range(2650)})
+    next(encode_batches(iter([batch.slice(0, 1)]), path, 1 << 28, False))
+    tracemalloc.start()
+    try:
+        assert sum(out.num_rows for out in encode_batches(iter([batch]), path, 1 << 28, False)) == 2650
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(map(len, texts)) > 4_000_000 and most < 80_000_000, most
