@@ -39,7 +39,8 @@ class StoredRows:
 
     fact: DataFrame
 
-    def measured(self, attach: list[str], fact: DataFrame | None = None) -> tuple[DataFrame, Measures]:
+    def measured(self, attach: list[str], fact: DataFrame | None = None,
+                 customers_by: str | None = None) -> tuple[DataFrame, Measures]:
         return self.fact if fact is None else fact, Measures(WEIGHT)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 import pytest
 
 from support import data_dir
@@ -59,6 +61,27 @@ def test_large_lookups_are_salted(spark):
     assert "_lookup_salt" in plan and "_salt" in plan
 
 
+def test_rows_joined_to_many_customers_are_not_shuffled_again(spark):
+    star = Star.from_raw(spark, data_dir("sf0.01"), options=JoinOptions(broadcast_rows=100, hot_share=0.0001))
+    # Of the lookups, only the customers are too many for a broadcast.
+    star = dataclasses.replace(star, calendar=star.calendar.where("full_date BETWEEN '2025-08-01' AND '2025-09-30'"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = plan_of(marts.customer_behavior(star))
+    finally:
+        spark.conf.set(threshold, before)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert "_lookup_salt" in plan and not [line for line in shuffles if "age_group" in line]
+
+
+def test_products_of_a_customer_are_counted_in_one_row(star):
+    plan = plan_of(marts.customer_lifetime_value(star))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert shuffles and not [line for line in shuffles if "product_id" in line]
+
+
 def test_reports_pre_aggregate_the_fact(spark):
     plan = plan_of(reports.orphan_key_report(spark, data_dir("sf0.01")))
     assert "Expand" not in plan or "HashAggregate" in plan
