@@ -6,7 +6,7 @@ import pytest
 
 from compare import rows_of
 from support import data_dir
-from starledger.operators.joins import JoinOptions, heavy_keys, left_lookup
+from starledger.operators.joins import SALT, JoinOptions, heavy_keys, left_lookup
 from starledger.operators.keys import latest_per_key, sequence_key
 from starledger.operators.quality import audit_record, null_column_names, null_profile
 from starledger.plans import marts
@@ -39,6 +39,18 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark):
     assert total == 3000
 
 
+def test_kept_salt_splits_no_group(spark):
+    # Made-up fact: one hot key and the null key, each with a few scores, zero in both signs among them.
+    scores = [0.0, -0.0, 1.5, 2.5, None, float("nan")]
+    fact = spark.createDataFrame([(i, None if i % 4 == 0 else 1, scores[i % 6]) for i in range(600)], "id long, k long, score double")
+    table = spark.createDataFrame([(1, "a"), (1, "b")], "key long, name string")
+    rows = left_lookup(fact, table, "k", "key", broadcast=False, salts={1: 5, None: 3}, salt_column="score", keep_salt=True)
+    group = ["k", "name", "score"]
+    assert rows.select(SALT).distinct().count() > 1
+    assert rows.groupBy(*group, SALT).count().count() == rows.groupBy(*group).count().count()
+    assert rows.count() == 150 + 2 * 450
+
+
 def test_sequence_key_matches_row_number(spark):
     df = spark.createDataFrame([(d % 97, d) for d in range(500)] + [(5, 999)], "day int, v int")
     numbered = sequence_key(df, ["day"], "seq", partitions=7)
